@@ -44,6 +44,16 @@ def outer_flat(x: Column) -> Column:
     return F.flatten(F.transform(x, lambda a: F.transform(x, lambda b: a * b)))
 
 
+def with_scalar(col: Column, scalar: Column, f) -> Column:
+    """Element-wise ``f(v, s)`` with one per-row scalar ``s``.
+
+    The scalar is passed as a repeated array instead of being referenced inside a lambda, so
+    it is evaluated once per row even when the optimizer inlines it (an aggregate over the
+    same array inside the lambda would make the work quadratic in the array length).
+    """
+    return F.zip_with(col, F.array_repeat(scalar, F.size(col)), f)
+
+
 def series_mean(col: Column) -> Column:
     return array_sum(col) / F.size(col)
 
