@@ -120,6 +120,12 @@ def top_not_found_days(requests: DataFrame, k: int = 5, code: int = NOT_FOUND) -
     return _top_by_count(_count_by(_day(not_found_records(requests, code)), "day"), "day", k)
 
 
+def not_found_by_day(requests: DataFrame, code: int = NOT_FOUND) -> DataFrame:
+    """Number of ``code`` responses per day of month (months fall together), in day order."""
+    return (_day(not_found_records(requests, code)).groupBy("day")
+            .agg(F.count(F.lit(1)).alias("not_found")).orderBy("day"))
+
+
 def not_found_by_hour(requests: DataFrame, code: int = NOT_FOUND) -> DataFrame:
     return (not_found_records(requests, code)
             .groupBy(F.hour("date_time").cast("int").alias("hour"))

@@ -86,6 +86,10 @@ def top_not_found_days(spark, data_dir):
     return ops.top_not_found_days(_requests(spark, data_dir))
 
 
+def not_found_by_day(spark, data_dir):
+    return ops.not_found_by_day(_requests(spark, data_dir))
+
+
 def not_found_by_hour(spark, data_dir):
     return ops.not_found_by_hour(_requests(spark, data_dir))
 
@@ -160,6 +164,9 @@ NOT_FOUND_ENDPOINTS_SQL = _over_log(
 NOT_FOUND_BY_HOUR_SQL = _over_log(
     "SELECT CAST(hour(date_time) AS INTEGER) AS hour, count(*) AS not_found FROM requests "
     "WHERE response_code = 404 GROUP BY 1")
+NOT_FOUND_BY_DAY_SQL = _over_log(
+    "SELECT CAST(day(date_time) AS INTEGER) AS day, count(*) AS not_found FROM requests "
+    "WHERE response_code = 404 GROUP BY 1 ORDER BY 1")
 WEBLOG_DAILY_REPORT_SQL = _over_log(
     "SELECT CAST(day(date_time) AS INTEGER) AS day, count(*) AS requests, count(DISTINCT host) AS unique_hosts, "
     "CAST(floor(count(*) / count(DISTINCT host)) AS BIGINT) AS requests_per_host, "

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.evaluation import with_once
+
 # Record pattern of the original analysis, greedy groups; ``(?d)`` makes '.' stop only at
 # line feeds, as in Python.
 CATALOG_PATTERN = r'(?d)^(.+),"(.+)",(.*),(.*),(.*)'
@@ -29,8 +31,7 @@ def _groups(line: Column, pattern: str, n: int) -> Column:
 
 def parse_product_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status`` ('valid', 'header', 'rejected'), ``id`` and ``text`` to catalog lines."""
-    g = _groups(F.col(line_col), CATALOG_PATTERN, 5)
-    out = raw.withColumn("_g", g)
+    out = with_once(raw, _groups(F.col(line_col), CATALOG_PATTERN, 5), "_g")
     first = F.get(F.col("_g"), 0)
     status = (F.when(F.col("_g").isNull(), F.lit("rejected"))
                .when(first == CATALOG_HEADER_ID, F.lit("header"))
@@ -53,7 +54,7 @@ def catalog_records(parsed: DataFrame) -> DataFrame:
 
 def parse_match_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status``, ``left_id`` and ``right_id`` to known-match lines."""
-    out = raw.withColumn("_g", _groups(F.col(line_col), MATCH_PATTERN, 2))
+    out = with_once(raw, _groups(F.col(line_col), MATCH_PATTERN, 2), "_g")
     first = F.get(F.col("_g"), 0)
     status = (F.when(F.col("_g").isNull(), F.lit("rejected"))
                .when(first == MATCH_HEADER_ID, F.lit("header"))

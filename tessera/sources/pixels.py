@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.evaluation import with_once
 from tessera.functions.text import strip_ascii_space
 from tessera.sources.points import FINITE_DECIMAL
 
@@ -14,14 +15,16 @@ SERIES_LENGTH = 240
 def parse_pixel_lines(raw: DataFrame, length: int = SERIES_LENGTH, line_col: str = "line") -> DataFrame:
     """Add ``status``, ``x``, ``y`` and ``series``; valid lines have exactly ``length + 2``
     fields: two integers and ``length`` finite decimals."""
-    f = F.split(strip_ascii_space(F.col(line_col)), r"[ \t\r\n\x0B\f]+", -1)
+    raw = with_once(raw, F.split(strip_ascii_space(F.col(line_col)), r"[ \t\r\n\x0B\f]+", -1), "_f")
+    f = F.col("_f")
     values = F.slice(f, 3, length)
     ok = ((F.size(f) == length + 2) & F.get(f, 0).rlike(r"^[+-]?[0-9]+$") & F.get(f, 1).rlike(r"^[+-]?[0-9]+$")
           & F.forall(values, lambda v: v.rlike(FINITE_DECIMAL)))
-    out = raw.select(*raw.columns,
+    out = with_once(raw, F.when(ok, F.transform(values, lambda v: v.try_cast("double"))), "series")
+    out = out.select(*[c for c in raw.columns if c != "_f"],
                      F.when(ok, F.get(f, 0).try_cast("int")).alias("x"),
                      F.when(ok, F.get(f, 1).try_cast("int")).alias("y"),
-                     F.when(ok, F.transform(values, lambda v: v.try_cast("double"))).alias("series"))
+                     "series")
     good = (F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("series").isNotNull()
             & F.forall("series", lambda v: v.isNotNull() & (F.abs(v) != float("inf"))))
     return out.withColumn("status", F.when(good, "valid").otherwise("rejected"))

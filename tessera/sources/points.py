@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.evaluation import with_once
 from tessera.functions.text import strip_ascii_space
 
 FINITE_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -16,7 +17,7 @@ def parse_point_lines(raw: DataFrame, dim: int = 12, line_col: str = "line") ->
     fields = F.transform(F.split(strip_ascii_space(F.col(line_col)), ",", -1), strip_ascii_space)
     ok = (F.size(fields) == dim + 1) & F.forall(fields, lambda v: v.rlike(FINITE_DECIMAL))
     values = F.transform(fields, lambda v: v.try_cast("double"))
-    out = raw.select(*raw.columns, F.when(ok, values).alias("_v"))
+    out = with_once(raw, F.when(ok, values), "_v")
     ok_values = F.col("_v").isNotNull() & F.forall("_v", lambda v: v.isNotNull() & ~F.isnan(v)
                                                    & (F.abs(v) != float("inf")))
     return (out.withColumn("status", F.when(ok_values, "valid").otherwise("rejected"))

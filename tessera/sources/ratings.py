@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.evaluation import with_once
 from tessera.functions.text import strip_ascii_space
 
 INTEGER = r"^[+-]?[0-9]+$"
@@ -28,13 +29,14 @@ def parse_rating_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
     Valid lines have exactly four fields after trimming: two integers, a decimal rating in
     [0.5, 5] and whole Unix seconds.
     """
-    f = F.split(strip_ascii_space(F.col(line_col)), "::", -1)
+    raw = with_once(raw, F.split(strip_ascii_space(F.col(line_col)), "::", -1), "_f")
+    f = F.col("_f")
     rating_text = F.get(f, 2)
     rating = F.when(rating_text.rlike(DECIMAL), rating_text.try_cast("double"))
     secs_text = F.get(f, 3)
     secs = F.when(secs_text.rlike(r"^[0-9]+$"), secs_text.try_cast("bigint"))
     out = raw.select(
-        *raw.columns,
+        *[c for c in raw.columns if c != "_f"],
         _int(F.get(f, 0)).alias("user_id"), _int(F.get(f, 1)).alias("item_id"),
         F.when((rating >= MIN_RATING) & (rating <= MAX_RATING), rating).alias("rating"),
         F.when(secs.isNotNull(), epoch_seconds_ntz(secs)).alias("rated_at"),

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.evaluation import with_once
+
 # Request line patterns of the original analysis. The lenient one also accepts white space
 # before the closing quote of the request; protocol may be empty; the end is not anchored.
 LENIENT_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)\s*" (\d{3}) (\S+)'
@@ -33,11 +35,14 @@ def _split_time_group(pattern: str) -> str:
 
 
 def parse_log_time(text: Column) -> Column:
-    """``dd/Mon/yyyy:HH:MM:SS`` as a naive timestamp; NULL unless it is a real calendar time."""
-    part = lambda i: F.regexp_extract(text, LOG_TIME_PATTERN, i)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), part(2)).cast("int")
-    day, year = part(1).cast("int"), part(3).cast("int")
-    hour, minute, second = part(4).cast("int"), part(5).cast("int"), part(6).cast("int")
+    """``dd/Mon/yyyy:HH:MM:SS`` as a naive timestamp; NULL unless it is a real calendar time.
+
+    One pattern test fixes the layout, so the parts are then read by position.
+    """
+    part = lambda pos, n: F.substring(text, pos, n).cast("int")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(text, 4, 3)).cast("int")
+    day, year = part(1, 2), part(8, 4)
+    hour, minute, second = part(13, 2), part(16, 2), part(19, 2)
     ok = (text.rlike(LOG_TIME_PATTERN) & (month > 0) & (year >= 1) & (hour < 24)
           & (minute < 60) & (second < 60))
     return F.when(ok, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
@@ -48,21 +53,22 @@ def parse_access_log(raw: DataFrame, pattern: str = LENIENT_LOG_PATTERN,
     """Add the nine typed request fields and ``status`` ('valid' or 'rejected') to ``raw``.
 
     The pattern is evaluated twice per line (a match test and one rewrite of all groups into a
-    separator-joined string), not once per field. A line is valid when it matches, its time is
-    a real calendar time and its size is all digits or '-' (meaning 0).
+    separator-joined string), not once per field, and the result is computed once per row.
+    A line is valid when it matches, its time is a real calendar time and its size is all
+    digits or '-' (meaning 0).
     """
     line = F.col(line_col)
     pat = _split_time_group(pattern)
     joined = F.regexp_replace(line, pat + r"(?s).*$", _SEP.join(f"${i}" for i in range(1, 11)))
     matched = F.coalesce(line.rlike(pat), F.lit(False))
-    out = raw.withColumn("_g", F.when(matched, F.split(joined, _SEP, 10)))
+    out = with_once(raw, F.when(matched, F.split(joined, _SEP, 10)), "_g")
     g = lambda i: F.get(F.col("_g"), i - 1)
     size = (F.when(g(10) == "-", F.lit(0).cast("bigint"))
              .when(g(10).rlike(r"^[0-9]+$"), g(10).try_cast("bigint")))
+    out = with_once(out, parse_log_time(g(4)), "date_time")
     out = out.select(
         *[c for c in raw.columns],
-        g(1).alias("host"), g(2).alias("client_identd"), g(3).alias("user_id"),
-        parse_log_time(g(4)).alias("date_time"),
+        g(1).alias("host"), g(2).alias("client_identd"), g(3).alias("user_id"), "date_time",
         g(6).alias("method"), g(7).alias("endpoint"), g(8).alias("protocol"),
         g(9).cast("int").alias("response_code"), size.alias("content_size"))
     valid = F.col("host").isNotNull() & F.col("date_time").isNotNull() & F.col("content_size").isNotNull()
@@ -75,9 +81,9 @@ def collapse_redeliveries(raw: DataFrame, key: tuple[str, ...] = ("file_name", "
     Copies are identical in every column, so any one represents the key. This is a single
     hash aggregation on a near-unique key: it shuffles evenly however skewed hosts or pages are.
     """
-    others = [c for c in raw.columns if c not in key]
-    return raw.groupBy(*key).agg(*[F.any_value(c).alias(c) for c in others],
-                                 F.count(F.lit(1)).alias("copies"))
+    # Copies agree in every column, so grouping by all columns groups by the key; the only
+    # aggregate is a count, which keeps the plan a partial-then-final hash aggregation.
+    return raw.groupBy(*key, *[c for c in raw.columns if c not in key]).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def parsed_requests(raw: DataFrame, pattern: str = LENIENT_LOG_PATTERN) -> DataFrame:

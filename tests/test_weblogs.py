@@ -20,6 +20,7 @@ CASES = [
     ("unique_hosts", plan.UNIQUE_HOSTS_SQL),
     ("not_found_endpoints", plan.NOT_FOUND_ENDPOINTS_SQL),
     ("not_found_by_hour", plan.NOT_FOUND_BY_HOUR_SQL),
+    ("not_found_by_day", plan.NOT_FOUND_BY_DAY_SQL),
     ("weblog_daily_report", plan.WEBLOG_DAILY_REPORT_SQL),
 ]
 
