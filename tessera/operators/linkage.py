@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import word_tokens
 from tessera.operators.ranking import top_k, top_k_per_group
+from tessera.session import checkpoint
 
 # Stop-word lists up to this size are applied as an in-memory set inside each task; a
 # larger list is applied with a distributed anti join.
@@ -132,10 +133,11 @@ def similarity_join(weights: DataFrame, norms: DataFrame, pairs_per_group: int =
 
     Weights are divided by their record's norm first, so a pair's cosine is the plain sum of
     unit-weight products over shared tokens: one join on ``(token, salt)`` feeding one
-    summing aggregation, partially combined before the shuffle by pair.
+    summing aggregation, partially combined before the shuffle by pair. The unit weights are
+    materialized once, since both sides and the salt fan-out read them.
     """
-    unit = (weights.join(norms.where(F.col("norm") > 0), ["catalog", "id"])
-                   .withColumn("u", F.col("weight") / F.col("norm")))
+    unit = checkpoint(weights.join(norms.where(F.col("norm") > 0), ["catalog", "id"])
+                             .select("catalog", "id", "token", (F.col("weight") / F.col("norm")).alias("u")))
     left = _postings(unit, "left", "left_id", "u")
     right = _postings(unit, "right", "right_id", "u")
     l, r = _salted_sides(left, right, pairs_per_group, max_salt)
