@@ -9,15 +9,21 @@ model dimension travel, as broadcasts out and partial gradients back.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; ship them by value so that executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -97,19 +103,25 @@ def _tree_sum_fn(shape):
 def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
                  iterations: int, label_col: str = "label", indices_col: str = "indices",
                  values_col: str | None = None, initial_intercept: float = 1.0,
-                 fan_in: int = 32) -> list[LogisticModel]:
+                 fan_in: int = 32, rows_per_task: int = 250_000) -> list[LogisticModel]:
     """Fit one model per ``(step, reg)`` cell; all cells advance in the same data pass.
 
     Model: margin ``w.x + b``, probability ``1 / (1 + exp(-margin))``. Start ``w = 0`` and
     ``b = initial_intercept``. For t = 1..iterations: ``e = step / sqrt(t)``, ``g`` the mean
     gradient of the log loss over ``(x, 1)``, and ``(w, b) <- (w, b)(1 - e reg) - e g``.
     When there are more than ``fan_in`` partitions, partial gradients are added in a second
-    distributed level before reaching the driver.
+    distributed level before reaching the driver. The cached rows are read by at most one task
+    per ``rows_per_task`` rows, since every iteration is a job and small tasks cost more in
+    scheduling than in arithmetic.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     cols = [label_col, indices_col] + ([values_col] if values_col else [])
-    data = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = cached.count()
+    parts = cached.rdd.getNumPartitions()
+    wanted = max(1, -(-n_rows // rows_per_task))
+    data = cached.coalesce(wanted) if wanted < parts else cached
     K = len(cells)
     steps = np.array([c[0] for c in cells], float)
     regs = np.array([c[1] for c in cells], float)
@@ -135,7 +147,7 @@ def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
                 W = W * shrink[:, None] - e[:, None] * g[:, :dim]
                 B = B * shrink - e * g[:, dim]
     finally:
-        data.unpersist()
+        cached.unpersist()
     return [LogisticModel(W[k].copy(), float(B[k]), float(steps[k]), float(regs[k]))
             for k in range(K)]
 
