@@ -186,3 +186,47 @@ def click_model_report(spark, data_dir):
         rows += [("hashed", r["split"], r["l"]) for r in hashed.where(F.col("split").isin(*splits))
                  .groupBy("split").agg(F.avg(log_loss(F.col("probability"), F.col("label"))).alias("l")).collect()]
     return spark.createDataFrame(rows, "model string, split string, log_loss double")
+
+
+# DuckDB statements of the click jobs over the raw tables.
+_CLICKS = """
+cparts AS (SELECT line_id, string_split(replace(line, chr(9), ','), ',') AS f FROM click_lines),
+crows AS (
+  SELECT line_id, CAST(f[1] AS DOUBLE) AS label,
+         list_transform(f[2:], lambda v, i: {'feature_id': CAST(i - 1 AS INTEGER), 'value': v}) AS features
+  FROM cparts WHERE f[1] IN ('0', '1') AND len(f) >= 2),
+csplit AS (
+  SELECT *, CASE WHEN u < 0.8 THEN 'train' WHEN u < 0.9 THEN 'validation' ELSE 'test' END AS split
+  FROM (SELECT *, ('0x' || substr(md5('42:' || line_id), 1, 8))::UBIGINT / 4294967296.0 AS u FROM crows)),
+pairs AS (SELECT line_id, split, label, unnest(features, recursive := true) FROM csplit),
+dict AS (
+  SELECT feature_id, value, CAST(row_number() OVER (ORDER BY feature_id, value) - 1 AS INTEGER) AS index
+  FROM (SELECT DISTINCT feature_id, value FROM pairs WHERE split = 'train')),
+encoded AS (
+  SELECT c.line_id, c.split, c.label, CAST((SELECT count(*) FROM dict) AS INTEGER) AS size,
+         coalesce((SELECT list(d.index ORDER BY d.index) FROM pairs p JOIN dict d USING (feature_id, value)
+                   WHERE p.line_id = c.line_id), []) AS indices
+  FROM csplit c),
+counts AS (SELECT index, count(*) AS rows FROM (SELECT unnest(indices) AS index FROM encoded WHERE split = 'train')
+           GROUP BY index)"""
+
+
+def _clicks_sql(body: str) -> str:
+    return f"WITH {_CLICKS}\n{body}"
+
+
+CLICKS_INGEST_SQL = _clicks_sql("SELECT line_id, label, features FROM crows")
+CLICK_SPLIT_SQL = _clicks_sql("SELECT line_id, split FROM csplit")
+DISTINCT_FEATURES_SQL = _clicks_sql("SELECT DISTINCT feature_id, value FROM pairs")
+FEATURE_CARDINALITY_SQL = _clicks_sql(
+    "SELECT feature_id, count(DISTINCT value) AS categories FROM pairs WHERE split = 'train' GROUP BY feature_id")
+ONE_HOT_DICTIONARY_SQL = _clicks_sql("SELECT feature_id, value, index FROM dict")
+ONE_HOT_ENCODE_SQL = _clicks_sql("SELECT line_id, split, label, size, indices FROM encoded")
+FEATURE_COUNTS_SQL = _clicks_sql("SELECT index, rows FROM counts")
+FEATURE_FREQUENCY_BUCKETS_SQL = _clicks_sql(
+    "SELECT CAST(CASE " + " ".join(f"WHEN rows <= {2 ** k} THEN {2 ** k}" for k in range(11))
+    + " END AS INTEGER) AS bucket, count(*) AS features FROM counts WHERE rows BETWEEN 1 AND 1024 GROUP BY 1")
+BASELINE_LOG_LOSS_SQL = _clicks_sql(
+    "SELECT split, avg(CASE WHEN label = 1 THEN -ln(CASE WHEN p = 0 THEN 1e-11 WHEN p = 1 THEN 1 - 1e-11 ELSE p END) "
+    "ELSE -ln(1 - CASE WHEN p = 0 THEN 1e-11 WHEN p = 1 THEN 1 - 1e-11 ELSE p END) END) AS log_loss "
+    "FROM csplit, (SELECT avg(label) AS p FROM csplit WHERE split = 'train') GROUP BY split")

@@ -157,3 +157,106 @@ def catalog_linkage_evaluation(spark, data_dir):
     run = linkage(spark, data_dir, ingest=True)
     similar = checkpoint(run.similar())
     return ops.threshold_sweep(ops.gold_pair_scores(run.matches, similar), similar)
+
+
+# DuckDB statements of the linkage jobs over the raw tables. ``_RECORDS`` parses catalogs with
+# the same greedy pattern, ``_TOKENS`` lower-cases A-Z, takes word runs and drops stop words
+# by position, and the rest follow the definitions with plain joins and aggregates.
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_RECORDS = """
+records AS (
+  SELECT catalog, id, arg_min(text, line_id) AS text, min(line_id) AS line_id FROM (
+    SELECT catalog, line_id, replace(g.g1, '"', '') AS id, g.g2 || ' ' || g.g3 || ' ' || g.g4 AS text
+    FROM (SELECT catalog, line_id, line,
+                 regexp_extract(line, '^(.+),"(.+)",(.*),(.*),(.*)', ['g1', 'g2', 'g3', 'g4', 'g5']) AS g
+          FROM product_lines WHERE regexp_matches(line, '^(.+),"(.+)",(.*),(.*),(.*)'))
+    WHERE g.g1 <> '"id"')
+  GROUP BY catalog, id)"""
+_MATCHES = """
+matches AS (
+  SELECT DISTINCT replace(g.a, '"', '') AS left_id, replace(g.b, '"', '') AS right_id
+  FROM (SELECT regexp_extract(line, '^(.+),(.+)', ['a', 'b']) AS g FROM match_lines
+        WHERE regexp_matches(line, '^(.+),(.+)'))
+  WHERE g.a <> '"idLeft"')"""
+_TOKENS = f"""
+raw_tokens AS (
+  SELECT catalog, id, unnest(t) AS token, generate_subscripts(t, 1) AS pos
+  FROM (SELECT catalog, id, regexp_extract_all(translate(coalesce(text, ''), '{_UPPER}', '{_LOWER}'), '[a-z0-9_]+') AS t
+        FROM records)),
+kept AS (SELECT * FROM raw_tokens WHERE token NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)),
+flat AS (SELECT catalog, id, token FROM kept),
+sizes AS (SELECT r.catalog, r.id, count(k.token) AS n FROM records r LEFT JOIN kept k USING (catalog, id)
+          GROUP BY r.catalog, r.id),
+tf AS (SELECT f.catalog, f.id, f.token, count(*) / any_value(s.n) AS tf FROM flat f JOIN sizes s USING (catalog, id)
+       GROUP BY f.catalog, f.id, f.token),
+idf AS (SELECT token, count(DISTINCT (catalog, id)) AS df,
+               CAST((SELECT count(*) FROM records) AS DOUBLE) / count(DISTINCT (catalog, id)) AS idf
+        FROM flat GROUP BY token),
+weights AS (SELECT tf.catalog, tf.id, tf.token, tf.tf * idf.idf AS weight FROM tf JOIN idf USING (token)),
+norms AS (SELECT r.catalog, r.id, coalesce(sqrt(sum(w.weight * w.weight)), 0.0) AS norm
+          FROM records r LEFT JOIN weights w USING (catalog, id) GROUP BY r.catalog, r.id),
+scored AS (
+  SELECT l.id AS left_id, r.id AS right_id, sum(l.weight * r.weight) / (any_value(nl.norm) * any_value(nr.norm)) AS similarity
+  FROM weights l JOIN weights r ON l.token = r.token AND l.catalog = 'left' AND r.catalog = 'right'
+  JOIN norms nl ON nl.catalog = 'left' AND nl.id = l.id
+  JOIN norms nr ON nr.catalog = 'right' AND nr.id = r.id
+  GROUP BY l.id, r.id),
+gold AS (SELECT m.left_id, m.right_id, coalesce(s.similarity, 0.0) AS similarity
+         FROM matches m LEFT JOIN scored s USING (left_id, right_id))"""
+
+
+def _linkage_sql(body: str) -> str:
+    return f"WITH {_RECORDS},{_MATCHES},{_TOKENS}\n{body}"
+
+
+CATALOG_INGEST_SQL = _linkage_sql("SELECT catalog, id, text, line_id FROM records")
+MATCH_INGEST_SQL = _linkage_sql("SELECT left_id, right_id FROM matches")
+RECORD_TOKENS_SQL = _linkage_sql(
+    "SELECT r.catalog, r.id, coalesce(list(k.token ORDER BY k.pos) FILTER (WHERE k.token IS NOT NULL), []) AS tokens "
+    "FROM records r LEFT JOIN kept k USING (catalog, id) GROUP BY r.catalog, r.id")
+TOKEN_COUNT_SQL = _linkage_sql("SELECT catalog, CAST(sum(n) AS BIGINT) AS tokens FROM sizes GROUP BY catalog")
+LONGEST_RECORDS_SQL = _linkage_sql(
+    "SELECT catalog, id, n AS tokens FROM (SELECT catalog, id, n, row_number() OVER "
+    "(PARTITION BY catalog ORDER BY n DESC, id) AS k FROM sizes) WHERE k = 1")
+TERM_FREQUENCY_SQL = _linkage_sql("SELECT catalog, id, token, tf FROM tf")
+INVERSE_DOC_FREQUENCY_SQL = _linkage_sql("SELECT token, df, idf FROM idf")
+LOWEST_IDF_TOKENS_SQL = _linkage_sql(
+    "SELECT token, idf, CAST(row_number() OVER (ORDER BY idf, token) AS INTEGER) AS rank FROM idf "
+    "ORDER BY idf, token LIMIT 11")
+TFIDF_WEIGHTS_SQL = _linkage_sql("SELECT catalog, id, token, weight FROM weights")
+RECORD_NORMS_SQL = _linkage_sql("SELECT catalog, id, norm FROM norms")
+INVERTED_INDEX_SQL = _linkage_sql("SELECT DISTINCT catalog, token, id FROM flat")
+COMMON_TOKENS_SQL = _linkage_sql(
+    "SELECT l.id AS left_id, r.id AS right_id, list(DISTINCT l.token ORDER BY l.token) AS tokens "
+    "FROM (SELECT DISTINCT catalog, id, token FROM flat) l JOIN (SELECT DISTINCT catalog, id, token FROM flat) r "
+    "ON l.token = r.token AND l.catalog = 'left' AND r.catalog = 'right' GROUP BY l.id, r.id")
+SIMILARITY_JOIN_SQL = _linkage_sql("SELECT left_id, right_id, similarity FROM scored")
+ALL_PAIRS_SIMILARITY_SQL = _linkage_sql(
+    "SELECT l.id AS left_id, r.id AS right_id, coalesce(s.similarity, 0.0) AS similarity "
+    "FROM records l JOIN records r ON l.catalog = 'left' AND r.catalog = 'right' "
+    "LEFT JOIN scored s ON s.left_id = l.id AND s.right_id = r.id")
+GOLD_PAIR_SCORES_SQL = _linkage_sql("SELECT left_id, right_id, similarity FROM gold")
+GOLD_SIMILARITY_SUMMARY_SQL = _linkage_sql(
+    "SELECT count(*) AS true_pairs, avg(g.similarity) AS avg_true_similarity, "
+    "((SELECT coalesce(sum(similarity), 0) FROM scored) - coalesce(sum(g.similarity), 0)) / "
+    "((SELECT count(*) FROM records WHERE catalog = 'left') * (SELECT count(*) FROM records WHERE catalog = 'right') - count(*)) "
+    "AS avg_other_similarity FROM gold g "
+    "WHERE g.left_id IN (SELECT id FROM records WHERE catalog = 'left') "
+    "AND g.right_id IN (SELECT id FROM records WHERE catalog = 'right')")
+SCORE_HISTOGRAM_SQL = _linkage_sql(
+    "SELECT CAST(b.bin AS INTEGER) AS bin, count(s.similarity) AS pairs FROM range(0, 101) b(bin) "
+    "LEFT JOIN scored s ON floor(round(s.similarity * 100, 7)) = b.bin GROUP BY b.bin")
+CATALOG_LINKAGE_EVALUATION_SQL = f"WITH {_RECORDS},{_MATCHES},{_TOKENS}," + """
+t AS (SELECT CAST(k AS INTEGER) AS k FROM range(0, 100) r(k)),
+counts AS (
+  SELECT t.k,
+    (SELECT count(*) FROM gold WHERE floor(round(similarity * 100, 7)) >= t.k) AS tp,
+    (SELECT count(*) FROM scored s WHERE floor(round(s.similarity * 100, 7)) >= t.k
+       AND NOT EXISTS (SELECT 1 FROM gold g WHERE g.left_id = s.left_id AND g.right_id = s.right_id)) AS fp,
+    (SELECT count(*) FROM gold WHERE floor(round(similarity * 100, 7)) < t.k) AS fn
+  FROM t),
+pr AS (SELECT k, tp, fp, fn,
+         CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+         CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM counts)
+SELECT k / 100 AS threshold, tp, fp, fn, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM pr"""

@@ -149,3 +149,39 @@ def pixel_pca_report(spark, data_dir):
         for c in range(min(REPORT_COMPONENTS, len(model.eigenvalues))):
             rows.append((name, c + 1, float(model.eigenvalues[c]), float(shares[c])))
     return spark.createDataFrame(rows, "variant string, component int, eigenvalue double, share double")
+
+
+# DuckDB statements of the pixel jobs over the raw tables.
+_WS = r"[ \t\r\n\v\f]"
+_DEC = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_PIXELS = rf"""
+xparts AS (SELECT string_split_regex(regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+') AS f FROM pixel_lines),
+pixels AS (
+  SELECT CAST(f[1] AS INTEGER) AS x, CAST(f[2] AS INTEGER) AS y,
+         list_transform(f[3:], lambda v: CAST(v AS DOUBLE)) AS series
+  FROM xparts WHERE len(f) = 242 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+    AND list_bool_and(list_transform(f[3:], lambda v: regexp_full_match(v, '{_DEC}')))),
+scaled AS (
+  SELECT x, y, list_transform(series, lambda v: (v - m) / m) AS series
+  FROM (SELECT *, list_avg(series) AS m FROM pixels) WHERE m <> 0)"""
+
+
+def _pixels_sql(body: str) -> str:
+    return f"WITH {_PIXELS}\n{body}"
+
+
+PIXELS_INGEST_SQL = _pixels_sql("SELECT x, y, series FROM pixels")
+RESCALE_SERIES_SQL = _pixels_sql("SELECT x, y, series FROM scaled")
+SERIES_RANGE_SQL = _pixels_sql(
+    "SELECT (SELECT min(list_min(series)) FROM pixels) AS raw_min, (SELECT max(list_max(series)) FROM pixels) AS raw_max, "
+    "(SELECT min(list_min(series)) FROM scaled) AS scaled_min, (SELECT max(list_max(series)) FROM scaled) AS scaled_max")
+SERIES_SUM_BY_PHASE_SQL = _pixels_sql(
+    "SELECT x, y, [" + ", ".join(f"list_sum(list_filter(series, lambda v, i: (i - 1) % {PERIOD} = {j}))"
+                                 for j in range(PERIOD)) + "] AS series FROM scaled")
+SERIES_SUM_BY_BLOCK_SQL = _pixels_sql(
+    "SELECT x, y, [" + ", ".join(f"list_sum(series[{b * BLOCK + 1}:{(b + 1) * BLOCK}])"
+                                 for b in range(SERIES_LENGTH // BLOCK)) + "] AS series FROM scaled")
+SERIES_MEAN_SQL = _pixels_sql(
+    "SELECT CAST(p - 1 AS INTEGER) AS position, avg(v) AS mean FROM "
+    "(SELECT unnest(series) AS v, generate_subscripts(series, 1) AS p FROM scaled) GROUP BY p")
+SERIES_LINEAR_MAP_SQL = SERIES_SUM_BY_PHASE_SQL

@@ -130,3 +130,60 @@ def rating_recommendations(spark, data_dir, min_ratings: int = 75, k: int = 20):
     split = checkpoint(ops.rating_split(current))
     _, models, best = ops.rank_search(split)
     return ops.recommend(models[best], current, titles, min_ratings, k)
+
+
+# DuckDB statements of the rating jobs over the raw tables.
+_WS = r"[ \t\r\n\v\f]"
+_RATINGS = rf"""
+rparts AS (SELECT line_id, string_split(regexp_replace(line, '^{_WS}+|{_WS}+$', '', 'g'), '::') AS f FROM rating_lines),
+ratings AS (
+  SELECT line_id, CAST(f[1] AS INTEGER) AS user_id, CAST(f[2] AS INTEGER) AS item_id, CAST(f[3] AS DOUBLE) AS rating,
+         TIMESTAMP '1970-01-01 00:00:00' + to_seconds(CAST(f[4] AS BIGINT)) AS rated_at
+  FROM rparts
+  WHERE len(f) = 4 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+    AND regexp_full_match(f[3], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') AND regexp_full_match(f[4], '[0-9]+')
+    AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL
+    AND CAST(f[3] AS DOUBLE) BETWEEN 0.5 AND 5),
+current AS (
+  SELECT user_id, item_id, rating, rated_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, line_id DESC) AS k FROM ratings)
+  WHERE k = 1),
+titles AS (
+  SELECT CAST(f[1] AS INTEGER) AS item_id, arg_min(f[2], line_id) AS title
+  FROM (SELECT line_id, string_split(line, '::') AS f FROM item_lines)
+  WHERE len(f) >= 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+  GROUP BY 1),
+split AS (
+  SELECT user_id, item_id, rating,
+         CASE WHEN u < 0.6 THEN 'train' WHEN u < 0.8 THEN 'validation' ELSE 'test' END AS split
+  FROM (SELECT *, ('0x' || substr(md5('0:' || user_id || ':' || item_id), 1, 8))::UBIGINT / 4294967296.0 AS u
+        FROM current)),
+stats AS (SELECT item_id, count(*) AS ratings, avg(rating) AS avg_rating FROM current GROUP BY item_id)"""
+
+
+def _ratings_sql(body: str) -> str:
+    return f"WITH {_RATINGS}\n{body}"
+
+
+RATINGS_INGEST_SQL = _ratings_sql("SELECT line_id, user_id, item_id, rating, rated_at FROM ratings")
+ITEMS_INGEST_SQL = _ratings_sql("SELECT item_id, title FROM titles")
+RATING_UPSERT_SQL = _ratings_sql("SELECT user_id, item_id, rating, rated_at FROM current")
+ITEM_RATING_STATS_SQL = _ratings_sql("SELECT item_id, ratings, avg_rating FROM stats")
+NAMED_ITEM_RATINGS_SQL = _ratings_sql(
+    "SELECT item_id, title, ratings, avg_rating FROM stats JOIN titles USING (item_id)")
+TOP_RATED_ITEMS_SQL = _ratings_sql(
+    "SELECT item_id, title, ratings, avg_rating, CAST(row_number() OVER "
+    "(ORDER BY round_even(avg_rating, 3) DESC, title DESC, item_id) AS INTEGER) AS rank "
+    "FROM stats JOIN titles USING (item_id) WHERE ratings > 500 "
+    "ORDER BY round_even(avg_rating, 3) DESC, title DESC, item_id LIMIT 20")
+RATING_SPLIT_SQL = _ratings_sql("SELECT user_id, item_id, rating, split FROM split")
+MEAN_RATING_BASELINE_SQL = _ratings_sql(
+    "SELECT split, sqrt(avg(power(rating - (SELECT avg(rating) FROM split WHERE split = 'train'), 2))) AS rmse "
+    "FROM split GROUP BY split")
+RATING_RMSE_SQL = _ratings_sql(
+    "SELECT sqrt(avg(power(p.rating - t.rating, 2))) AS rmse FROM split t JOIN "
+    "(SELECT item_id, avg(rating) AS rating FROM split WHERE split = 'train' GROUP BY item_id) p USING (item_id) "
+    "WHERE t.split = 'test'")
+UNRATED_ITEMS_SQL = _ratings_sql(
+    "SELECT u.user_id, t.item_id FROM (SELECT DISTINCT user_id FROM current) u CROSS JOIN titles t "
+    "WHERE NOT EXISTS (SELECT 1 FROM current c WHERE c.user_id = u.user_id AND c.item_id = t.item_id)")

@@ -123,3 +123,14 @@ def test_roc_matches_definition(spark):
         fpr = ((scores >= s) & (labels == 0)).sum() / neg
         assert got[s] == pytest.approx((tpr, fpr))
     assert len(got) == len(set(scores.tolist()))
+
+
+SQL_CASES = ["clicks_ingest", "click_split", "distinct_features", "feature_cardinality", "one_hot_dictionary",
+             "one_hot_encode", "feature_counts", "feature_frequency_buckets", "baseline_log_loss"]
+
+
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_matches_sql(spark, medium_dir, name):
+    from tessera.plans import clicks as plan
+    from tests.oracle import assert_matches, duck
+    assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))

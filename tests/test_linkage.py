@@ -136,3 +136,15 @@ def test_idf_histogram_covers_all_tokens(spark, small_dir):
     idf = plan.linkage(spark, small_dir).idf()
     hist = ops.idf_histogram(idf).orderBy("bin").collect()
     assert len(hist) == 50 and sum(r["tokens"] for r in hist) == idf.count()
+
+
+SQL_CASES = ["catalog_ingest", "match_ingest", "record_tokens", "token_count", "longest_records", "term_frequency",
+             "inverse_doc_frequency", "lowest_idf_tokens", "tfidf_weights", "record_norms", "inverted_index",
+             "common_tokens", "similarity_join", "all_pairs_similarity", "gold_pair_scores",
+             "gold_similarity_summary", "score_histogram", "catalog_linkage_evaluation"]
+
+
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_matches_sql(spark, medium_dir, name):
+    from tests.oracle import assert_matches, duck
+    assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))

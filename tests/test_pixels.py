@@ -93,3 +93,14 @@ def test_pixel_parser(spark):
     raw = spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
     assert [r["status"] for r in parse_pixel_lines(raw).orderBy("line_id").collect()] == \
         ["valid", "valid", "rejected", "rejected", "rejected"]
+
+
+SQL_CASES = ["pixels_ingest", "rescale_series", "series_range", "series_sum_by_phase", "series_sum_by_block",
+             "series_mean", "series_linear_map"]
+
+
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_matches_sql(spark, medium_dir, name):
+    from tessera.plans import pixels as plan
+    from tests.oracle import assert_matches, duck
+    assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))

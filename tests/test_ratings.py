@@ -100,3 +100,14 @@ def test_top_rated_order(spark):
                                    (4, "z", 100, 5.0)], "item_id int, title string, ratings bigint, avg_rating double")
     rows = ops.top_rated_items(named, 500, 20).collect()
     assert [r["item_id"] for r in rows] == [3, 1, 2] and [r["rank"] for r in rows] == [1, 2, 3]
+
+
+SQL_CASES = ["ratings_ingest", "items_ingest", "rating_upsert", "item_rating_stats", "named_item_ratings",
+             "top_rated_items", "rating_split", "mean_rating_baseline", "rating_rmse", "unrated_items"]
+
+
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_matches_sql(spark, medium_dir, name):
+    from tessera.plans import ratings as plan
+    from tests.oracle import assert_matches, duck
+    assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))

@@ -91,3 +91,13 @@ def test_report_on_data(spark, small_dir):
             ("baseline", "descent", "ridge", "ridge_tuned", "interaction") for s in ("validation", "test")}
     search = plan.ridge_reg_search(spark, small_dir).collect()
     assert sum(r["best"] for r in search) == 1 and len(search) == 4
+
+
+SQL_CASES = ["points_ingest", "point_split", "dataset_profile", "shift_labels", "label_counts",
+             "mean_label_baseline", "least_squares_gradient", "two_way_interactions"]
+
+
+@pytest.mark.parametrize("name", SQL_CASES)
+def test_matches_sql(spark, medium_dir, name):
+    from tests.oracle import assert_matches, duck
+    assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))
