@@ -1,9 +1,8 @@
 """First and second moments of vector columns in one distributed pass.
 
 Each task folds its Arrow batches into ``n``, ``sum x``, ``X^T X`` (and, with a label,
-``X^T y``, ``sum y``, ``y^T y``) per group with NumPy; the partial sums are exploded by
-position and added with a Spark aggregation, so only the final d x d result per group is
-collected. Everything a least-squares fit, a covariance or a PCA needs follows from these.
+``X^T y``, ``sum y``, ``y^T y``) per group with NumPy and returns them packed; partial sums
+are added in a tree, so the driver only ever holds a few d x d arrays. Everything a least-squares fit, a covariance or a PCA needs follows from these.
 """
 
 from __future__ import annotations
@@ -80,39 +79,58 @@ def _fold(vec_col: str, label_col: str | None, group_col: str | None, dim: int,
                     mask = groups == key
                     xs = x[mask]
                     ys = None if y is None else y[mask]
-                a = acc.setdefault(key, [0, np.zeros(dim), np.zeros((dim, dim)), 0.0, 0.0, np.zeros(dim)])
+                a = acc.setdefault(key, np.zeros(_size(dim)))
                 a[0] += xs.shape[0]
-                a[1] += xs.sum(axis=0)
-                a[2] += xs.T @ xs
+                a[3:3 + dim] += xs.sum(axis=0)
+                a[3 + 2 * dim:] += (xs.T @ xs).ravel()
                 if ys is not None:
-                    a[3] += float(ys.sum())
-                    a[4] += float(ys @ ys)
-                    a[5] += xs.T @ ys
-        for key, (n, sx, xtx, sy, yty, xty) in acc.items():
-            flat = np.concatenate([[float(n), sy, yty], sx, xty, xtx.ravel()])
+                    a[1] += float(ys.sum())
+                    a[2] += float(ys @ ys)
+                    a[3 + dim:3 + 2 * dim] += xs.T @ ys
+        for key, flat in acc.items():
             yield pa.RecordBatch.from_pydict(
                 {"_group": pa.array([None if key is None else str(key)], pa.string()),
-                 "_values": pa.array([flat.tolist()], pa.list_(pa.float64()))})
+                 "_blob": pa.array([flat.tobytes()], pa.binary())})
     return fold
 
 
+def _size(dim: int) -> int:
+    return 3 + 2 * dim + dim * dim
+
+
+def _merge(batches):
+    """Add the partial blobs of each group (second level of the reduction)."""
+    acc: dict = {}
+    for batch in batches:
+        for g, b in zip(batch.column("_group").to_pylist(), batch.column("_blob").to_pylist()):
+            v = np.frombuffer(b, dtype=np.float64)
+            acc[g] = v.copy() if g not in acc else acc[g] + v
+    for g, v in acc.items():
+        yield pa.RecordBatch.from_pydict({"_group": pa.array([g], pa.string()),
+                                          "_blob": pa.array([v.tobytes()], pa.binary())})
+
+
 def vector_moments(df: DataFrame, vec_col: str, dim: int, label_col: str | None = None,
-                   group_col: str | None = None, center: np.ndarray | None = None) -> dict:
+                   group_col: str | None = None, center: np.ndarray | None = None,
+                   fan_in: int = 32) -> dict:
     """Moments per value of ``group_col`` (key ``None`` without groups).
 
     Rows must carry exactly ``dim`` non-null values in ``vec_col``. With ``center`` the
-    vectors are shifted first, which keeps the second moments well conditioned.
+    vectors are shifted first, which keeps the second moments well conditioned. Each task
+    returns one packed partial sum per group; with more than ``fan_in`` tasks the partials are
+    added in a second distributed level, so the driver receives at most ``fan_in`` of them
+    per group, each of size about d x d.
     """
     cols = [vec_col] + ([label_col] if label_col else []) + ([group_col] if group_col else [])
     partial = df.select(*cols).mapInArrow(
         _fold(vec_col, label_col, group_col, dim, None if center is None else np.asarray(center, float)),
-        "_group string, _values array<double>")
-    summed = (partial.select("_group", F.posexplode("_values").alias("_pos", "_v"))
-                     .groupBy("_group", "_pos").agg(F.sum("_v").alias("_v")))
+        "_group string, _blob binary")
+    if df.rdd.getNumPartitions() > fan_in:
+        partial = partial.repartition(fan_in).mapInArrow(_merge, "_group string, _blob binary")
     out: dict = {}
-    size = 3 + 2 * dim + dim * dim
-    for r in summed.collect():
-        out.setdefault(r["_group"], np.zeros(size))[r["_pos"]] = r["_v"]
+    for r in partial.collect():
+        v = np.frombuffer(r["_blob"], dtype=np.float64)
+        out[r["_group"]] = v.copy() if r["_group"] not in out else out[r["_group"]] + v
     result = {}
     for key, flat in out.items():
         n = int(round(flat[0]))

@@ -64,6 +64,18 @@ def covariance_moments(df: DataFrame, vec_col: str, dim: int):
     return first.n, mean, (cov + cov.T) / 2.0
 
 
+def mapped_pca(model: PCAModel, matrix, k: int) -> PCAModel:
+    """PCA of ``M v`` from the moments of ``v``: mean ``M mu`` and covariance ``M C M^T``.
+
+    A linear map of the rows needs no new pass over the data.
+    """
+    m = np.asarray(matrix, dtype=float)
+    cov = m @ model.covariance @ m.T
+    cov = (cov + cov.T) / 2.0
+    values, comps = eigen(cov, min(k, m.shape[0]))
+    return PCAModel(m @ model.mean, cov, values, comps, model.n)
+
+
 def fit_pca(df: DataFrame, vec_col: str, dim: int, k: int) -> PCAModel:
     n, mean, cov = covariance_moments(df, vec_col, dim)
     values, comps = eigen(cov, min(k, dim))

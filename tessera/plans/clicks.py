@@ -14,7 +14,7 @@ from tessera.operators.logistic import LogisticModel, fit_logistic, score_logist
 from tessera.session import checkpoint, work_path
 from tessera.sources.clicks import parse_click_lines
 from tessera.sources.quarantine import read_status, write_by_status
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 ONE_HOT_FIT = dict(iterations=50, step=10.0, reg=1e-6)
 GRID_STEPS = (1.0, 10.0)
@@ -23,7 +23,7 @@ GRID_ITERATIONS = 500
 
 
 def _rows(spark, data_dir) -> DataFrame:
-    parsed = parse_click_lines(read_table(spark, data_dir, "click_lines"))
+    parsed = parse_click_lines(spread(read_table(spark, data_dir, "click_lines")))
     return parsed.where(F.col("status") == "valid").select("line_id", "label", "features")
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import pixels as ops
-from tessera.operators.pca import PCAModel, covariance_table, eigen_table, fit_pca, reconstruct, scores
+from tessera.functions.arrays import literal_matrix, mat_vec
+from tessera.operators.pca import PCAModel, covariance_table, eigen_table, fit_pca, mapped_pca, reconstruct, scores
 from tessera.session import checkpoint, work_path
 from tessera.sources.pixels import SERIES_LENGTH, parse_pixel_lines
 from tessera.sources.quarantine import read_status, write_by_status
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 PERIOD = 20
 BLOCK = 20
@@ -20,7 +22,7 @@ COLOR_SCALES = {"rescaled": 2.0, "phase": 3.0, "block": 2.0}
 
 
 def _pixels(spark, data_dir) -> DataFrame:
-    parsed = parse_pixel_lines(read_table(spark, data_dir, "pixel_lines"), SERIES_LENGTH)
+    parsed = parse_pixel_lines(spread(read_table(spark, data_dir, "pixel_lines")), SERIES_LENGTH)
     return parsed.where(F.col("status") == "valid").select("x", "y", "series")
 
 
@@ -35,22 +37,37 @@ def _scaled(spark, data_dir, pixels: DataFrame | None = None) -> DataFrame:
     return checkpoint(ops.rescale_series(src).repartition(spark.sparkContext.defaultParallelism))
 
 
-def _variants(scaled: DataFrame) -> dict[str, tuple[DataFrame, int]]:
-    return {"rescaled": (scaled, SERIES_LENGTH),
-            "phase": (checkpoint(ops.series_sum_by_phase(scaled, PERIOD)), PERIOD),
-            "block": (checkpoint(ops.series_sum_by_block(scaled, BLOCK)), SERIES_LENGTH // BLOCK)}
-
-
-def _variant_pca(scaled: DataFrame) -> dict[str, tuple[DataFrame, PCAModel]]:
-    return {name: (df, fit_pca(df, "series", dim, K)) for name, (df, dim) in _variants(scaled).items()}
+def _variant_pca(scaled: DataFrame) -> dict[str, tuple[PCAModel, np.ndarray]]:
+    """The rescaled, phase-sum and block-sum PCAs from one moments computation.
+
+    Phase and block sums are linear maps ``M`` of the rescaled series, so their PCAs follow
+    from the rescaled mean and covariance; each value maps to the weights ``C M`` that score
+    a rescaled series directly (``c . (M v) = (c M) . v``).
+    """
+    base = fit_pca(scaled, "series", SERIES_LENGTH, K)
+    phase = np.array(ops.phase_matrix(SERIES_LENGTH, PERIOD))
+    block = np.array(ops.block_matrix(SERIES_LENGTH, BLOCK))
+    out = {"rescaled": (base, base.components)}
+    for name, m in (("phase", phase), ("block", block)):
+        model = mapped_pca(base, m, K)
+        out[name] = (model, model.components @ m)
+    return out
 
 
-def _scored(fits) -> DataFrame:
-    out = None
-    for name, (df, model) in fits.items():
-        part = df.select(F.lit(name).alias("variant"), "x", "y", scores(df, model, "series"))
-        out = part if out is None else out.unionByName(part)
-    return out
+def _scored(scaled: DataFrame, fits) -> DataFrame:
+    """``(variant, x, y, scores)`` for every variant in one pass over the rescaled series."""
+    names = list(fits)
+    weights = np.vstack([fits[n][1] for n in names])
+    all_scores = mat_vec(literal_matrix(weights.tolist()), F.col("series"))
+    parts = []
+    start = 1
+    for n in names:
+        k = fits[n][1].shape[0]
+        parts.append(F.struct(F.lit(n).alias("variant"), F.slice(F.col("_s"), start, k).alias("scores")))
+        start += k
+    return (scaled.select("x", "y", all_scores.alias("_s"))
+                  .select("x", "y", F.inline(F.array(*parts)))
+                  .select("variant", "x", "y", "scores"))
 
 
 def pixels_ingest(spark, data_dir):
@@ -128,23 +145,26 @@ def pca_reconstruct(spark, data_dir):
 
 
 def score_image(spark, data_dir):
-    return ops.score_image(_scored(_variant_pca(_scaled(spark, data_dir))))
+    scaled = _scaled(spark, data_dir)
+    return ops.score_image(_scored(scaled, _variant_pca(scaled)))
 
 
 def polar_colors(spark, data_dir):
-    return ops.polar_colors(_scored(_variant_pca(_scaled(spark, data_dir))), COLOR_SCALES)
+    scaled = _scaled(spark, data_dir)
+    return ops.polar_colors(_scored(scaled, _variant_pca(scaled)), COLOR_SCALES)
 
 
 def pixel_pca_report(spark, data_dir):
     """From raw lines (ingested with quarantine) to leading eigenvalues and shares per
     variant; the per-pixel score image and colors are written beside it."""
-    fits = _variant_pca(_scaled(spark, data_dir, ingest_pixels(spark, data_dir)))
-    scored = checkpoint(_scored(fits))
+    scaled = _scaled(spark, data_dir, ingest_pixels(spark, data_dir))
+    fits = _variant_pca(scaled)
+    scored = checkpoint(_scored(scaled, fits))
     out = work_path(spark, "pixel_pca")
     ops.score_image(scored).write.parquet(f"{out}/score_image")
     ops.polar_colors(scored, COLOR_SCALES).write.parquet(f"{out}/polar_colors")
     rows = []
-    for name, (_, model) in fits.items():
+    for name, (model, _) in fits.items():
         shares = model.shares()
         for c in range(min(REPORT_COMPONENTS, len(model.eigenvalues))):
             rows.append((name, c + 1, float(model.eigenvalues[c]), float(shares[c])))

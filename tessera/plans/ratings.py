@@ -9,13 +9,13 @@ from tessera.operators import ratings as ops
 from tessera.session import checkpoint, work_path
 from tessera.sources.quarantine import read_status, write_by_status
 from tessera.sources.ratings import item_titles, parse_item_lines, parse_rating_lines
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 RATING_COLUMNS = ("line_id", "user_id", "item_id", "rating", "rated_at")
 
 
 def _valid_ratings(spark, data_dir) -> DataFrame:
-    parsed = parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
+    parsed = parse_rating_lines(spread(read_table(spark, data_dir, "rating_lines")))
     return parsed.where(F.col("status") == "valid").select(*RATING_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from tessera.operators.descent import LinearModel, plain_descent, ridge_descent
 from tessera.session import checkpoint, work_path
 from tessera.sources.points import parse_point_lines
 from tessera.sources.quarantine import read_status, write_by_status
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 DIM = 12
 REG_VALUES = (0.1, 1e-10, 1e-5, 1.0)
@@ -22,7 +22,7 @@ GRID_ITERATIONS = (500, 5)
 
 
 def _points(spark, data_dir) -> DataFrame:
-    parsed = parse_point_lines(read_table(spark, data_dir, "point_lines"), DIM)
+    parsed = parse_point_lines(spread(read_table(spark, data_dir, "point_lines")), DIM)
     return parsed.where(F.col("status") == "valid").select("line_id", "label", "features")
 
 

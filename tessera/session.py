@@ -57,7 +57,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df, eager: bool = True):
-    """Reliable checkpoint into the shared folder; cuts lineage and survives executor loss."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=eager)
+def checkpoint(df, name: str = "stage"):
+    """Materialize ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage (a lost executor never forces a recomputation from the raw input),
+    computes the plan exactly once (an RDD checkpoint of an uncached plan computes it twice),
+    and gives adaptive execution real file sizes for its join decisions.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

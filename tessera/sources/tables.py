@@ -10,6 +10,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``partitions`` tasks (default: the cluster's parallelism)
+    when it arrives in fewer, e.g. from one large unsplittable file, so that per-line parsing
+    runs in parallel. Inputs that are already spread are left as they are."""
+    wanted = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+
+
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Read plain or gzip text files as a ``line`` column.
 

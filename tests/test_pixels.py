@@ -104,3 +104,16 @@ def test_matches_sql(spark, medium_dir, name):
     from tessera.plans import pixels as plan
     from tests.oracle import assert_matches, duck
     assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))
+
+
+def test_mapped_pca_equals_direct(spark):
+    from tessera.operators.pca import mapped_pca
+    rng = np.random.default_rng(7)
+    data = rng.normal(size=(60, 12)) + np.arange(12)
+    df = _series(spark, data.tolist())
+    base = fit_pca(df, "series", 12, 3)
+    m = np.array(ops.block_matrix(12, 4))
+    direct = fit_pca(ops.series_sum_by_block(df, 4), "series", 3, 3)
+    mapped = mapped_pca(base, m, 3)
+    assert np.allclose(mapped.eigenvalues, direct.eigenvalues) and np.allclose(mapped.components, direct.components)
+    assert np.allclose(mapped.mean, direct.mean) and np.allclose(mapped.covariance, direct.covariance)
