@@ -56,22 +56,56 @@ def _margins(batch, label_col, idx_col, val_col, W, B):
     return M, y, idx, vals, rows
 
 
-def _gradient_fn(bc, label_col, idx_col, val_col, dim):
+PACKED_SCHEMA = "n bigint, labels binary, lengths binary, indices binary, vals binary"
+
+
+def _pack_fn(label_col, idx_col, val_col):
+    """Turn Arrow batches of rows into one packed chunk per batch: flat NumPy buffers."""
+    def pack(batches):
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            idx, lengths = _flat(batch, idx_col)
+            vals = (np.ones(idx.shape[0]) if val_col is None
+                    else _flat(batch, val_col)[0].astype(np.float64))
+            y = np.asarray(batch.column(label_col).to_numpy(zero_copy_only=False), dtype=np.float64)
+            yield pa.RecordBatch.from_pydict({
+                "n": pa.array([batch.num_rows], pa.int64()),
+                "labels": pa.array([y.tobytes()], pa.binary()),
+                "lengths": pa.array([lengths.astype(np.int64).tobytes()], pa.binary()),
+                "indices": pa.array([idx.astype(np.int64).tobytes()], pa.binary()),
+                "vals": pa.array([vals.tobytes()], pa.binary())})
+    return pack
+
+
+def _unpacked(batch):
+    for i in range(batch.num_rows):
+        y = np.frombuffer(batch.column("labels")[i].as_py(), dtype=np.float64)
+        lengths = np.frombuffer(batch.column("lengths")[i].as_py(), dtype=np.int64)
+        idx = np.frombuffer(batch.column("indices")[i].as_py(), dtype=np.int64)
+        vals = np.frombuffer(batch.column("vals")[i].as_py(), dtype=np.float64)
+        yield y, lengths, idx, vals
+
+
+def _gradient_fn(bc, dim):
     def fold(batches):
         W, B = bc.value
         K = W.shape[0]
         acc = np.zeros((K, dim + 1))
         n_total = 0
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            M, y, idx, vals, rows = _margins(batch, label_col, idx_col, val_col, W, B)
-            with np.errstate(over="ignore"):
-                R = 1.0 / (1.0 + np.exp(-M)) - y
-            for k in range(K):
-                acc[k, :dim] += np.bincount(idx, weights=R[k, rows] * vals, minlength=dim)
-                acc[k, dim] += R[k].sum()
-            n_total += batch.num_rows
+            for y, lengths, idx, vals in _unpacked(batch):
+                n = y.shape[0]
+                rows = np.repeat(np.arange(n), lengths)
+                M = np.empty((K, n))
+                for k in range(K):
+                    M[k] = np.bincount(rows, weights=W[k, idx] * vals, minlength=n) + B[k]
+                with np.errstate(over="ignore"):
+                    R = 1.0 / (1.0 + np.exp(-M)) - y
+                for k in range(K):
+                    acc[k, :dim] += np.bincount(idx, weights=R[k, rows] * vals, minlength=dim)
+                    acc[k, dim] += R[k].sum()
+                n_total += n
         yield pa.RecordBatch.from_pydict({
             "n": pa.array([n_total], pa.int64()),
             "g": pa.array([acc.tobytes()], pa.binary())})
@@ -117,8 +151,11 @@ def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
     spark = df.sparkSession
     sc = spark.sparkContext
     cols = [label_col, indices_col] + ([values_col] if values_col else [])
-    cached = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = cached.count()
+    # Rows are packed once into flat NumPy buffers (one chunk per Arrow batch), so every
+    # iteration reads a few binary values per task instead of converting each row again.
+    cached = df.select(*cols).mapInArrow(_pack_fn(label_col, indices_col, values_col),
+                                         PACKED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    n_rows = cached.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     parts = cached.rdd.getNumPartitions()
     wanted = max(1, -(-n_rows // rows_per_task))
     data = cached.coalesce(wanted) if wanted < parts else cached
@@ -131,8 +168,7 @@ def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
         parts = data.rdd.getNumPartitions()
         for t in range(1, iterations + 1):
             bc = sc.broadcast((W, B))
-            partial = data.mapInArrow(_gradient_fn(bc, label_col, indices_col, values_col, dim),
-                                      "n bigint, g binary")
+            partial = data.mapInArrow(_gradient_fn(bc, dim), "n bigint, g binary")
             if parts > fan_in:
                 partial = partial.repartition(fan_in).mapInArrow(_tree_sum_fn((K, dim + 1)),
                                                                  "n bigint, g binary")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import pixels as ops
-from tessera.functions.arrays import literal_matrix, mat_vec
+from tessera.operators.projection import project
 from tessera.operators.pca import PCAModel, covariance_table, eigen_table, fit_pca, mapped_pca, reconstruct, scores
 from tessera.session import checkpoint, work_path
 from tessera.sources.pixels import SERIES_LENGTH, parse_pixel_lines
@@ -58,14 +58,13 @@ def _scored(scaled: DataFrame, fits) -> DataFrame:
     """``(variant, x, y, scores)`` for every variant in one pass over the rescaled series."""
     names = list(fits)
     weights = np.vstack([fits[n][1] for n in names])
-    all_scores = mat_vec(literal_matrix(weights.tolist()), F.col("series"))
     parts = []
     start = 1
     for n in names:
         k = fits[n][1].shape[0]
         parts.append(F.struct(F.lit(n).alias("variant"), F.slice(F.col("_s"), start, k).alias("scores")))
         start += k
-    return (scaled.select("x", "y", all_scores.alias("_s"))
+    return (project(scaled, "series", weights, "_s", keep=("x", "y"))
                   .select("x", "y", F.inline(F.array(*parts)))
                   .select("variant", "x", "y", "scores"))
 
@@ -103,7 +102,7 @@ def series_mean(spark, data_dir):
 def series_linear_map(spark, data_dir, matrix=None):
     """Rescaled series times ``matrix`` (default: the phase-sum matrix, period 20)."""
     m = matrix if matrix is not None else ops.phase_matrix(SERIES_LENGTH, PERIOD)
-    return ops.series_linear_map(ops.rescale_series(_pixels(spark, data_dir)), m)
+    return project(ops.rescale_series(_pixels(spark, data_dir)), "series", m, "series", keep=("x", "y"))
 
 
 def _fit(spark, data_dir):
@@ -128,7 +127,7 @@ def pca_fit(spark, data_dir):
 
 def pca_scores(spark, data_dir):
     scaled, model = _fit(spark, data_dir)
-    return scaled.select("x", "y", scores(scaled, model, "series"))
+    return project(scaled, "series", model.components, "scores", keep=("x", "y"))
 
 
 def variance_explained(spark, data_dir):

@@ -62,9 +62,14 @@ def checkpoint(df, name: str = "stage"):
 
     This cuts the lineage (a lost executor never forces a recomputation from the raw input),
     computes the plan exactly once (an RDD checkpoint of an uncached plan computes it twice),
-    and gives adaptive execution real file sizes for its join decisions.
+    and gives adaptive execution real file sizes for its join decisions. Callers must not
+    rely on the physical partitioning of the result, only on its rows.
     """
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    # Small stages read back as one task (files are packed by size); spread them again so
+    # that the per-row work after them stays parallel. Large stages are left as read.
+    wanted = spark.sparkContext.defaultParallelism
+    return stored.repartition(wanted) if stored.rdd.getNumPartitions() < wanted else stored
