@@ -142,6 +142,27 @@ def rank_search(split: DataFrame, ranks: Sequence[int] = (4, 8, 12), **fit_args)
     return table, models, chosen
 
 
+def add_user_ratings(split: DataFrame, user_ratings: DataFrame) -> DataFrame:
+    """Training rows extended with one (or more) new users' ratings, as train rows.
+
+    Ratings of a (user, item) already present are replaced by the new value, so the result
+    stays one row per pair.
+    """
+    new = user_ratings.select(*RATING_KEY, "rating").withColumn("split", F.lit("train"))
+    kept = split.join(new.select(*RATING_KEY), list(RATING_KEY), "left_anti")
+    return kept.unionByName(new)
+
+
+def refit_with_user(split: DataFrame, user_ratings: DataFrame, rank: int, **fit_args):
+    """Refit the factorization at ``rank`` on training rows plus the new user's ratings and
+    return the model with its test RMSE."""
+    extended = add_user_ratings(split, user_ratings)
+    model = als(rank, **fit_args).fit(extended.where(F.col("split") == "train"))
+    test = extended.where(F.col("split") == "test")
+    err = rmse(test, predict(model, test.select(*RATING_KEY)), predicted_col="prediction").first()["rmse"]
+    return model, err
+
+
 def recommend(model: ALSModel, current: DataFrame, titles: DataFrame, min_ratings: int = 75,
               k: int = 20, broadcast_items: int = 1_000_000) -> DataFrame:
     """Top ``k`` predicted titled items per training user among items with at least

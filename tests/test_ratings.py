@@ -111,3 +111,12 @@ def test_matches_sql(spark, medium_dir, name):
     from tessera.plans import ratings as plan
     from tests.oracle import assert_matches, duck
     assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))
+
+
+def test_add_user_ratings_replaces_pairs(spark):
+    split = spark.createDataFrame([(1, 1, 3.0, "train"), (1, 2, 4.0, "test"), (2, 1, 5.0, "validation")],
+                                  "user_id int, item_id int, rating double, split string")
+    new = spark.createDataFrame([(9, 1, 5.0), (9, 2, 1.0), (1, 2, 2.0)], "user_id int, item_id int, rating double")
+    got = sorted(tuple(r) for r in ops.add_user_ratings(split, new).collect())
+    assert got == [(1, 1, 3.0, "train"), (1, 2, 2.0, "train"), (2, 1, 5.0, "validation"),
+                   (9, 1, 5.0, "train"), (9, 2, 1.0, "train")]
