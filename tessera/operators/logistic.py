@@ -1,9 +1,9 @@
 """Full-batch logistic regression by gradient descent over sparse rows.
 
-Rows are ``(label, indices, values)``. Each iteration is one Spark job: every task folds its
-Arrow batches into the gradient of all requested models at once (NumPy ``bincount``), the
-per-task gradients are summed, and the driver applies the update. Only weight vectors of the
-model dimension travel, as broadcasts out and partial gradients back.
+Rows are ``(label, indices, values)``. Each iteration is one Spark job: every task computes
+the gradient of all requested models at once over its packed rows (NumPy ``bincount``), the
+per-task gradients are added in a tree, and the driver applies the update. Only weight
+vectors of the model dimension travel, as broadcasts out and partial gradients back.
 """
 
 from __future__ import annotations
@@ -78,103 +78,78 @@ def _pack_fn(label_col, idx_col, val_col):
     return pack
 
 
-def _unpacked(batch):
-    for i in range(batch.num_rows):
-        y = np.frombuffer(batch.column("labels")[i].as_py(), dtype=np.float64)
-        lengths = np.frombuffer(batch.column("lengths")[i].as_py(), dtype=np.int64)
-        idx = np.frombuffer(batch.column("indices")[i].as_py(), dtype=np.int64)
-        vals = np.frombuffer(batch.column("vals")[i].as_py(), dtype=np.float64)
-        yield y, lengths, idx, vals
+def _chunk_gradient(W, B, dim, chunk):
+    """Summed log-loss gradients of every model over one packed chunk of rows."""
+    n, labels, lengths, indices, vals = chunk
+    y = np.frombuffer(labels, dtype=np.float64)
+    lengths = np.frombuffer(lengths, dtype=np.int64)
+    idx = np.frombuffer(indices, dtype=np.int64)
+    vals = np.frombuffer(vals, dtype=np.float64)
+    K = W.shape[0]
+    rows = np.repeat(np.arange(n), lengths)
+    M = np.empty((K, n))
+    for k in range(K):
+        M[k] = np.bincount(rows, weights=W[k, idx] * vals, minlength=n) + B[k]
+    with np.errstate(over="ignore"):
+        R = 1.0 / (1.0 + np.exp(-M)) - y
+    g = np.empty((K, dim + 1))
+    for k in range(K):
+        g[k, :dim] = np.bincount(idx, weights=R[k, rows] * vals, minlength=dim)
+        g[k, dim] = R[k].sum()
+    return n, g
 
 
-def _gradient_fn(bc, dim):
-    def fold(batches):
+def _seq(bc, dim):
+    def add(acc, chunk):
         W, B = bc.value
-        K = W.shape[0]
-        acc = np.zeros((K, dim + 1))
-        n_total = 0
-        for batch in batches:
-            for y, lengths, idx, vals in _unpacked(batch):
-                n = y.shape[0]
-                rows = np.repeat(np.arange(n), lengths)
-                M = np.empty((K, n))
-                for k in range(K):
-                    M[k] = np.bincount(rows, weights=W[k, idx] * vals, minlength=n) + B[k]
-                with np.errstate(over="ignore"):
-                    R = 1.0 / (1.0 + np.exp(-M)) - y
-                for k in range(K):
-                    acc[k, :dim] += np.bincount(idx, weights=R[k, rows] * vals, minlength=dim)
-                    acc[k, dim] += R[k].sum()
-                n_total += n
-        yield pa.RecordBatch.from_pydict({
-            "n": pa.array([n_total], pa.int64()),
-            "g": pa.array([acc.tobytes()], pa.binary())})
-    return fold
-
-
-def _sum_blobs(rows, shape):
-    total = np.zeros(shape)
-    n = 0
-    for r in rows:
-        n += r["n"]
-        total += np.frombuffer(r["g"], dtype=np.float64).reshape(shape)
-    return total, n
-
-
-def _tree_sum_fn(shape):
-    def fold(batches):
-        total = np.zeros(shape)
-        n = 0
-        for batch in batches:
-            for nn, g in zip(batch.column("n").to_pylist(), batch.column("g").to_pylist()):
-                n += nn
-                total += np.frombuffer(g, dtype=np.float64).reshape(shape)
-        yield pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64()),
-                                          "g": pa.array([total.tobytes()], pa.binary())})
-    return fold
+        n, g = _chunk_gradient(W, B, dim, chunk)
+        return (acc[0] + n, g if acc[1] is None else acc[1] + g)
+    return add
+
+
+def _comb(a, b):
+    if a[1] is None:
+        return b
+    if b[1] is None:
+        return a
+    return (a[0] + b[0], a[1] + b[1])
 
 
 def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
                  iterations: int, label_col: str = "label", indices_col: str = "indices",
                  values_col: str | None = None, initial_intercept: float = 1.0,
-                 fan_in: int = 32, rows_per_task: int = 250_000) -> list[LogisticModel]:
+                 depth: int = 2, rows_per_task: int = 250_000) -> list[LogisticModel]:
     """Fit one model per ``(step, reg)`` cell; all cells advance in the same data pass.
 
     Model: margin ``w.x + b``, probability ``1 / (1 + exp(-margin))``. Start ``w = 0`` and
     ``b = initial_intercept``. For t = 1..iterations: ``e = step / sqrt(t)``, ``g`` the mean
     gradient of the log loss over ``(x, 1)``, and ``(w, b) <- (w, b)(1 - e reg) - e g``.
-    When there are more than ``fan_in`` partitions, partial gradients are added in a second
-    distributed level before reaching the driver. The cached rows are read by at most one task
-    per ``rows_per_task`` rows, since every iteration is a job and small tasks cost more in
-    scheduling than in arithmetic.
+
+    The rows are packed once (a DataFrame ``mapInArrow``) into flat NumPy buffers per chunk
+    and cached; each iteration is then one ``treeAggregate`` over the cached chunks, which adds
+    the per-task gradients in a tree of the given ``depth`` before they reach the driver, the
+    way full-batch trainers aggregate. At most one task per ``rows_per_task`` rows is used,
+    since every iteration is a job and tiny tasks cost more in scheduling than in arithmetic.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
     cols = [label_col, indices_col] + ([values_col] if values_col else [])
-    # Rows are packed once into flat NumPy buffers (one chunk per Arrow batch), so every
-    # iteration reads a few binary values per task instead of converting each row again.
-    cached = df.select(*cols).mapInArrow(_pack_fn(label_col, indices_col, values_col),
-                                         PACKED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    n_rows = cached.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = cached.rdd.getNumPartitions()
-    wanted = max(1, -(-n_rows // rows_per_task))
-    data = cached.coalesce(wanted) if wanted < parts else cached
+    packed = df.select(*cols).mapInArrow(_pack_fn(label_col, indices_col, values_col), PACKED_SCHEMA)
+    chunks = packed.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
     K = len(cells)
     steps = np.array([c[0] for c in cells], float)
     regs = np.array([c[1] for c in cells], float)
     W = np.zeros((K, dim))
     B = np.full(K, float(initial_intercept))
     try:
-        parts = data.rdd.getNumPartitions()
+        n_rows = chunks.map(lambda c: c[0]).sum()
+        wanted = max(1, -(-int(n_rows) // rows_per_task))
+        data = chunks.coalesce(wanted) if wanted < chunks.getNumPartitions() else chunks
         for t in range(1, iterations + 1):
             bc = sc.broadcast((W, B))
-            partial = data.mapInArrow(_gradient_fn(bc, dim), "n bigint, g binary")
-            if parts > fan_in:
-                partial = partial.repartition(fan_in).mapInArrow(_tree_sum_fn((K, dim + 1)),
-                                                                 "n bigint, g binary")
-            G, n = _sum_blobs(partial.collect(), (K, dim + 1))
+            n, G = data.treeAggregate((0, None), _seq(bc, dim), _comb, depth=depth)
             bc.unpersist()
-            if n == 0:
+            if n == 0 or G is None:
                 break
             g = G / n
             e = steps / math.sqrt(t)
@@ -183,7 +158,7 @@ def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
                 W = W * shrink[:, None] - e[:, None] * g[:, :dim]
                 B = B * shrink - e * g[:, dim]
     finally:
-        cached.unpersist()
+        chunks.unpersist()
     return [LogisticModel(W[k].copy(), float(B[k]), float(steps[k]), float(regs[k]))
             for k in range(K)]
 

@@ -99,7 +99,7 @@ def test_logistic_matches_direct_loop(spark):
         rows.append((idx, [1.0, 2.0, 1.0], float(rng.random() < 0.4)))
     rows.append(([], [], 1.0))
     df = spark.createDataFrame(rows, "indices array<int>, values array<double>, label double").repartition(3)
-    models = fit_logistic(df, 8, [(1.0, 0.1), (10.0, 1e-6)], 20, values_col="values", fan_in=2, rows_per_task=10)
+    models = fit_logistic(df, 8, [(1.0, 0.1), (10.0, 1e-6)], 20, values_col="values", depth=3, rows_per_task=10)
     for model, (step, reg) in zip(models, [(1.0, 0.1), (10.0, 1e-6)]):
         w, b = _numpy_logistic(rows, 8, step, reg, 20)
         assert np.allclose(model.weights, w) and model.intercept == pytest.approx(b)
