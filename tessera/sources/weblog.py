@@ -6,6 +6,7 @@ always carries the same row, so a re-delivered copy is recognized by that key al
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.evaluation import with_once
 
+_log = logging.getLogger(__name__)
+
 # Request line patterns of the original analysis. The lenient one also accepts white space
 # before the closing quote of the request; protocol may be empty; the end is not anchored.
 LENIENT_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)\s*" (\d{3}) (\S+)'
@@ -125,4 +128,6 @@ def ingest_access_log(spark: SparkSession, raw: DataFrame, path: str,
     requests = stored.where(F.col("status") == "valid").select(*REQUEST_COLUMNS)
     quarantine = (stored.where(F.col("status") == "rejected")
                         .select("file_name", "line_no", "received_at", "line"))
-    return LogIngest(path, requests, quarantine)
+    result = LogIngest(path, requests, quarantine)
+    _log.info("access log ingest into %s: %s", path, result.counts())
+    return result
