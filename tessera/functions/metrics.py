@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Substitute for a probability of exactly 0 (and 1 - it for exactly 1) in log loss; the
-# constant is written 10e-12 in the original analysis, which is 1e-11.
+# Substitute for a probability of exactly 0 (and 1 - it for exactly 1) in log loss.
 LOG_LOSS_EPSILON = 1e-11
 
 MARGIN_BOUND = 20.0

@@ -24,14 +24,14 @@ def _by_status(parsed: DataFrame, source) -> DataFrame:
 
 
 def access_log_audit(raw: DataFrame) -> DataFrame:
-    """The first delivery of a (file_name, line_no) is judged by the parser; every further
+    """The first delivery of a (file_name, line_no) is classified by the parser; every further
     copy counts as 'repeated'."""
     one = parse_access_log(collapse_redeliveries(raw.select("file_name", "line_no", "line")))
     per = one.groupBy("status").agg(F.count(F.lit(1)).alias("lines"), F.sum(F.col("copies") - 1).alias("extra"))
-    judged = per.select(F.lit("access_log").alias("source"), "status", F.col("lines").cast("bigint").alias("lines"))
+    classified = per.select(F.lit("access_log").alias("source"), "status", F.col("lines").cast("bigint").alias("lines"))
     repeated = per.agg(F.lit("access_log").alias("source"), F.lit("repeated").alias("status"),
                        F.coalesce(F.sum("extra"), F.lit(0)).cast("bigint").alias("lines"))
-    return judged.unionByName(repeated)
+    return classified.unionByName(repeated)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.evaluation import with_once
 
-# Record pattern of the original analysis, greedy groups; ``(?d)`` makes '.' stop only at
+# Record pattern with greedy groups (not a CSV parser); ``(?d)`` makes '.' stop only at
 # line feeds, as in Python.
 CATALOG_PATTERN = r'(?d)^(.+),"(.+)",(.*),(.*),(.*)'
 CATALOG_HEADER_ID = '"id"'

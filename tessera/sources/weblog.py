@@ -16,7 +16,7 @@ from tessera.functions.evaluation import with_once
 
 _log = logging.getLogger(__name__)
 
-# Request line patterns of the original analysis. The lenient one also accepts white space
+# Request line patterns. The lenient one also accepts white space
 # before the closing quote of the request; protocol may be empty; the end is not anchored.
 LENIENT_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)\s*" (\d{3}) (\S+)'
 STRICT_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'

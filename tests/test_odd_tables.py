@@ -1,4 +1,4 @@
-"""Every job runs on tables with nulls, repeated rows and repeated keys, and keeps its contracts."""
+"""Every job runs on tables with nulls, repeated rows and repeated keys, and keeps its column layout."""
 
 import os
 
