@@ -39,8 +39,7 @@ class ClickData:
     rows: DataFrame
 
     def __post_init__(self):
-        self.rows = checkpoint(ops.click_split(self.rows).repartition(
-            max(self.rows.sparkSession.sparkContext.defaultParallelism, 1)))
+        self.rows = checkpoint(ops.click_split(self.rows))
         self._dictionary = None
         self._one_hot = None
         self._hashed = None

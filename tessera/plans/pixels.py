@@ -34,7 +34,7 @@ def ingest_pixels(spark: SparkSession, data_dir: str, path: str | None = None) -
 
 def _scaled(spark, data_dir, pixels: DataFrame | None = None) -> DataFrame:
     src = pixels if pixels is not None else _pixels(spark, data_dir)
-    return checkpoint(ops.rescale_series(src).repartition(spark.sparkContext.defaultParallelism))
+    return checkpoint(ops.rescale_series(src))
 
 
 def _variant_pca(scaled: DataFrame) -> dict[str, tuple[PCAModel, np.ndarray]]:
