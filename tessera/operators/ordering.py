@@ -22,11 +22,12 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
 
 
-def _offsets(spark, counts: dict[int, float], name: str) -> DataFrame:
-    pids = sorted(counts)
-    starts = [0] + list(accumulate(counts[p] for p in pids))[:-1]
-    return spark.createDataFrame([(int(p), s) for p, s in zip(pids, starts)],
-                                 f"_pid int, {name} {'bigint' if all(isinstance(v, int) for v in counts.values()) else 'double'}")
+def _offsets(spark, totals: dict, name: str, dtype: str) -> DataFrame:
+    """Exclusive prefix sums of per-partition totals: one row per partition, so its size is
+    bounded by the partition count and it is always safe to broadcast."""
+    pids = sorted(totals)
+    starts = [0] + list(accumulate(totals[p] for p in pids))[:-1]
+    return spark.createDataFrame([(int(p), s) for p, s in zip(pids, starts)], f"_pid int, {name} {dtype}")
 
 
 def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "index",
@@ -40,7 +41,7 @@ def dense_index(df: DataFrame, order: Sequence[str], index_col: str = "index",
     counts = {r["_pid"]: int(r["n"]) for r in fixed.groupBy("_pid").agg(F.count("*").alias("n")).collect()}
     if not counts:
         return fixed.drop("_mid", "_pid", "_local").withColumn(index_col, F.lit(None).cast("bigint"))
-    offsets = _offsets(spark, counts, "_offset")
+    offsets = _offsets(spark, counts, "_offset", "bigint")
     return (fixed.join(F.broadcast(offsets), "_pid")
                  .withColumn(index_col, F.col("_offset") + F.col("_local"))
                  .drop("_mid", "_pid", "_local", "_offset"))
@@ -69,8 +70,9 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], sums: Sequence[
         return out
     out = local
     for c in sums:
-        counts = {r["_pid"]: (r[c] if r[c] is not None else 0) for r in totals}
-        offsets = _offsets(spark, counts, "_off_" + c)
+        part_totals = {r["_pid"]: (r[c] if r[c] is not None else 0) for r in totals}
+        dtype = "double" if fixed.schema[c].dataType.typeName() in ("double", "float", "decimal") else "bigint"
+        offsets = _offsets(spark, part_totals, "_off_" + c, dtype)
         out = (out.join(F.broadcast(offsets), "_pid")
                   .withColumn(c + suffix, F.col(c + "_local") + F.col("_off_" + c))
                   .drop(c + "_local", "_off_" + c))
