@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql.utils import AnalysisException
 from tessera.functions.arrays import dot
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.splits import TRAIN_VALIDATION_TEST_6_2_2, assign_split
+from tessera.operators.topk_scores import top_k_unrated
 
 RATING_KEY = ("user_id", "item_id")
 
@@ -168,10 +170,12 @@ def recommend(model: ALSModel, current: DataFrame, titles: DataFrame, min_rating
     """Top ``k`` predicted titled items per training user among items with at least
     ``min_ratings`` current ratings that the user has not rated.
 
-    Scores are dot products of user and item factors. The candidate item factors are
-    broadcast only when their number is at most ``broadcast_items`` (counted first); the
-    rated pairs are removed with an anti join, and a ``row_number() <= k`` filter keeps
-    the top rows per user with a partial limit before the shuffle.
+    Scores are dot products of user and item factors. When the candidate items number at most
+    ``broadcast_items`` (counted first), their factors are broadcast and every task scores
+    its users block by block with one matrix product, masking rated items and keeping k rows
+    per user; the user x item grid is never materialized. Beyond that bound the grid is
+    crossed, rated pairs removed with an anti join, and a ``row_number() <= k`` filter keeps
+    the top rows per user.
     """
     counts = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
     items = (model.itemFactors.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
@@ -179,7 +183,16 @@ def recommend(model: ALSModel, current: DataFrame, titles: DataFrame, min_rating
                   .join(titles, "item_id"))
     users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
     n_items = items.count()
-    items = F.broadcast(items) if n_items <= broadcast_items else items
+    if n_items <= broadcast_items:
+        cand = items.select("item_id", F.col("_if").cast("array<double>").alias("f")).collect()
+        ids = np.array([r["item_id"] for r in cand], dtype=np.int64)
+        mat = np.array([r["f"] for r in cand], dtype=np.float64).reshape(len(cand), model.rank)
+        rated = current.groupBy("user_id").agg(F.collect_list("item_id").alias("rated"))
+        scored_users = (users.join(rated, "user_id", "left")
+                             .select("user_id", F.col("_uf").cast("array<double>").alias("factors"), "rated"))
+        top = top_k_unrated(scored_users, ids, mat, k)
+        return (top.join(F.broadcast(titles.join(items.select("item_id"), "item_id")), "item_id")
+                   .select("user_id", "rank", "item_id", "title", "prediction"))
     scored = (users.crossJoin(items)
                    .join(current.select(*RATING_KEY), list(RATING_KEY), "left_anti")
                    .withColumn("prediction", dot(F.col("_uf").cast("array<double>"), F.col("_if").cast("array<double>"))))

@@ -120,3 +120,16 @@ def test_add_user_ratings_replaces_pairs(spark):
     got = sorted(tuple(r) for r in ops.add_user_ratings(split, new).collect())
     assert got == [(1, 1, 3.0, "train"), (1, 2, 2.0, "train"), (2, 1, 5.0, "validation"),
                    (9, 1, 5.0, "train"), (9, 2, 1.0, "train")]
+
+
+def test_blocked_and_crossed_recommendations_agree(spark):
+    rng = np.random.default_rng(11)
+    rows = [(a, b, float(rng.integers(1, 6))) for a in range(25) for b in range(20) if rng.random() < 0.5]
+    current = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    titles = spark.createDataFrame([(b, f"t{b}") for b in range(18)], "item_id int, title string")
+    model = ops.als(3).fit(current)
+    blocked = sorted(tuple(r) for r in ops.recommend(model, current, titles, min_ratings=3, k=4).collect())
+    crossed = sorted(tuple(r) for r in ops.recommend(model, current, titles, min_ratings=3, k=4,
+                                                      broadcast_items=0).collect())
+    assert [r[:4] for r in blocked] == [r[:4] for r in crossed]
+    assert all(abs(a[4] - b[4]) < 1e-9 for a, b in zip(blocked, crossed))
