@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.plans.weblogs import PARSED_LOG_SQL
 from tessera.session import work_path
 from tessera.sources.weblog import LENIENT_LOG_PATTERN, REQUEST_COLUMNS, parse_access_log
 
@@ -131,13 +132,7 @@ def weblog_stream_not_found_by_hour(spark: SparkSession, data_dir: str) -> DataF
     return hourly_counts(spark, paths)
 
 
-STREAM_NOT_FOUND_BY_HOUR_SQL = None  # set below from the batch statement of the parsed log
-
-
-def _hourly_sql() -> str:
-    from tessera.plans.weblogs import PARSED_LOG_SQL
-    return (f"WITH requests AS ({PARSED_LOG_SQL}) SELECT CAST(date_trunc('hour', date_time) AS TIMESTAMP) "
-            "AS window_start, count(*) AS not_found FROM requests WHERE response_code = 404 GROUP BY 1")
-
-
-STREAM_NOT_FOUND_BY_HOUR_SQL = _hourly_sql()
+# DuckDB statement of the final hourly counts: a batch count over the parsed log.
+STREAM_NOT_FOUND_BY_HOUR_SQL = (
+    f"WITH requests AS ({PARSED_LOG_SQL}) SELECT CAST(date_trunc('hour', date_time) AS TIMESTAMP) "
+    "AS window_start, count(*) AS not_found FROM requests WHERE response_code = 404 GROUP BY 1")
