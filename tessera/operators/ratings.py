@@ -187,7 +187,9 @@ def recommend(model: ALSModel, current: DataFrame, titles: DataFrame, min_rating
         cand = items.select("item_id", F.col("_if").cast("array<double>").alias("f")).collect()
         ids = np.array([r["item_id"] for r in cand], dtype=np.int64)
         mat = np.array([r["f"] for r in cand], dtype=np.float64).reshape(len(cand), model.rank)
-        rated = current.groupBy("user_id").agg(F.collect_list("item_id").alias("rated"))
+        # Only candidate items need masking, so each user's list is bounded by the candidate count.
+        rated = (current.join(items.select("item_id"), "item_id", "left_semi")
+                        .groupBy("user_id").agg(F.collect_list("item_id").alias("rated")))
         scored_users = (users.join(rated, "user_id", "left")
                              .select("user_id", F.col("_uf").cast("array<double>").alias("factors"), "rated"))
         top = top_k_unrated(scored_users, ids, mat, k)
