@@ -111,10 +111,19 @@ def unrated_items(current: DataFrame, titles: DataFrame, users: DataFrame | None
     return grid.join(current.select(*RATING_KEY), list(RATING_KEY), "left_anti")
 
 
-def als(rank: int, iterations: int = 5, reg: float = 0.1, seed: int = 5) -> ALS:
-    """Explicit-feedback alternating least squares; unseen users or items get no prediction."""
+def als(rank: int, iterations: int = 5, reg: float = 0.1, seed: int = 5, blocks: int | None = None) -> ALS:
+    """Explicit-feedback alternating least squares; unseen users or items get no prediction.
+
+    ``blocks`` sets the user and item block counts, i.e. the parallelism of every ALS stage;
+    by default it follows the cluster (at least ALS's own default of 10), so a large cluster
+    is not held to ten tasks per stage.
+    """
+    if blocks is None:
+        active = SparkSession.getActiveSession()
+        blocks = max(10, active.sparkContext.defaultParallelism if active else 10)
     return ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, implicitPrefs=False,
                userCol="user_id", itemCol="item_id", ratingCol="rating",
+               numUserBlocks=blocks, numItemBlocks=blocks,
                coldStartStrategy="drop").setPredictionCol("prediction")
 
 
