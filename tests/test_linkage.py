@@ -148,3 +148,26 @@ SQL_CASES = ["catalog_ingest", "match_ingest", "record_tokens", "token_count", "
 def test_matches_sql(spark, medium_dir, name):
     from tests.oracle import assert_matches, duck
     assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))
+
+
+def test_hot_token_is_salted_and_exact(spark):
+    # every record shares the token "common"; a few also share rarer ones
+    texts_left = [f"common item{i} part{i % 3}" for i in range(30)]
+    texts_right = [f"common thing{i} part{i % 3}" for i in range(40)]
+    records = spark.createDataFrame([("left", f"l{i}", t) for i, t in enumerate(texts_left)] +
+                                    [("right", f"r{i}", t) for i, t in enumerate(texts_right)],
+                                    "catalog string, id string, text string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    tokens = ops.record_tokens(records, stop)
+    tf = ops.term_frequency(tokens)
+    w = ops.tfidf_weights(tf, ops.inverse_doc_frequency(tokens))
+    norms = ops.record_norms(tokens.select("catalog", "id"), w)
+    left = w.where("catalog = 'left'").select(F.col("id").alias("left_id"), "token")
+    right = w.where("catalog = 'right'").select(F.col("id").alias("right_id"), "token")
+    l, _ = ops._salted_sides(left, right, pairs_per_group=100, max_salt=64)
+    fans = {r["token"]: r["n"] for r in l.groupBy("token").agg(F.countDistinct("_salt").alias("n")).collect()}
+    assert fans["common"] > 1
+    got = {(r[0], r[1]): r[2] for r in ops.similarity_join(w, norms, pairs_per_group=100, max_salt=64).collect()}
+    want = _brute_force(tokens.collect())
+    assert got.keys() == want.keys() and len(got) == 30 * 40
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
