@@ -172,7 +172,7 @@ points AS (
     WHERE len(f) = 13 AND list_bool_and(list_transform(f, lambda x: regexp_full_match(x, '{_DEC}'))))
   WHERE list_bool_and(list_transform(v, lambda x: isfinite(x)))),
 shifted AS (SELECT line_id, label - (SELECT min(label) FROM points) AS label, features FROM points),
-split AS (
+point_splits AS (
   SELECT line_id, CASE WHEN u < 0.8 THEN 'train' WHEN u < 0.9 THEN 'validation' ELSE 'test' END AS split
   FROM (SELECT line_id, ('0x' || substr(md5('42:' || line_id), 1, 8))::UBIGINT / 4294967296.0 AS u FROM points))"""
 
@@ -182,18 +182,18 @@ def _points_sql(body: str) -> str:
 
 
 POINTS_INGEST_SQL = _points_sql("SELECT line_id, label, features FROM points")
-POINT_SPLIT_SQL = _points_sql("SELECT line_id, split FROM split")
+POINT_SPLIT_SQL = _points_sql("SELECT line_id, split FROM point_splits")
 DATASET_PROFILE_SQL = _points_sql(
     "SELECT count(*) AS points, 12 AS dimension, min(label) AS min_label, max(label) AS max_label, ["
     + ", ".join(f"coalesce(sum(features[{j + 1}]), 0.0)" for j in range(DIM)) + "] AS feature_sums FROM points")
 SHIFT_LABELS_SQL = _points_sql("SELECT line_id, label, features FROM shifted")
 LABEL_COUNTS_SQL = _points_sql("SELECT label, count(*) AS points FROM points GROUP BY label")
 MEAN_LABEL_BASELINE_SQL = _points_sql(
-    "SELECT split, sqrt(avg(power(label - (SELECT avg(label) FROM shifted JOIN split USING (line_id) "
-    "WHERE split = 'train'), 2))) AS rmse FROM shifted JOIN split USING (line_id) GROUP BY split")
+    "SELECT split, sqrt(avg(power(label - (SELECT avg(label) FROM shifted JOIN point_splits USING (line_id) "
+    "WHERE split = 'train'), 2))) AS rmse FROM shifted JOIN point_splits USING (line_id) GROUP BY split")
 LEAST_SQUARES_GRADIENT_SQL = _points_sql(
     "SELECT CAST(j - 1 AS INTEGER) AS position, coalesce(sum((list_sum(features) - label) * features[j]), 0.0) "
-    "AS gradient FROM shifted JOIN split USING (line_id) CROSS JOIN range(1, 13) r(j) WHERE split = 'train' "
+    "AS gradient FROM shifted JOIN point_splits USING (line_id) CROSS JOIN range(1, 13) r(j) WHERE split = 'train' "
     "GROUP BY j")
 TWO_WAY_INTERACTIONS_SQL = _points_sql(
     "SELECT line_id, label, list_concat(features, flatten(list_transform(features, "

@@ -38,3 +38,10 @@ def test_audit_adds_up(spark, odd_dir):
     assert counts["access_log"] == total_log
     products = spark.read.parquet(f"{odd_dir}/product_lines.parquet")
     assert counts.get("product_lines_left", 0) + counts.get("product_lines_right", 0) == products.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_matches_sql(spark, data_root, folder):
+    from tests.oracle import assert_matches, duck
+    d = os.path.join(data_root, folder)
+    assert_matches(audit.ingest_audit(spark, d), duck(d), audit.INGEST_AUDIT_SQL)
