@@ -25,15 +25,6 @@ def dot(a: Column, b: Column) -> Column:
     return array_sum(F.filter(F.zip_with(a, b, lambda x, y: x * y), lambda v: v.isNotNull()))
 
 
-def axpy(alpha: Column, x: Column, y: Column) -> Column:
-    """``alpha * x + y`` element-wise."""
-    return F.zip_with(x, y, lambda a, b: alpha * a + b)
-
-
-def subtract(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: x - y)
-
-
 def mat_vec(matrix: Column, vec: Column) -> Column:
     """Multiply each row of ``matrix`` (array of arrays) with ``vec``."""
     return F.transform(matrix, lambda row: dot(row, vec))

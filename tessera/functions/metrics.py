@@ -1,4 +1,4 @@
-"""Model-quality expressions: errors, probabilities and log loss."""
+"""Model-quality expressions."""
 
 from __future__ import annotations
 
@@ -8,24 +8,8 @@ from pyspark.sql import functions as F
 # Substitute for a probability of exactly 0 (and 1 - it for exactly 1) in log loss.
 LOG_LOSS_EPSILON = 1e-11
 
-MARGIN_BOUND = 20.0
-
-
-def squared_error(label: Column, prediction: Column) -> Column:
-    return F.pow(label - prediction, 2)
-
-
-def sigmoid(margin: Column, bound: float | None = MARGIN_BOUND) -> Column:
-    if bound is not None:
-        margin = F.least(F.greatest(margin, F.lit(-bound)), F.lit(bound))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
-
 
 def log_loss(p: Column, y: Column, eps: float = LOG_LOSS_EPSILON) -> Column:
     """-ln p for y = 1, -ln(1 - p) for y = 0; only p of exactly 0 or 1 is replaced."""
     q = F.when(p == 0.0, F.lit(eps)).when(p == 1.0, F.lit(1.0 - eps)).otherwise(p)
     return F.when(y == 1.0, -F.ln(q)).otherwise(-F.ln(F.lit(1.0) - q))
-
-
-def finite_or_null(col: Column) -> Column:
-    return F.when(F.isnan(col) | (F.abs(col) == float("inf")), F.lit(None)).otherwise(col)

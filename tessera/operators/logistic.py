@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Functions of this module run inside Python tasks; ship them by value so that executors need
 # no installed copy of this package.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import pixels as ops
 from tessera.operators.projection import project
-from tessera.operators.pca import PCAModel, covariance_table, eigen_table, fit_pca, mapped_pca, reconstruct, scores
+from tessera.operators.pca import PCAModel, covariance_table, eigen_table, fit_pca, mapped_pca, reconstruct
 from tessera.session import checkpoint, work_path
 from tessera.sources.pixels import SERIES_LENGTH, parse_pixel_lines
 from tessera.sources.quarantine import read_status, write_by_status

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import regression as ops
-from tessera.operators.descent import LinearModel, plain_descent, ridge_descent, rmse_from_moments
+from tessera.operators.descent import plain_descent, ridge_descent, rmse_from_moments
 from tessera.operators.moments import vector_moments
 from tessera.plans import regression as plan
 from tessera.sources.points import parse_point_lines

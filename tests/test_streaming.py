@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tessera.sources.weblog import parse_access_log, parsed_requests
