@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k
+from tessera.sources.weblog import STRICT_LOG_PATTERN, collapse_redeliveries, parse_access_log
 
 NOT_FOUND = 404
 
@@ -130,3 +131,12 @@ def not_found_by_hour(requests: DataFrame, code: int = NOT_FOUND) -> DataFrame:
     return (not_found_records(requests, code)
             .groupBy(F.hour("date_time").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("not_found")))
+
+
+def strict_pattern_rejects(raw: DataFrame) -> DataFrame:
+    """Lines (each re-delivered row once) that the lenient request pattern accepts and the
+    strict one rejects: the rows a strict-only parse would lose, to audit the pattern choice."""
+    one = collapse_redeliveries(raw.select("file_name", "line_no", "line"))
+    lenient = parse_access_log(one).where(F.col("status") == "valid").select("file_name", "line_no", "line")
+    strict = parse_access_log(one, STRICT_LOG_PATTERN).where(F.col("status") == "valid").select("file_name", "line_no")
+    return lenient.join(strict, ["file_name", "line_no"], "left_anti")

@@ -86,6 +86,10 @@ def top_not_found_days(spark, data_dir):
     return ops.top_not_found_days(_requests(spark, data_dir))
 
 
+def strict_pattern_rejects(spark, data_dir):
+    return ops.strict_pattern_rejects(read_table(spark, data_dir, "access_log"))
+
+
 def not_found_by_day(spark, data_dir):
     return ops.not_found_by_day(_requests(spark, data_dir))
 

@@ -69,3 +69,12 @@ def test_redelivered_rows_count_once(spark):
     df = spark.createDataFrame([("f", 1, row), ("f", 1, row), ("f", 2, row)],
                                "file_name string, line_no bigint, line string")
     assert parsed_requests(df).count() == 2
+
+
+def test_strict_pattern_rejects(spark, medium_dir):
+    import re
+    from tessera.sources.weblog import LENIENT_LOG_PATTERN, STRICT_LOG_PATTERN
+    rows = plan.strict_pattern_rejects(spark, medium_dir).collect()
+    assert rows
+    for r in rows:
+        assert re.match(LENIENT_LOG_PATTERN, r["line"]) and not re.match(STRICT_LOG_PATTERN, r["line"])
