@@ -76,7 +76,7 @@ def _set_keys(h: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return mix(low.astype(np.uint64) + mix(high.astype(np.uint64))).astype(np.int64)
 
 
-def shared_counts(docs: DataFrame, size: int, fragments: int, slice_bytes: int = 16 << 20) -> DataFrame:
+def shared_counts(docs: DataFrame, size: int, fragments: int, slice_bytes: int = 4 << 20) -> DataFrame:
     """For each row of ``docs`` one result with ``doc_id, set_key, n`` (its number of n-grams), and
     further results ``set_key, shared``: n-grams of that set met elsewhere, in parts to be summed.
 
