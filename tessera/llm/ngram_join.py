@@ -230,8 +230,8 @@ def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
         f"filter(grams, g -> pmod(g, {FRAGMENTS_OF_A_PAIR}) = f)))")).alias("cut"))
         .select("set_key", "cut.fragment", "cut.grams").where(F.size("grams") > 0), "fragments")
     member = F.struct("set_key", "n", "place")
-    # a few different members lead the n-grams of a large group, so that its links spread
-    chosen = F.struct(F.xxhash64("set_key", F.pmod("gram", F.lit(4))).alias("draw"), "set_key", "n", "place")
+    # One order for all n-grams: most of those that a group shares then have the same leader.
+    chosen = F.struct(F.xxhash64("set_key").alias("draw"), "set_key", "n", "place")
     leaders = prefixes.groupBy("gram").agg(F.min(chosen).alias("a"), F.count("*").alias("members")).where("members > 1").drop("members")
     led = checkpoint(prefixes.select("gram", member.alias("b")).join(leaders, "gram"), "led")
     pairs = led.where("a.set_key != b.set_key").where(_possible("a", "b", percent)).select(*_pair("a", "b")).distinct()
