@@ -24,9 +24,9 @@ from tessera.session import checkpoint
 
 SAMPLE = 50_000  # vectors that shape the tree; all vectors are then put into it
 BRANCHES = 8
-LEAF_VECTORS = 200
+LEAF_SHARE = 1 / 48  # of the sample; parts below it aren't split
 CALIBRATION_QUERIES = 200
-TOGETHER = 4096  # vectors, and queries, that one task compares at once
+TOGETHER = 8192  # vectors, and queries, that one task compares
 
 
 class Tree:
@@ -133,7 +133,7 @@ def _leaves_to_visit(vectors: DataFrame, queries: np.ndarray, tree: Tree, k: int
     return sorted(places)[min(math.ceil(recall * len(places)), len(places)) - 1]
 
 
-def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, k: int = 20, recall: float = 0.98) -> DataFrame:
+def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, k: int = 20, recall: float = 0.95) -> DataFrame:
     """The ``k`` nearest rows of each query row: ``query_id, rank, vec_id, score``.
 
     ``embeddings`` holds ``vec_id, embedding``; ``is_query`` picks the query rows. Nearness is the
@@ -148,12 +148,11 @@ def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, k: int = 20, r
     distinct = checkpoint(rows.withColumn("place", place).where(F.col("place") <= k + 1).groupBy("key", "embedding")
                           .agg(F.sort_array(F.collect_set("vec_id")).alias("ids")), "vectors")
     sample = distinct.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).select("embedding").toArrow().column(0).combine_chunks()
-    total = distinct.count()
-    if not total:
+    if not len(sample):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     dims = len(sample[0])
     shapes = _matrix(sample, dims)
-    tree = Tree.fit(shapes, max(8, LEAF_VECTORS * len(shapes) // total))
+    tree = Tree.fit(shapes, max(8, int(LEAF_SHARE * len(shapes))))
     sent = spark.sparkContext.broadcast((tree.children, tree.centres))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +192,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: F.Column, k: int = 20, r
         v = _matrix(vectors.column("embedding").combine_chunks(), dims)
         ids = vectors.column("ids").to_pylist()
         keys, found, scores = [], [], []
-        for key, row in zip(asking.column("key").to_pylist(), q @ v.T):
+        rows = (row for at in range(0, len(q), 256) for row in q[at:at + 256] @ v.T)
+        for key, row in zip(asking.column("key").to_pylist(), rows):
             if len(row) > k + 1:
                 least = np.partition(row, len(row) - k - 1)[len(row) - k - 1]
                 best = np.flatnonzero(row >= least)
