@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import table
 
 # Documents numbered together in one task; sources with more are numbered in several.
-NUMBERED_TOGETHER = 20_000
+NUMBERED_TOGETHER = 2_000
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -71,14 +71,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_documents: int = 16,
     stretches = F.broadcast(sizes.select("source", F.ceil(F.col("count") / NUMBERED_TOGETHER).alias("stretches")))
     keyed = (docs.select(F.struct("*").alias("row"), source.alias("source"), F.xxhash64("doc_id").alias("key"))
              .join(stretches, "source").withColumn("stretch", F.pmod("key", "stretches")))
-    # One row for each NUMBERED_TOGETHER documents and source: small enough to send everywhere.
     starts = (docs.select(source.alias("source"), F.xxhash64("doc_id").alias("key")).join(stretches, "source")
               .groupBy("source", F.pmod("key", "stretches").alias("stretch")).count()
               .select("source", "stretch", (F.sum("count").over(
                   Window.partitionBy("source").orderBy("stretch")) - F.col("count")).alias("before")))
     order = Window.partitionBy("source", "stretch").orderBy("key", F.col("row.doc_id"))
     blocks = (keyed.withColumn("n", F.row_number().over(order) - 1)
-              .join(F.broadcast(starts), ["source", "stretch"])
+              .join(starts, ["source", "stretch"])
               .withColumn("n", F.col("n") + F.col("before"))
               .withColumn("block", F.floor(F.col("n") / block_documents)))
     turns = F.broadcast(shares.select("source", "turns"))
