@@ -51,7 +51,7 @@ def plain_descent(m: Moments, iterations: int = 50, step: float = 1.0):
     for i in range(iterations):
         curve.append(rmse_from_moments(m, LinearModel(w, 0.0)))
         grad = m.xtx @ w - m.xty
-        w = w - step / (m.n * math.sqrt(i + 1)) * grad
+        w = w - step / (max(m.n, 1) * math.sqrt(i + 1)) * grad  # without rows the gradient is 0
     return w, curve
 
 

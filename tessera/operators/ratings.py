@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -50,7 +51,8 @@ class RatingTable:
         stored = self._stored()
         if stored is None:
             return 0
-        return int(stored.select(F.max("v")).first()[0] or 0)
+        # from the folders, since a version may hold no rows
+        return max((int(v) for f in stored.inputFiles() for v in re.findall(r"/v=(\d+)/", f)), default=0)
 
     def current(self) -> DataFrame:
         stored = self._stored()
@@ -111,16 +113,13 @@ def unrated_items(current: DataFrame, titles: DataFrame, users: DataFrame | None
     return grid.join(current.select(*RATING_KEY), list(RATING_KEY), "left_anti")
 
 
-def als(rank: int, iterations: int = 5, reg: float = 0.1, seed: int = 5, blocks: int | None = None) -> ALS:
+def als(rank: int, iterations: int = 5, reg: float = 0.1, seed: int = 5, blocks: int = 10) -> ALS:
     """Explicit-feedback alternating least squares; unseen users or items get no prediction.
 
-    ``blocks`` sets the user and item block counts, i.e. the parallelism of every ALS stage;
-    by default it follows the cluster (at least ALS's own default of 10), so a large cluster
-    is not held to ten tasks per stage.
+    ``blocks`` sets the user and item block counts, i.e. the parallelism of every ALS stage. The
+    start values are drawn per block, so the result depends on it; it is fixed and doesn't follow
+    the cluster. Raise it for large inputs.
     """
-    if blocks is None:
-        active = SparkSession.getActiveSession()
-        blocks = max(10, active.sparkContext.defaultParallelism if active else 10)
     return ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, implicitPrefs=False,
                userCol="user_id", itemCol="item_id", ratingCol="rating",
                numUserBlocks=blocks, numItemBlocks=blocks,

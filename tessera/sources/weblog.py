@@ -90,9 +90,13 @@ def collapse_redeliveries(raw: DataFrame, key: tuple[str, ...] = ("file_name", "
 
 
 def parsed_requests(raw: DataFrame, pattern: str = LENIENT_LOG_PATTERN) -> DataFrame:
-    """Valid requests, each re-delivered row once, with the request columns."""
-    parsed = parse_access_log(collapse_redeliveries(raw.select("file_name", "line_no", "line")), pattern)
-    return parsed.where(F.col("status") == "valid").select(*REQUEST_COLUMNS)
+    """Valid requests, each re-delivered row once, with the request columns.
+
+    Lines are parsed where they are read, and copies removed after that: a report's filter on a
+    request column then applies before the shuffle, which carries no raw lines.
+    """
+    parsed = parse_access_log(raw.select("file_name", "line_no", "line"), pattern)
+    return parsed.where(F.col("status") == "valid").select(*REQUEST_COLUMNS).distinct()
 
 
 @dataclass

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,10 @@ class StreamPaths:
 def table_source(data_dir: str, name: str) -> str:
     """A streaming source path for the Parquet files of table ``name`` in ``data_dir``.
 
-    The file source watches a folder, so a single-file table is named by a glob on its file
-    name; a folder-per-table layout is watched as it is.
+    The file source watches a folder, so a single-file table is named by a glob, which here
+    matches exactly its own name; a folder-per-table layout is watched as it is.
     """
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _source(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -95,8 +96,10 @@ def start_not_found_by_hour(spark: SparkSession, source: str, paths: StreamPaths
     No watermark is set, so a row is counted in its hour however late it arrives; the window
     state holds one small row per hour. Update mode emits only the changed hours per batch.
     """
-    parsed = parse_access_log(_source(spark, source, max_files).dropDuplicates(KEY))
+    # Copies are identical, so the state for removing them needs the counted rows only.
+    parsed = parse_access_log(_source(spark, source, max_files))
     counts = (parsed.where((F.col("status") == "valid") & (F.col("response_code") == code))
+                    .dropDuplicates(KEY)
                     .groupBy(F.window("date_time", "1 hour").alias("w"))
                     .agg(F.count(F.lit(1)).alias("not_found"))
                     .select(F.col("w.start").alias("window_start"), "not_found"))
@@ -113,7 +116,9 @@ def hourly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current count of every hour: its value from the latest batch that updated it."""
     try:
         stored = spark.read.parquet(paths.output)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # a damaged table is no empty one
+            raise
         return spark.createDataFrame([], "window_start timestamp_ntz, not_found bigint")
     return (stored.groupBy("window_start")
                   .agg(F.max_by("not_found", "batch").cast("bigint").alias("not_found")))
