@@ -9,7 +9,8 @@ rarest n-grams; their overlaps are counted per fragment and summed per pair.
 A group of a million near copies has 10^12 pairs, but one spanning set of links says the same. Each
 n-gram's candidates are first compared with one member only. What is then linked, directly or
 not, needs no further comparison; all other candidate pairs are compared in a second round, so that
-every link between separate groups is found.
+every link between separate groups is found. Many of those pairs are near misses: short sketches of
+the sets and the number of rare n-grams that they share rule most of them out beforehand.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ FRAGMENTS_OF_A_PAIR = 8
 MAX_COMMON = 100_000
 BROADCAST_ROWS = 4_000_000  # ids; 64 MB. Longer lists are joined by shuffling
 
+SKETCH_WORDS = 16  # of 64 bits
+
 NO_ID = -(1 << 63)  # stands for a null id inside the tasks
 
 _FACTORS = mix(np.arange(1, 33, dtype=np.uint64))
@@ -197,6 +200,28 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(first, "gram bigint, set_key bigint, n bigint, place bigint")
 
 
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``set_key, sketch``: bits that each n-gram of a set flips. Two sketches differ in at most as
+    many bits as there are n-grams in only one of the sets."""
+    bits = 64 * SKETCH_WORDS
+
+    def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd = [np.bincount(np.asarray(listed.values) & (bits - 1), minlength=bits).astype(np.uint8) & 1
+                   for listed in batch.column("grams")]
+            words = np.packbits(np.array(odd, np.uint8).reshape(-1, bits), axis=1).reshape(-1).view(np.int64)
+            edges = np.arange(batch.num_rows + 1, dtype=np.int32) * SKETCH_WORDS
+            yield pa.record_batch({"set_key": batch.column("set_key"), "sketch": pa.ListArray.from_arrays(edges, words)})
+
+    return sets.select("set_key", "grams").mapInArrow(flip, "set_key bigint, sketch array<bigint>")
+
+
+def _alike(a: str, b: str, percent: int) -> F.Column:
+    """Whether the sketches of two sets allow the similarity."""
+    differing = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
     """The pairs ``u, v`` (with sizes ``nu, nv``) whose similarity reaches ``percent``. Overlaps are
     counted in every fragment on its own and summed."""
@@ -209,17 +234,29 @@ def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
 
 
 def _possible(a: str, b: str, percent: int) -> F.Column:
-    """Whether two sets can still reach the similarity, from their sizes and from what follows the
-    n-gram they share in the common order."""
-    na, nb = F.col(f"{a}.n"), F.col(f"{b}.n")
-    rest = 1 + F.least(na - F.col(f"{a}.place"), nb - F.col(f"{b}.place")) - 1
-    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * rest >= percent * (na + nb))
+    """Whether two sets can still reach the similarity, from their sizes and from how many n-grams
+    come before and after one that they share."""
+    na, nb, pa, pb = (F.col(f"{side}.{c}") for c in ("n", "place") for side in (a, b))
+    most = F.least(pa, pb) + F.least(na - pa, nb - pb)
+    return (100 * F.least(na, nb) >= percent * F.greatest(na, nb)) & ((100 + percent) * most >= percent * (na + nb))
 
 
 def _pair(a: str, b: str) -> list[F.Column]:
     swap = F.col(f"{a}.set_key") > F.col(f"{b}.set_key")
     pick = lambda c, x, y: F.when(swap, F.col(f"{x}.{c}")).otherwise(F.col(f"{y}.{c}"))
-    return [pick("set_key", a, b).alias("u"), pick("set_key", b, a).alias("v"), pick("n", a, b).alias("nu"), pick("n", b, a).alias("nv")]
+    return [pick(c, *sides).alias(name + end) for c, name in (("set_key", ""), ("n", "n"), ("place", "p"))
+            for sides, end in (((a, b), "u"), ((b, a), "v"))]
+
+
+def _reaching(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that can still reach the similarity, from one row of ``_pair`` for every n-gram among the
+    rarest of both sets. What they share beyond these comes after the last such n-gram in both, and
+    after the rarest ones of at least one."""
+    rest = lambda n: F.ceil(percent * F.col(n) / 100) - 1  # n-grams that aren't among the rarest
+    after = F.least(F.col("nu") - F.max("pu"), F.col("nv") - F.max("pv")) - 1
+    most = F.count("*") + F.least(after, F.greatest(rest("nu"), rest("nv")))
+    return (shared.groupBy("u", "v", "nu", "nv").agg(most.alias("most"))
+            .where((100 + percent) * F.col("most") >= percent * (F.col("nu") + F.col("nv"))).drop("most"))
 
 
 def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -234,7 +271,7 @@ def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
     chosen = F.struct(F.xxhash64("set_key").alias("draw"), "set_key", "n", "place")
     leaders = prefixes.groupBy("gram").agg(F.min(chosen).alias("a"), F.count("*").alias("members")).where("members > 1").drop("members")
     led = checkpoint(prefixes.select("gram", member.alias("b")).join(leaders, "gram"), "led")
-    pairs = led.where("a.set_key != b.set_key").where(_possible("a", "b", percent)).select(*_pair("a", "b")).distinct()
+    pairs = led.where("a.set_key != b.set_key").where(_possible("a", "b", percent)).select(*_pair("a", "b")[:4]).distinct()
     links = checkpoint(_linked(pairs, fragments, percent), "pairs")
     groups = checkpoint(smallest_reachable(links), "groups")
 
@@ -243,10 +280,19 @@ def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
               .withColumn("node", F.col("a.set_key")).join(groups.withColumnRenamed("component", "ca"), "node", "left")
               .withColumn("ca", F.coalesce("ca", "node")).drop("node"))
     placed = checkpoint(placed, "placed")
-    apart = placed.where("ca != cb").select("gram", F.col("b").alias("x"), F.col("cb").alias("cx"))
-    others = placed.select("gram", F.col("b").alias("y"), F.col("cb").alias("cy"))
-    more = (apart.join(others, "gram").where("cx != cy").where(_possible("x", "y", percent))
-            .select(*_pair("x", "y")).distinct().join(pairs.select("u", "v"), ["u", "v"], "left_anti"))
+    apart = placed.where("ca != cb")
+    sketches = checkpoint(_sketches(sets), "sketches")
+
+    def members(rows: DataFrame, name: str) -> DataFrame:
+        full = F.struct("b.set_key", "b.n", "b.place", "sketch").alias(name)
+        return (rows.withColumn("set_key", F.col("b.set_key")).join(sketches, "set_key")
+                .select("gram", full, F.col("cb").alias(f"c{name}"), F.expr("ca = cb").alias(f"near_{name}")))
+
+    one, other = members(apart, "x"), members(placed.join(apart.select("gram").distinct(), "gram", "left_semi"), "y")
+    once = F.col("near_y") | (F.col("x.set_key") < F.col("y.set_key"))
+    shared = (one.join(other, "gram").where("cx != cy").where(once & _possible("x", "y", percent) & _alike("x", "y", percent))
+              .select(*_pair("x", "y")))
+    more = _reaching(shared, percent).join(pairs.select("u", "v"), ["u", "v"], "left_anti")
     found = checkpoint(_linked(more, fragments, percent), "pairs")
     return smallest_reachable(links.union(found)) if found.limit(1).count() else groups
 
