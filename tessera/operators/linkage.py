@@ -15,34 +15,18 @@ from tessera.functions.text import word_tokens
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.session import checkpoint
 
-# Stop-word lists up to this size are applied as an in-memory set inside each task; a
-# larger list is applied with a distributed anti join.
-INLINE_STOP_WORDS = 100_000
-
-# Target number of (left, right) posting products per salted token group, and the most
-# salt buckets one token may get.
-PAIRS_PER_GROUP = 2_000_000
-MAX_SALT = 512
+# Postings of one catalog that meet in one join group of a token.
+POSTINGS_PER_GROUP = 1_500
 
 
 def record_tokens(records: DataFrame, stop_words: DataFrame) -> DataFrame:
     """``(catalog, id, tokens)``: word tokens in order with repeats, stop words removed."""
-    words = stop_words.select(F.col("word")).where(F.col("word").isNotNull()).distinct()
-    n_words = words.count()
-    tokens = records.select("catalog", "id", word_tokens(F.col("text")).alias("tokens"))
-    if n_words <= INLINE_STOP_WORDS:
-        stop = [r["word"] for r in words.collect()]
-        if not stop:
-            return tokens
-        return tokens.withColumn("tokens", F.filter("tokens", lambda t: ~t.isin(stop)))
-    # A large list: drop stop words with an anti join and rebuild each record's order.
-    flat = tokens.select("catalog", "id", F.posexplode("tokens").alias("pos", "token"))
-    kept = flat.join(words.withColumnRenamed("word", "token"), "token", "left_anti")
-    rebuilt = (kept.groupBy("catalog", "id")
-                   .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_t"))
-                   .select("catalog", "id", F.col("_t.token").alias("tokens")))
-    return (tokens.select("catalog", "id").join(rebuilt, ["catalog", "id"], "left")
-                  .withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>"))))
+    stop = stop_words.select(F.col("word").alias("token"), F.lit(True).alias("stop")).distinct()
+    flat = records.select("catalog", "id", F.posexplode_outer(word_tokens(F.col("text"))).alias("pos", "token"))
+    kept = F.when(F.col("stop").isNull() & F.col("token").isNotNull(), F.struct("pos", "token"))
+    return (flat.join(stop, "token", "left").groupBy("catalog", "id")
+                .agg(F.array_sort(F.collect_list(kept)).alias("_t"))
+                .select("catalog", "id", F.col("_t.token").alias("tokens")))
 
 
 def token_count(tokens: DataFrame) -> DataFrame:
@@ -107,19 +91,20 @@ def inverted_index(tokens: DataFrame) -> DataFrame:
     return tokens.select("catalog", F.explode(F.array_distinct("tokens")).alias("token"), "id")
 
 
-def _salted_sides(left: DataFrame, right: DataFrame, pairs_per_group: int, max_salt: int):
-    """Give each token a salt fan-out from its posting counts; left postings pick one salt
-    by id hash, right postings are copied to every salt of their token. Each left-right
-    posting pair then meets in exactly one (token, salt) group."""
-    counts = (left.groupBy("token").agg(F.count(F.lit(1)).alias("_nl"))
-                  .join(right.groupBy("token").agg(F.count(F.lit(1)).alias("_nr")), "token"))
-    fan = counts.select("token", F.least(F.lit(max_salt), F.greatest(F.lit(1), F.ceil(
-        F.col("_nl") * F.col("_nr") / F.lit(float(pairs_per_group))))).cast("int").alias("_fan"))
-    l = (left.join(fan, "token")
-             .withColumn("_salt", F.pmod(F.xxhash64("left_id"), F.col("_fan")).cast("int")).drop("_fan"))
-    r = (right.join(fan, "token")
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_fan") - 1))).drop("_fan"))
-    return l, r
+def _salted_sides(left: DataFrame, right: DataFrame, per_group: int):
+    """Cut each token's postings into groups of about ``per_group`` on either side.
+
+    A posting picks a group of its own side by its id and is copied to every group of the other
+    side, so each left-right pair meets in exactly one group. A side with few postings causes no
+    copies of the other one.
+    """
+    groups = lambda name: F.ceil(F.count(F.lit(1)) / F.lit(per_group)).cast("int").alias(name)
+    cuts = left.groupBy("token").agg(groups("_gl")).join(right.groupBy("token").agg(groups("_gr")), "token")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda id_name, n: F.pmod(F.xxhash64(id_name), F.col(n)).cast("int")
+    l = left.join(cuts, "token").withColumn("_sl", own("left_id", "_gl")).withColumn("_sr", every("_gr"))
+    r = right.join(cuts, "token").withColumn("_sr", own("right_id", "_gr")).withColumn("_sl", every("_gl"))
+    return l.drop("_gl", "_gr"), r.drop("_gl", "_gr")
 
 
 def _postings(df: DataFrame, catalog: str, id_name: str, value: str | None) -> DataFrame:
@@ -127,31 +112,30 @@ def _postings(df: DataFrame, catalog: str, id_name: str, value: str | None) -> D
     return df.where(F.col("catalog") == catalog).select(*cols)
 
 
-def similarity_join(weights: DataFrame, norms: DataFrame, pairs_per_group: int = PAIRS_PER_GROUP,
-                    max_salt: int = MAX_SALT) -> DataFrame:
+def similarity_join(weights: DataFrame, norms: DataFrame, per_group: int = POSTINGS_PER_GROUP) -> DataFrame:
     """Exact cosine of every left-right pair that shares a token, with no frequency cap.
 
     Weights are divided by their record's norm first, so a pair's cosine is the plain sum of
-    unit-weight products over shared tokens: one join on ``(token, salt)`` feeding one
+    unit-weight products over shared tokens: one join on tokens, cut into even groups, feeding one
     summing aggregation, partially combined before the shuffle by pair. The unit weights are
-    materialized once, since both sides and the salt fan-out read them.
+    materialized once, since both sides and the group counts read them.
     """
     unit = checkpoint(weights.join(norms.where(F.col("norm") > 0), ["catalog", "id"])
                              .select("catalog", "id", "token", (F.col("weight") / F.col("norm")).alias("u")))
     left = _postings(unit, "left", "left_id", "u")
     right = _postings(unit, "right", "right_id", "u")
-    l, r = _salted_sides(left, right, pairs_per_group, max_salt)
-    pairs = l.join(r, ["token", "_salt"])
+    l, r = _salted_sides(left, right, per_group)
+    pairs = l.join(r, ["token", "_sl", "_sr"])
     return (pairs.groupBy("left_id", "right_id")
                  .agg(F.sum(F.col("u_l") * F.col("u_r")).alias("similarity")))
 
 
-def common_tokens(tokens: DataFrame, pairs_per_group: int = PAIRS_PER_GROUP, max_salt: int = MAX_SALT) -> DataFrame:
+def common_tokens(tokens: DataFrame, per_group: int = POSTINGS_PER_GROUP) -> DataFrame:
     """Left-right pairs sharing at least one token, with the sorted distinct shared tokens."""
     index = inverted_index(tokens)
     l, r = _salted_sides(_postings(index, "left", "left_id", None),
-                         _postings(index, "right", "right_id", None), pairs_per_group, max_salt)
-    pairs = l.join(r, ["token", "_salt"])
+                         _postings(index, "right", "right_id", None), per_group)
+    pairs = l.join(r, ["token", "_sl", "_sr"])
     return (pairs.groupBy("left_id", "right_id")
                  .agg(F.sort_array(F.collect_list("token")).alias("tokens")))
 

@@ -5,15 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tessera.functions.arrays import dot
-from tessera.operators.ranking import top_k, top_k_per_group
+from tessera.operators.ranking import top_k
 from tessera.operators.splits import TRAIN_VALIDATION_TEST_6_2_2, assign_split
 from tessera.operators.topk_scores import top_k_unrated
 
@@ -152,59 +150,42 @@ def rank_search(split: DataFrame, ranks: Sequence[int] = (4, 8, 12), **fit_args)
     return table, models, chosen
 
 
-def add_user_ratings(split: DataFrame, user_ratings: DataFrame) -> DataFrame:
-    """Training rows extended with one (or more) new users' ratings, as train rows.
+def valid_user_ratings(rows: DataFrame) -> DataFrame:
+    """Ratings of a new user that can be trained on: ids within range, 0.5 to 5, repeats once."""
+    ids = [F.col(c).try_cast("int").alias(c) for c in RATING_KEY]
+    return (rows.select(*ids, F.col("rating").cast("double").alias("rating"))
+                .where("user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 0.5 AND 5").distinct())
 
-    Ratings of a (user, item) already present are replaced by the new value, so the result
-    stays one row per pair.
-    """
-    new = user_ratings.select(*RATING_KEY, "rating").withColumn("split", F.lit("train"))
-    kept = split.join(new.select(*RATING_KEY), list(RATING_KEY), "left_anti")
-    return kept.unionByName(new)
 
+def refit_with_user(split: DataFrame, user_ratings: DataFrame, rank: int, **fit_args) -> DataFrame:
+    """Fit the train rows plus ``user_ratings`` at ``rank`` and score the test rows and the new ones.
 
-def refit_with_user(split: DataFrame, user_ratings: DataFrame, rank: int, **fit_args):
-    """Refit the factorization at ``rank`` on training rows plus the new user's ratings and
-    return the model with its test RMSE."""
-    extended = add_user_ratings(split, user_ratings)
-    model = als(rank, **fit_args).fit(extended.where(F.col("split") == "train"))
-    test = extended.where(F.col("split") == "test")
-    err = rmse(test, predict(model, test.select(*RATING_KEY)), predicted_col="prediction").first()["rmse"]
-    return model, err
+    ``split, ratings, rmse`` for "test" and "new_user"; only rows whose user and item were trained
+    on count, and without any the error is null.
+    """
+    cols = [*RATING_KEY, "rating"]
+    train = split.where(F.col("split") == "train").select(*cols).unionByName(user_ratings.select(*cols))
+    model = als(rank, **fit_args).fit(train)
+    rows = (split.where(F.col("split") == "test").select(*cols, "split")
+                 .unionByName(user_ratings.select(*cols, F.lit("new_user").alias("split"))))
+    scores = predict(model, rows).groupBy("split").agg(
+        F.count(F.lit(1)).alias("ratings"), F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"))
+    names = split.sparkSession.createDataFrame([("test",), ("new_user",)], "split string")
+    return names.join(scores, "split", "left").select("split", F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"), "rmse")
 
 
 def recommend(model: ALSModel, current: DataFrame, titles: DataFrame, min_ratings: int = 75,
-              k: int = 20, broadcast_items: int = 1_000_000) -> DataFrame:
+              k: int = 20, block: int = 2048) -> DataFrame:
     """Top ``k`` predicted titled items per training user among items with at least
     ``min_ratings`` current ratings that the user has not rated.
 
-    Scores are dot products of user and item factors. When the candidate items number at most
-    ``broadcast_items`` (counted first), their factors are broadcast and every task scores
-    its users block by block with one matrix product, masking rated items and keeping k rows
-    per user; the user x item grid is never materialized. Beyond that bound the grid is
-    crossed, rated pairs removed with an anti join, and a ``row_number() <= k`` filter keeps
-    the top rows per user.
+    Scores are products of user and item factors, computed for ``block`` users and ``block``
+    items at a time.
     """
-    counts = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
-    items = (model.itemFactors.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
-                  .join(counts.where(F.col("_n") >= min_ratings).select("item_id"), "item_id")
-                  .join(titles, "item_id"))
-    users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
-    n_items = items.count()
-    if n_items <= broadcast_items:
-        cand = items.select("item_id", F.col("_if").cast("array<double>").alias("f")).collect()
-        ids = np.array([r["item_id"] for r in cand], dtype=np.int64)
-        mat = np.array([r["f"] for r in cand], dtype=np.float64).reshape(len(cand), model.rank)
-        # Only candidate items need masking, so each user's list is bounded by the candidate count.
-        rated = (current.join(items.select("item_id"), "item_id", "left_semi")
-                        .groupBy("user_id").agg(F.collect_list("item_id").alias("rated")))
-        scored_users = (users.join(rated, "user_id", "left")
-                             .select("user_id", F.col("_uf").cast("array<double>").alias("factors"), "rated"))
-        top = top_k_unrated(scored_users, ids, mat, k)
-        return (top.join(F.broadcast(titles.join(items.select("item_id"), "item_id")), "item_id")
-                   .select("user_id", "rank", "item_id", "title", "prediction"))
-    scored = (users.crossJoin(items)
-                   .join(current.select(*RATING_KEY), list(RATING_KEY), "left_anti")
-                   .withColumn("prediction", dot(F.col("_uf").cast("array<double>"), F.col("_if").cast("array<double>"))))
-    top = top_k_per_group(scored, k, ["user_id"], [F.col("prediction").desc(), F.col("item_id").asc()])
-    return top.select("user_id", "rank", "item_id", "title", "prediction")
+    often = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_ratings)
+    factors = F.col("features").cast("array<double>").alias("factors")
+    items = (model.itemFactors.select(F.col("id").alias("item_id"), factors)
+                  .join(often.select("item_id"), "item_id").join(titles.select("item_id"), "item_id", "left_semi"))
+    users = model.userFactors.select(F.col("id").alias("user_id"), factors)
+    return (top_k_unrated(users, items, current, k, block).join(titles, "item_id")
+            .select("user_id", "rank", "item_id", "title", "prediction"))

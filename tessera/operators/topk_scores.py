@@ -1,8 +1,8 @@
-"""Top-k items per user from factor matrices, scored block by block without a cross product.
+"""Top-k items per user from factor vectors, scored block by block.
 
-Each task takes a batch of users with their factor vectors and rated items, multiplies the
-batch by the broadcast item factors (one matrix product), masks the rated items and keeps the
-k best per user. Only k rows per user leave the task.
+Users and items are cut into blocks of bounded size. One task multiplies one block of users with one
+block of items, masks the rated ones and keeps the k best of each user; these few rows are then
+merged per user.
 """
 
 from __future__ import annotations
@@ -13,55 +13,58 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.operators.ranking import top_k_per_group
 
 # Functions of this module run inside Python tasks; ship them by value so that executors need
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTPUT_SCHEMA = "user_id int, rank int, item_id int, prediction double"
+
+def _matrix(table: pa.Table) -> np.ndarray:
+    flat = table.column("factors").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return flat.reshape(table.num_rows, -1)
 
 
-def _top_k_fn(bc, k: int):
-    def run(batches):
-        item_ids, item_factors = bc.value
-        position = {int(i): j for j, i in enumerate(item_ids)}
-        for batch in batches:
-            if batch.num_rows == 0 or item_ids.size == 0:
-                continue
-            users = batch.column("user_id").to_numpy(zero_copy_only=False)
-            factors = batch.column("factors")
-            u = np.asarray(factors.flatten().to_numpy(zero_copy_only=False), dtype=np.float64)
-            u = u.reshape(batch.num_rows, item_factors.shape[1])
-            scores = u @ item_factors.T
-            for r, rated in enumerate(batch.column("rated").to_pylist()):
-                cols = [position[i] for i in (rated or []) if i in position]
-                if cols:
-                    scores[r, cols] = -np.inf
-            out_user, out_rank, out_item, out_pred = [], [], [], []
-            for r in range(batch.num_rows):
-                row = scores[r]
-                ok = np.isfinite(row)
-                cand = np.nonzero(ok)[0]
-                if cand.size == 0:
-                    continue
-                order = np.lexsort((item_ids[cand], -row[cand]))[:k]
-                chosen = cand[order]
-                out_user += [int(users[r])] * len(chosen)
-                out_rank += list(range(1, len(chosen) + 1))
-                out_item += [int(x) for x in item_ids[chosen]]
-                out_pred += [float(x) for x in row[chosen]]
-            yield pa.RecordBatch.from_pydict({
-                "user_id": pa.array(out_user, pa.int32()), "rank": pa.array(out_rank, pa.int32()),
-                "item_id": pa.array(out_item, pa.int32()), "prediction": pa.array(out_pred, pa.float64())})
-    return run
+def _best_of_block(k: int):
+    def best(users: pa.Table, items: pa.Table) -> pa.Table:
+        user_ids = users.column("user_id").to_numpy()
+        item_ids = items.column("item_id").to_numpy()
+        if not len(user_ids) or not len(item_ids):
+            scores = np.zeros((len(user_ids), 0))
+        else:
+            items = items.take(pa.array(np.argsort(item_ids)))
+            item_ids = np.sort(item_ids)
+            scores = _matrix(users) @ _matrix(items).T
+            rated = users.column("rated").combine_chunks()
+            owners = np.repeat(np.arange(len(user_ids)), rated.value_lengths().fill_null(0).to_numpy())
+            scores[owners, np.searchsorted(item_ids, rated.flatten().to_numpy(zero_copy_only=False))] = -np.inf
+        keep = np.isfinite(scores)
+        if scores.shape[1] > k:
+            keep &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
+        row, col = np.nonzero(keep)
+        return pa.table({"user_id": pa.array(user_ids[row], pa.int32()), "item_id": pa.array(item_ids[col], pa.int32()),
+                         "prediction": pa.array(scores[row, col], pa.float64())})
+    return best
 
 
-def top_k_unrated(users: DataFrame, item_ids: np.ndarray, item_factors: np.ndarray, k: int) -> DataFrame:
-    """``users`` has ``user_id``, ``factors`` (array) and ``rated`` (array of item ids).
+def top_k_unrated(users: DataFrame, items: DataFrame, rated: DataFrame, k: int, block: int = 2048) -> DataFrame:
+    """``user_id, item_id, prediction, rank``: the ``k`` best items of each user that it hasn't rated,
+    by the product of their factors, ties to the smaller item id.
 
-    Returns the k best unrated items per user by ``factors . item_factor``, ties to the smaller
-    item id, with ranks 1..k.
+    ``users`` has ``user_id, factors``, ``items`` has ``item_id, factors`` and ``rated`` the pairs to
+    leave out. ``block`` is the number of users, and of items, that one task scores together.
     """
-    bc = users.sparkSession.sparkContext.broadcast((np.asarray(item_ids, dtype=np.int64),
-                                                    np.asarray(item_factors, dtype=np.float64)))
-    return users.select("user_id", "factors", "rated").mapInArrow(_top_k_fn(bc, k), OUTPUT_SCHEMA)
+    user_blocks, item_blocks = (max(1, -(-df.count() // block)) for df in (users, items))
+    place = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    placed = items.select("item_id", "factors", place("item_id", item_blocks).alias("ib"))
+    masks = (rated.select("user_id", "item_id").join(placed.select("item_id", "ib"), "item_id")
+                  .groupBy("user_id", "ib").agg(F.collect_set("item_id").alias("rated")))
+    left = (users.select("user_id", "factors", place("user_id", user_blocks).alias("ub"), every(item_blocks).alias("ib"))
+                 .join(masks, ["user_id", "ib"], "left"))
+    right = placed.withColumn("ub", every(user_blocks))
+    best = (left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib"))
+                .applyInArrow(_best_of_block(k), "user_id int, item_id int, prediction double"))
+    return top_k_per_group(best, k, ["user_id"], [F.col("prediction").desc(), F.col("item_id").asc()])

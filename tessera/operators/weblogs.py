@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import top_k
-from tessera.sources.weblog import STRICT_LOG_PATTERN, collapse_redeliveries, parse_access_log
+from tessera.sources.weblog import STRICT_LOG_PATTERN, parse_access_log
 
 NOT_FOUND = 404
 
@@ -136,7 +136,28 @@ def not_found_by_hour(requests: DataFrame, code: int = NOT_FOUND) -> DataFrame:
 def strict_pattern_rejects(raw: DataFrame) -> DataFrame:
     """Lines (each re-delivered row once) that the lenient request pattern accepts and the
     strict one rejects: the rows a strict-only parse would lose, to audit the pattern choice."""
-    one = collapse_redeliveries(raw.select("file_name", "line_no", "line"))
-    lenient = parse_access_log(one).where(F.col("status") == "valid").select("file_name", "line_no", "line")
-    strict = parse_access_log(one, STRICT_LOG_PATTERN).where(F.col("status") == "valid").select("file_name", "line_no")
-    return lenient.join(strict, ["file_name", "line_no"], "left_anti")
+    lines = ["file_name", "line_no", "line"]
+    lenient = parse_access_log(raw.select(*lines)).where(F.col("status") == "valid").select(*lines)
+    return parse_access_log(lenient, STRICT_LOG_PATTERN).where(F.col("status") == "rejected").select(*lines).distinct()
+
+
+def _visits(rows: DataFrame, keys: list[str], pause_minutes: int) -> DataFrame:
+    """Join stretches of requests with the same ``keys`` unless a longer pause lies between them."""
+    order = Window.partitionBy(*keys).orderBy("started_at")
+    pause = F.timestamp_diff("SECOND", F.lag("ended_at").over(order), F.col("started_at"))
+    begins = F.when(pause <= 60 * pause_minutes, 0).otherwise(1)
+    return (rows.withColumn("_begins", begins).withColumn("_visit", F.sum("_begins").over(order))
+                .groupBy(*keys, "_visit").agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                                              F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")).drop("_visit"))
+
+
+def host_visits(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Runs of requests by one host without a pause of more than ``pause_minutes``.
+
+    Visits are formed within each day first and then joined across midnight. A busy host's requests
+    are thus spread by day, and what it brings together afterwards is a few visits a day.
+    """
+    seconds = (requests.groupBy("host", F.col("date_time").alias("started_at"))
+               .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes"))
+               .select("host", F.to_date("started_at").alias("date"), "started_at", F.col("started_at").alias("ended_at"), "requests", "bytes"))
+    return _visits(_visits(seconds, ["host", "date"], pause_minutes).drop("date"), ["host"], pause_minutes)

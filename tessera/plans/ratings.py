@@ -129,7 +129,18 @@ def rating_recommendations(spark, data_dir, min_ratings: int = 75, k: int = 20):
     titles = ingest_items(spark, data_dir)
     split = checkpoint(ops.rating_split(current))
     _, models, best = ops.rank_search(split)
-    return ops.recommend(models[best], current, titles, min_ratings, k)
+    path = work_path(spark, "recommendations")
+    ops.recommend(models[best], current, titles, min_ratings, k).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def add_user_ratings(spark, data_dir):
+    """Refit the factorization with a new user's ratings at the rank chosen on validation, and
+    return its error on the test split and on the new ratings."""
+    split = _split(spark, data_dir)
+    _, _, best = ops.rank_search(split)
+    new = ops.valid_user_ratings(read_table(spark, data_dir, "new_user_ratings"))
+    return ops.refit_with_user(split, checkpoint(new), best)
 
 
 # DuckDB statements of the rating jobs over the raw tables.

@@ -30,6 +30,11 @@ def weblog_not_found_report(spark: SparkSession, data_dir: str, k: int = 20) ->
     return ops.top_not_found_endpoints(run_ingest(spark, data_dir).requests, k)
 
 
+def weblog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines to visits: a host's requests without a pause of more than 30 minutes (ingest included)."""
+    return ops.host_visits(run_ingest(spark, data_dir).requests)
+
+
 def weblog_daily_report(spark, data_dir):
     return ops.daily_report(_requests(spark, data_dir))
 
@@ -175,3 +180,8 @@ WEBLOG_DAILY_REPORT_SQL = _over_log(
     "SELECT CAST(day(date_time) AS INTEGER) AS day, count(*) AS requests, count(DISTINCT host) AS unique_hosts, "
     "CAST(floor(count(*) / count(DISTINCT host)) AS BIGINT) AS requests_per_host, "
     "CAST(count(*) FILTER (WHERE response_code = 404) AS BIGINT) AS not_found FROM requests GROUP BY 1")
+WEBLOG_SESSIONS_SQL = _over_log(
+    "SELECT host, min(date_time) AS started_at, max(date_time) AS ended_at, count(*) AS requests, "
+    "CAST(sum(content_size) AS BIGINT) AS bytes FROM (SELECT *, sum(begins) OVER (PARTITION BY host ORDER BY date_time) AS visit "
+    "FROM (SELECT *, CASE WHEN date_time - lag(date_time) OVER (PARTITION BY host ORDER BY date_time) <= INTERVAL 30 MINUTE "
+    "THEN 0 ELSE 1 END AS begins FROM requests)) GROUP BY host, visit")

@@ -37,18 +37,18 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    It is the session's ``spark.checkpoint.dir``. Only when that is unset (a local or test
-    session) a private temporary folder is created and registered as the checkpoint folder.
+    It is the session's ``spark.checkpoint.dir``. Only a local session may do without that setting:
+    a private temporary folder then serves it. On a cluster, executors would each write to a disk
+    of their own, so a missing setting is an error there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set("spark.checkpoint.dir", base)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(base)
     return base
 
 

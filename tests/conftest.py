@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -18,9 +17,6 @@ def spark():
     session = build_session("local[4]", app_name="tessera-tests", shuffle_partitions=4,
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tessera-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

@@ -103,10 +103,10 @@ def test_salting_does_not_change_scores(spark, small_dir):
     w = run.weights()
     norms = ops.record_norms(run.records, w)
     plain = {(r[0], r[1]): r[2] for r in ops.similarity_join(w, norms).collect()}
-    salted = {(r[0], r[1]): r[2] for r in ops.similarity_join(w, norms, pairs_per_group=1, max_salt=7).collect()}
+    salted = {(r[0], r[1]): r[2] for r in ops.similarity_join(w, norms, per_group=2).collect()}
     assert plain.keys() == salted.keys()
     assert all(abs(plain[k] - salted[k]) < 1e-12 for k in plain)
-    common = {(r[0], r[1]): r[2] for r in ops.common_tokens(run.tokens, pairs_per_group=1, max_salt=5).collect()}
+    common = {(r[0], r[1]): r[2] for r in ops.common_tokens(run.tokens, per_group=2).collect()}
     assert common.keys() == plain.keys()
 
 
@@ -164,10 +164,17 @@ def test_hot_token_is_salted_and_exact(spark):
     norms = ops.record_norms(tokens.select("catalog", "id"), w)
     left = w.where("catalog = 'left'").select(F.col("id").alias("left_id"), "token")
     right = w.where("catalog = 'right'").select(F.col("id").alias("right_id"), "token")
-    l, _ = ops._salted_sides(left, right, pairs_per_group=100, max_salt=64)
-    fans = {r["token"]: r["n"] for r in l.groupBy("token").agg(F.countDistinct("_salt").alias("n")).collect()}
-    assert fans["common"] > 1
-    got = {(r[0], r[1]): r[2] for r in ops.similarity_join(w, norms, pairs_per_group=100, max_salt=64).collect()}
+    l, r = ops._salted_sides(left, right, per_group=10)
+    met = l.where("token = 'common'").join(r, ["token", "_sl", "_sr"])
+    assert met.select("_sl", "_sr").distinct().count() == 3 * 4 and met.count() == 30 * 40
+    got = {(r[0], r[1]): r[2] for r in ops.similarity_join(w, norms, per_group=10).collect()}
     want = _brute_force(tokens.collect())
     assert got.keys() == want.keys() and len(got) == 30 * 40
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_short_side_of_a_token_causes_no_copies(spark):
+    left = spark.createDataFrame([("l", "t")], "left_id string, token string")
+    right = spark.range(20_000).selectExpr("string(id) AS right_id", "'t' AS token")
+    l, r = ops._salted_sides(left, right, per_group=1_000)
+    assert (l.count(), r.count()) == (20, 20_000)

@@ -113,23 +113,33 @@ def test_matches_sql(spark, medium_dir, name):
     assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))
 
 
-def test_add_user_ratings_replaces_pairs(spark):
-    split = spark.createDataFrame([(1, 1, 3.0, "train"), (1, 2, 4.0, "test"), (2, 1, 5.0, "validation")],
-                                  "user_id int, item_id int, rating double, split string")
-    new = spark.createDataFrame([(9, 1, 5.0), (9, 2, 1.0), (1, 2, 2.0)], "user_id int, item_id int, rating double")
-    got = sorted(tuple(r) for r in ops.add_user_ratings(split, new).collect())
-    assert got == [(1, 1, 3.0, "train"), (1, 2, 2.0, "train"), (2, 1, 5.0, "validation"),
-                   (9, 1, 5.0, "train"), (9, 2, 1.0, "train")]
-
-
-def test_blocked_and_crossed_recommendations_agree(spark):
+def test_refit_with_user_scores_known_pairs_only(spark):
+    rows = [(u, i, 1.0 + (u + i) % 5, "test" if (u, i) == (3, 4) else "train") for u in range(12) for i in range(8)]
+    split = spark.createDataFrame(rows + [(99, 1, 3.0, "test")], "user_id int, item_id int, rating double, split string")
+    new = spark.createDataFrame([(50, 1, 5.0), (50, 1, 5.0), (50, 2, 1.0), (50, 3, 9.0), (None, 3, 4.0), (1 << 40, 3, 4.0)],
+                                "user_id bigint, item_id bigint, rating double")
+    valid = ops.valid_user_ratings(new)
+    assert sorted(tuple(r) for r in valid.collect()) == [(50, 1, 5.0), (50, 2, 1.0)]
+    got = {r["split"]: r for r in ops.refit_with_user(split, valid, 2).collect()}
+    assert {s: r["ratings"] for s, r in got.items()} == {"test": 1, "new_user": 2}
+    assert all(0 <= r["rmse"] < 5 for r in got.values())
+    none = {r["split"]: tuple(r)[1:] for r in ops.refit_with_user(split, valid.limit(0), 2).collect()}
+    assert none["new_user"] == (0, None)
+
+
+def test_recommendations_equal_plain_scores_in_any_blocks(spark):
     rng = np.random.default_rng(11)
     rows = [(a, b, float(rng.integers(1, 6))) for a in range(25) for b in range(20) if rng.random() < 0.5]
     current = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
     titles = spark.createDataFrame([(b, f"t{b}") for b in range(18)], "item_id int, title string")
     model = ops.als(3).fit(current)
-    blocked = sorted(tuple(r) for r in ops.recommend(model, current, titles, min_ratings=3, k=4).collect())
-    crossed = sorted(tuple(r) for r in ops.recommend(model, current, titles, min_ratings=3, k=4,
-                                                      broadcast_items=0).collect())
-    assert [r[:4] for r in blocked] == [r[:4] for r in crossed]
-    assert all(abs(a[4] - b[4]) < 1e-9 for a, b in zip(blocked, crossed))
+    u, v = ({r["id"]: np.array(r["features"], float) for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    rated, count = {(a, b) for a, b, _ in rows}, {b: sum(r[1] == b for r in rows) for b in range(18)}
+    want = []
+    for a in u:
+        open_items = [(-float(u[a] @ v[b]), b) for b in v if b < 18 and count[b] >= 3 and (a, b) not in rated]
+        want += [(a, i + 1, b, f"t{b}") for i, (_, b) in enumerate(sorted(open_items)[:4])]
+    for block in (7, 2048):
+        got = ops.recommend(model, current, titles, min_ratings=3, k=4, block=block).collect()
+        assert sorted(tuple(r)[:4] for r in got) == sorted(want)
+        assert all(abs(r["prediction"] - u[r["user_id"]] @ v[r["item_id"]]) < 1e-9 for r in got)

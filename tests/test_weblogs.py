@@ -22,6 +22,7 @@ CASES = [
     ("not_found_by_hour", plan.NOT_FOUND_BY_HOUR_SQL),
     ("not_found_by_day", plan.NOT_FOUND_BY_DAY_SQL),
     ("weblog_daily_report", plan.WEBLOG_DAILY_REPORT_SQL),
+    ("weblog_sessions", plan.WEBLOG_SESSIONS_SQL),
 ]
 
 
@@ -78,3 +79,13 @@ def test_strict_pattern_rejects(spark, medium_dir):
     assert rows
     for r in rows:
         assert re.match(LENIENT_LOG_PATTERN, r["line"]) and not re.match(STRICT_LOG_PATTERN, r["line"])
+
+
+def test_visits_cross_midnight_and_end_after_a_longer_pause(spark):
+    from tessera.operators.weblogs import host_visits
+    times = ["1995-08-01 23:20:00", "1995-08-01 23:50:00", "1995-08-01 23:50:00", "1995-08-02 00:20:00",
+             "1995-08-02 00:50:01", "1995-08-04 00:10:00"]
+    rows = spark.createDataFrame([("h", t, 5) for t in times] + [("H", times[0], 1)], "host string, t string, content_size bigint")
+    got = host_visits(rows.selectExpr("host", "CAST(t AS timestamp_ntz) AS date_time", "content_size")).collect()
+    assert sorted((r["host"], str(r["started_at"]), str(r["ended_at"]), r["requests"], r["bytes"]) for r in got) == [
+        ("H", times[0], times[0], 1, 1), ("h", times[0], times[3], 4, 20), ("h", times[4], times[4], 1, 5), ("h", times[5], times[5], 1, 5)]
