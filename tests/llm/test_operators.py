@@ -59,6 +59,19 @@ def test_near_duplicates_equal_brute_force(docs):
     assert {tuple(r) for r in ngram_join.near_duplicates(docs).collect()} == brute_groups(make_texts())
 
 
+def test_links_among_many_near_misses_are_found(spark):
+    rng, rows = random.Random(5), []
+    for i in range(1, 71):
+        words = [f"w{k}" for k in range(150)]
+        for _ in range(rng.choice([2, 3, 4, 4, 5])):
+            words[rng.randrange(150)] = f"edit{rng.randrange(10 ** 6)}"
+        rows.append((i, " ".join(words)))
+    groups = brute_groups(rows)
+    assert 1 < len({g for _, _, g in groups}) < 70
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {tuple(r) for r in found.collect()} == groups
+
+
 def test_document_rules_equal_plain_counts(docs):
     got = {r["doc_id"]: r for r in line_rules.line_frequency_filter(docs).collect()}
     for i, text in make_texts():
