@@ -8,9 +8,10 @@ rarest n-grams; their overlaps are counted per fragment and summed per pair.
 
 A group of a million near copies has 10^12 pairs, but one spanning set of links says the same. Each
 n-gram's candidates are first compared with one member only. What is then linked, directly or
-not, needs no further comparison; all other candidate pairs are compared in a second round, so that
-every link between separate groups is found. Many of those pairs are near misses: short sketches of
-the sets and the number of rare n-grams that they share rule most of them out beforehand.
+not, needs no further comparison; all other candidate pairs are compared after that, so that every
+link between separate groups is found. Many of those pairs are near misses: short sketches of the
+sets and the number of rare n-grams that they share rule most of them out beforehand. Of the others,
+the few that look most alike for each set come first, which leaves few groups to be told apart.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import smallest_reachable
@@ -34,6 +35,7 @@ MAX_COMMON = 100_000
 BROADCAST_ROWS = 4_000_000  # ids; 64 MB. Longer lists are joined by shuffling
 
 SKETCH_WORDS = 16  # of 64 bits
+FIRST_PARTNERS = 3  # pairs of a set that are compared before all others
 
 NO_ID = -(1 << 63)  # stands for a null id inside the tasks
 
@@ -216,10 +218,14 @@ def _sketches(sets: DataFrame) -> DataFrame:
     return sets.select("set_key", "grams").mapInArrow(flip, "set_key bigint, sketch array<bigint>")
 
 
+def _differing(a: str, b: str) -> F.Column:
+    """Bits in which the sketches of two sets differ."""
+    return sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
+
+
 def _alike(a: str, b: str, percent: int) -> F.Column:
     """Whether the sketches of two sets allow the similarity."""
-    differing = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
-    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return (100 + percent) * _differing(a, b) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
 def _linked(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
@@ -249,16 +255,31 @@ def _pair(a: str, b: str) -> list[F.Column]:
 
 
 def _reaching(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs that can still reach the similarity, from one row of ``_pair`` for every n-gram among the
-    rarest of both sets. What they share beyond these comes after the last such n-gram in both, and
+    """Pairs that can still reach the similarity, with the bits in which they are ``differing``, from
+    one row of ``_pair`` for every n-gram among the rarest of both sets. What they share beyond these comes after the last such n-gram in both, and
     after the rarest ones of at least one."""
     rest = lambda n: F.ceil(percent * F.col(n) / 100) - 1  # n-grams that aren't among the rarest
     after = F.least(F.col("nu") - F.max("pu"), F.col("nv") - F.max("pv")) - 1
     most = F.count("*") + F.least(after, F.greatest(rest("nu"), rest("nv")))
-    return (shared.groupBy("u", "v", "nu", "nv").agg(most.alias("most"))
+    return (shared.groupBy("u", "v", "nu", "nv").agg(most.alias("most"), F.first("differing").alias("differing"))
             .where((100 + percent) * F.col("most") >= percent * (F.col("nu") + F.col("nv"))).drop("most"))
 
 
+def _likeliest(pairs: DataFrame) -> DataFrame:
+    """For each set the ``FIRST_PARTNERS`` pairs whose sketches differ least for their sizes."""
+    sides = pairs.withColumn("node", F.explode(F.array("u", "v")))
+    order = Window.partitionBy("node").orderBy(F.col("differing") / (F.col("nu") + F.col("nv")), "u", "v")
+    return (sides.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= FIRST_PARTNERS)
+            .select("u", "v", "nu", "nv").distinct())
+
+
+def _between(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose sets are not in one group yet."""
+    for side in ("u", "v"):
+        pairs = pairs.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"c{side}")), side, "left")
+    return pairs.where(F.coalesce("cu", "u") != F.coalesce("cv", "v")).select("u", "v", "nu", "nv")
+
+
 def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` for the keys of ``sets`` (``set_key, n, grams``) that have a link."""
     prefixes = checkpoint(_prefixes(sets, percent), "prefixes")
@@ -291,9 +312,15 @@ def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
     one, other = members(apart, "x"), members(placed.join(apart.select("gram").distinct(), "gram", "left_semi"), "y")
     once = F.col("near_y") | (F.col("x.set_key") < F.col("y.set_key"))
     shared = (one.join(other, "gram").where("cx != cy").where(once & _possible("x", "y", percent) & _alike("x", "y", percent))
-              .select(*_pair("x", "y")))
-    more = _reaching(shared, percent).join(pairs.select("u", "v"), ["u", "v"], "left_anti")
-    found = checkpoint(_linked(more, fragments, percent), "pairs")
+              .select(*_pair("x", "y"), _differing("x", "y").alias("differing")))
+    more = checkpoint(_reaching(shared, percent).join(pairs.select("u", "v"), ["u", "v"], "left_anti"), "near")
+    likely = checkpoint(_likeliest(more), "likely")
+    found = checkpoint(_linked(likely, fragments, percent), "pairs")
+    if found.limit(1).count():
+        links = links.union(found)
+        groups = checkpoint(smallest_reachable(links), "groups")
+    rest = _between(more.join(likely, ["u", "v"], "left_anti"), groups)
+    found = checkpoint(_linked(rest, fragments, percent), "pairs")
     return smallest_reachable(links.union(found)) if found.limit(1).count() else groups
 
 
