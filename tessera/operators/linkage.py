@@ -152,6 +152,25 @@ def all_pairs_similarity(records: DataFrame, similar: DataFrame) -> DataFrame:
                  .select("left_id", "right_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity")))
 
 
+def pair_cosine(pairs: DataFrame, idf: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Add ``similarity``, the cosine of both texts, to ``left_id, right_id, left_text, right_text``.
+
+    A token weighs its occurrences in the text times its IDF; tokens without IDF are dropped. A pair
+    in which a text has no tokens left scores 0. The ids together must identify a pair.
+    """
+    side = lambda name: pairs.select(F.lit(name).alias("catalog"), F.struct("left_id", "right_id").alias("id"),
+                                     F.col(f"{name}_text").alias("text"))
+    tokens = record_tokens(side("left").unionByName(side("right")), stop_words)
+    weight = lambda name: (F.count_if(F.col("catalog") == name) * F.any_value("idf")).alias(name)
+    words = (tokens.select("catalog", "id", F.explode("tokens").alias("token")).join(idf.select("token", "idf"), "token")
+                   .groupBy("id", "token").agg(weight("left"), weight("right")))
+    square = lambda name: F.sum(F.col(name) * F.col(name))
+    cosine = F.try_divide(F.sum(F.col("left") * F.col("right")), F.sqrt(square("left")) * F.sqrt(square("right")))
+    scores = words.groupBy("id").agg(cosine.alias("similarity")).select("id.*", "similarity")
+    return (pairs.join(scores, ["left_id", "right_id"], "left")
+                 .select("left_id", "right_id", "left_text", "right_text", F.coalesce("similarity", F.lit(0.0)).alias("similarity")))
+
+
 def gold_pair_scores(matches: DataFrame, similar: DataFrame) -> DataFrame:
     return (matches.join(similar, ["left_id", "right_id"], "left")
                    .select("left_id", "right_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity")))

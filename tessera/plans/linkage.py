@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import linkage as ops
 from tessera.session import checkpoint, work_path
-from tessera.sources.catalog import catalog_records, match_pairs, parse_match_lines, parse_product_lines
+from tessera.sources.catalog import catalog_records, catalog_title, match_pairs, parse_match_lines, parse_product_lines
 from tessera.sources.quarantine import read_status, write_by_status
 from tessera.sources.tables import read_table
 
@@ -23,6 +23,16 @@ def _matches(spark, data_dir) -> DataFrame:
     return match_pairs(parse_match_lines(read_table(spark, data_dir, "match_lines")))
 
 
+def match_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles of both records of every known match between the catalogs."""
+    parsed = parse_product_lines(read_table(spark, data_dir, "product_lines"))
+    titles = (parsed.where(F.col("status") == "valid").withColumn("title", catalog_title(F.col("line")))
+                    .groupBy("catalog", "id").agg(F.min(F.struct("line_id", "text", "title")).alias("_b")))
+    side = lambda name: titles.where(F.col("catalog") == name).select(
+        F.col("id").alias(f"{name}_id"), F.col("_b.title").alias(f"{name}_text"))
+    return _matches(spark, data_dir).join(side("left"), "left_id").join(side("right"), "right_id")
+
+
 def ingest_catalogs(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write parsed catalog lines by status (valid, header, rejected) and the record table."""
     path = path or work_path(spark, "catalog_ingest")
@@ -138,6 +148,12 @@ def all_pairs_similarity(spark, data_dir):
     return ops.all_pairs_similarity(run.records, run.similar())
 
 
+def pair_cosine(spark, data_dir):
+    """Similarity of the titles of every known match."""
+    return ops.pair_cosine(match_titles(spark, data_dir), linkage(spark, data_dir).idf(),
+                           read_table(spark, data_dir, "stop_words"))
+
+
 def gold_pair_scores(spark, data_dir):
     run = linkage(spark, data_dir)
     return ops.gold_pair_scores(run.matches, run.similar())

@@ -44,6 +44,11 @@ def parse_product_lines(raw: DataFrame, line_col: str = "line") -> DataFrame:
                .drop("_g"))
 
 
+def catalog_title(line: Column) -> Column:
+    """The title in a valid catalog line, as written there."""
+    return F.regexp_extract(line, CATALOG_PATTERN, 2)
+
+
 def catalog_records(parsed: DataFrame) -> DataFrame:
     """One record per ``(catalog, id)``: the valid line with the smallest ``line_id`` wins."""
     best = (parsed.where(F.col("status") == "valid")

@@ -43,6 +43,17 @@ def test_norm_and_dot_goldens(spark):
     assert sim == pytest.approx(102 / (norms["a"] * norms["b"]))
 
 
+def test_pair_cosine_goldens(spark):
+    idf = spark.createDataFrame([("foo", 1.0), ("bar", 1.5), ("baz", 5.0)], "token string, idf double")
+    stop = spark.createDataFrame([("the",)], "word string")
+    baz = "baz " * 4
+    rows = [("a", "x", "foo the bar, FOO bar baz unknown", "Foo " + baz), ("a", "y", "the", "foo"), ("b", "x", None, "foo"),
+            ("b", "y", "bar foo", "foo BAR"), ("c", "x", "foo", "bar")]
+    pairs = spark.createDataFrame(rows, "left_id string, right_id string, left_text string, right_text string")
+    got = {(r["left_id"], r["right_id"]): r["similarity"] for r in ops.pair_cosine(pairs, idf, stop).collect()}
+    assert got == pytest.approx({("a", "x"): 102 / math.sqrt(38 * 401), ("a", "y"): 0, ("b", "x"): 0, ("b", "y"): 1, ("c", "x"): 0})
+
+
 def test_catalog_parsing(spark):
     lines = ['"id","title","description","manufacturer","price"',
              '"b1","photo editor","edits, photos","acme",9.5',
