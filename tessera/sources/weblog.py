@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.evaluation import with_once
@@ -101,19 +101,11 @@ def parsed_requests(raw: DataFrame, pattern: str = LENIENT_LOG_PATTERN) -> DataF
 
 @dataclass
 class LogIngest:
-    """Result of one ingest run: the request table, the quarantine table, and line counts."""
+    """Result of one ingest run: the request table and the quarantine table."""
     path: str
     requests: DataFrame
     quarantine: DataFrame
 
-    def counts(self) -> dict[str, int]:
-        stored = self.requests.sparkSession.read.parquet(self.path)
-        row = stored.agg(
-            F.sum(F.when(F.col("status") == "valid", 1).otherwise(0)).alias("valid"),
-            F.sum(F.when(F.col("status") == "rejected", 1).otherwise(0)).alias("rejected"),
-            F.sum(F.col("copies") - 1).alias("repeated")).first()
-        return {k: int(row[k] or 0) for k in ("valid", "rejected", "repeated")}
-
 
 def ingest_access_log(spark: SparkSession, raw: DataFrame, path: str,
                       pattern: str = LENIENT_LOG_PATTERN) -> LogIngest:
@@ -121,17 +113,21 @@ def ingest_access_log(spark: SparkSession, raw: DataFrame, path: str,
 
     The table is partitioned by ``status``: ``status=valid`` holds the typed request rows and
     ``status=rejected`` the raw line with its ``file_name`` and ``line_no``. One scan, one
-    shuffle (the re-delivery collapse) and one write serve both outputs.
+    shuffle (the re-delivery collapse) and one write serve both outputs, and the write counts
+    the lines for the log message.
     """
     parsed = parse_access_log(collapse_redeliveries(raw), pattern)
     keep_line = F.when(F.col("status") == "rejected", F.col("line"))
-    (parsed.withColumn("line", keep_line)
+    lines = Observation("access log lines")
+    (parsed.observe(lines, F.count_if(F.col("status") == "valid").alias("valid"),
+                    F.count_if(F.col("status") == "rejected").alias("rejected"),
+                    F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"))
+           .withColumn("line", keep_line)
            .select(*REQUEST_COLUMNS, "received_at", "line", "copies", "status")
            .write.mode("errorifexists").partitionBy("status").parquet(path))
     stored = spark.read.parquet(path)
     requests = stored.where(F.col("status") == "valid").select(*REQUEST_COLUMNS)
     quarantine = (stored.where(F.col("status") == "rejected")
                         .select("file_name", "line_no", "received_at", "line"))
-    result = LogIngest(path, requests, quarantine)
-    _log.info("access log ingest into %s: %s", path, result.counts())
-    return result
+    _log.info("access log ingest into %s: %s", path, lines.get)
+    return LogIngest(path, requests, quarantine)
