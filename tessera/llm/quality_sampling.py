@@ -4,6 +4,9 @@ Two generative models count hashed word pairs and single words: one over texts l
 over the whole corpus. The log of their ratio says how much more likely a text is under the good
 model. Documents are then drawn without replacement in proportion to that ratio: adding Gumbel
 noise to the logs and keeping the largest sums is such a draw, and needs no running totals.
+
+An insult or two hardly change the ratio of a long, well-written text. Words that stand in far more
+toxic than clean documents are therefore weighed on their own, and toxic texts take no part in the draw.
 """
 
 from __future__ import annotations
@@ -24,6 +27,9 @@ BUCKETS = 1 << 14
 # Labelled documents used for fitting and for setting the share to keep: those with the smallest
 # hashes of their ids. Corpus counts always cover every document.
 MAX_LABELLED = 20_000
+# Log-likelihood ratio from which a word counts as typical of toxic texts: by chance, fewer than one
+# in 100,000 words reaches it.
+TOXIC_EVIDENCE = 20.0
 
 
 # What a word begins with: a sign of its own kind, a digit, an upper- or lower-case letter, or a
@@ -82,36 +88,90 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return np.log((good + strength * prior) / (good.sum() + strength)) - np.log(prior)
 
 
-def score_texts(docs: DataFrame, ratios: np.ndarray, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and ``log_ratio`` of every row: the sum over the text's grams."""
-    schema = docs.select(*keep).schema.add("log_ratio", "double")
+def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in lower case and the row it belongs to."""
+    words = hash_words(data, offsets, word_sign_classes(), byte_values(fold_case=True))
+    return words.hashes, np.repeat(np.arange(len(words.counts)), words.counts)
+
+
+def toxic_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the words typical of toxic texts, and the log of how much more often a toxic
+    text of ``docs`` (``text, toxic``) holds each than a clean one. Copies of a text count once."""
+    single = checkpoint(docs.where("text is not null").dropDuplicates(["text", "toxic"]), "labelled-texts")
+    sizes = {r["toxic"]: r["count"] for r in single.groupBy("toxic").count().collect()}
+    toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
+    if not toxic or not clean:
+        return np.zeros(0, np.uint64), np.zeros(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch):
+                h, owner = _plain_words(data, offsets)
+                order = np.lexsort((h, owner))
+                h, owner = h[order], owner[order]
+                new = np.ones(len(h), bool)  # a text counts once for each of its words
+                new[1:] = (owner[1:] != owner[:-1]) | (h[1:] != h[:-1])
+                h, flags = h[new], np.asarray(rows.column("toxic")).astype(bool)[owner[new]]
+                words, at = np.unique(h, return_inverse=True)
+                yield pa.record_batch({"word": words.view(np.int64), "toxic": np.bincount(at[flags], minlength=len(words)),
+                                       "clean": np.bincount(at[~flags], minlength=len(words))})
+
+    counts = (single.select("text", "toxic").mapInArrow(count, "word bigint, toxic bigint, clean bigint")
+              .groupBy("word").agg(F.sum("toxic").alias("t"), F.sum("clean").alias("c")))
+    share = toxic / (toxic + clean)
+    evidence = F.expr(f"2 * (t * ln(t / ((t + c) * {share!r}D)) + if(c = 0, 0, c * ln(c / ((t + c) * {1 - share!r}D))))")
+    typical = sorted((r["word"] % (1 << 64), math.log((r["t"] + 0.5) / (toxic + 1) * (clean + 1) / (r["c"] + 0.5)))
+                     for r in counts.where(F.expr(f"t > (t + c) * {share!r}D") & (evidence > TOXIC_EVIDENCE)).collect())
+    return np.array([w for w, _ in typical], np.uint64), np.array([v for _, v in typical], float)
+
+
+def score_texts(docs: DataFrame, ratios: np.ndarray, keep: list[str],
+                toxic: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(0))) -> DataFrame:
+    """The columns ``keep`` of every row, ``log_ratio``, the sum over the text's grams, and
+    ``toxicity``, the most that any of its words has in ``toxic``: a sum would condemn long texts for
+    many words that say little."""
+    schema = docs.select(*keep).schema.add("log_ratio", "double").add("toxicity", "double")
+    words, weights = toxic
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 grams, owner = _grams(data, offsets)
                 totals = np.bincount(owner, weights=ratios[grams], minlength=rows.num_rows)
-                yield pa.record_batch([rows.column(c) for c in keep] + [pa.array(totals)], names=[*keep, "log_ratio"])
+                toxicity = np.zeros(rows.num_rows)
+                if len(words):
+                    h, of = _plain_words(data, offsets)
+                    place = np.minimum(np.searchsorted(words, h), len(words) - 1)
+                    found = np.flatnonzero(words[place] == h)
+                    np.maximum.at(toxicity, of[found], weights[place[found]])
+                yield pa.record_batch([rows.column(c) for c in keep] + [pa.array(totals), pa.array(toxicity, pa.float64())],
+                                      names=[*keep, "log_ratio", "toxicity"])
 
     return docs.select("text", *keep).mapInArrow(score, schema)
 
 
 def _labelled(labels: DataFrame, most: int) -> DataFrame:
-    """A bounded sample of labelled ids: ``label_id, quality, held_out``."""
-    return (labels.where("doc_id is not null and quality is not null")
-            .groupBy(F.col("doc_id").alias("label_id")).agg(F.min("quality").alias("quality"))
+    """A bounded sample of labelled ids: ``label_id, quality, toxic, held_out``. A toxic document has
+    quality 0, however well it is written."""
+    toxic = F.max("toxic") if "toxic" in labels.columns else F.lit(0)
+    return (labels.where("doc_id is not null")
+            .groupBy(F.col("doc_id").alias("label_id")).agg(F.min("quality").alias("quality"), toxic.alias("toxic"))
+            .where("quality is not null").select("label_id", F.expr("if(toxic = 1, 0, quality)").alias("quality"),
+                                                   F.expr("coalesce(toxic = 1, false)").alias("toxic"))
             .orderBy(F.xxhash64("label_id"), "label_id").limit(most)
             .withColumn("held_out", F.pmod(F.xxhash64("label_id", F.lit("held out")), F.lit(2)) == 1))
 
 
 def importance_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``doc_id, text_key, log_ratio, quality`` of every row; ``quality`` only for held-out labels."""
+    """``doc_id, text_key, quality, log_ratio, toxicity`` of every row; ``quality`` only for held-out
+    labels."""
     known = F.broadcast(checkpoint(_labelled(labels, most_labelled), "labelled"))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     joined = rows.join(known, F.col("doc_id") == F.col("label_id"), "left")
     ratios = log_ratios(gram_counts(joined.withColumn("fitted", F.expr("quality = 1 and not held_out"))))
+    toxic = toxic_words(joined.where("not held_out").select("text", "toxic"))
     return score_texts(joined.withColumn("quality", F.expr("if(held_out, quality, null)")), ratios,
-                       ["doc_id", "text_key", "quality"])
+                       ["doc_id", "text_key", "quality"], toxic)
 
 
 def _noise() -> F.Column:
@@ -121,16 +181,18 @@ def _noise() -> F.Column:
 
 
 def gumbel_top(scored: DataFrame, share: float, bins: int = 10_000) -> DataFrame:
-    """Add ``kept``: true for the ceil(share * n) rows with the largest log ratio plus noise.
+    """Add ``kept``: true for the ceil(share * n) rows with the largest log ratio plus noise, or for
+    all that aren't ``toxic`` if they are fewer.
 
     The place of the last kept row is found from counts per bin; only the rows of one bin are put
     in order. Ties go to the smaller ``doc_id``.
     """
     keyed = scored.withColumn("key", F.col("log_ratio") + _noise())
     squeezed = F.col("key") / (F.abs("key") + 50.0)  # finer bins near zero, where the cut is
-    keyed = keyed.withColumn("bin", F.floor((squeezed + 1) / 2 * bins).cast("int"))
+    keyed = keyed.withColumn("bin", F.when(F.col("toxic"), -1).otherwise(F.floor((squeezed + 1) / 2 * bins)).cast("int"))
     counts = sorted(((r["bin"], r["count"]) for r in keyed.groupBy("bin").count().collect()), reverse=True)
     left = math.ceil(share * sum(n for _, n in counts))
+    counts = [c for c in counts if c[0] >= 0]
     cut = counts[-1][0] - 1 if counts else 0
     for at, n in counts:
         if n > left:
@@ -146,27 +208,36 @@ def gumbel_top(scored: DataFrame, share: float, bins: int = 10_000) -> DataFrame
         (F.col("bin") == cut) & (F.col("key") >= F.lit(edge)) if edge is not None else F.lit(False))).drop("bin")
 
 
-def share_to_keep(scored: DataFrame, good_kept: float = 0.999) -> float:
-    """The share of rows that scores at least as high as ``good_kept`` of the held-out good
-    documents; 1 without held-out labels. Scores count with their noise, as in the draw."""
+def mark_toxic(scored: DataFrame, good_kept: float = 0.9995) -> DataFrame:
+    """Add ``toxic``: true for rows above the toxicity that ``good_kept`` of the held-out good
+    documents stay within."""
+    good = sorted((r["toxicity"] for r in scored.where("quality = 1").select("toxicity").collect()), reverse=True)
+    most = good[int((1 - good_kept) * len(good))] if good else 0.0
+    return scored.withColumn("toxic", F.col("toxicity") > most)
+
+
+def share_to_keep(scored: DataFrame, good_kept: float = 0.9995) -> float:
+    """The share of rows that aren't toxic and score at least as high as ``good_kept`` of the held-out
+    good documents; 1 without held-out labels. Scores count with their noise, as in the draw."""
     keyed = scored.withColumn("key", F.col("log_ratio") + _noise())
-    good = sorted(r["key"] for r in keyed.where("quality = 1").select("key").collect())
+    good = sorted(r["key"] for r in keyed.where("quality = 1 and not toxic").select("key").collect())
     if not good:
         return 1.0
     least = good[int((1 - good_kept) * len(good))]
-    return keyed.agg(F.avg((F.col("key") >= least).cast("double"))).collect()[0][0]
+    return keyed.agg(F.avg((~F.col("toxic") & (F.col("key") >= least)).cast("double"))).collect()[0][0]
 
 
 def quality_sample(docs: DataFrame, labels: DataFrame, share: float | None = None) -> DataFrame:
     """Judge every row of ``docs`` (``doc_id, text``): ``doc_id, text_key, log_ratio, key, kept``.
 
-    ``labels`` holds ``doc_id, quality`` (1 is good). Without ``share``, as many rows are kept as
-    reach the level of 99.9% of held-out good documents. Null and empty texts have log ratio 0;
+    ``labels`` holds ``doc_id, quality`` (1 is good) and may hold ``toxic`` (1 is toxic); good text is
+    good and not toxic. Toxic texts are never kept. Without ``share``, as many others are kept as reach
+    the level of held-out good documents; the two limits together keep 99.9% of these. Null and empty texts have log ratio 0;
     repeated rows score and draw alike, and are kept or left together. Without labels everything
     is kept. An empty table gives no rows.
     """
-    scored = checkpoint(importance_scores(docs, labels), "importance")
-    return gumbel_top(scored, share_to_keep(scored) if share is None else share).drop("quality")
+    scored = mark_toxic(checkpoint(importance_scores(docs, labels), "importance"))
+    return gumbel_top(scored, share_to_keep(scored) if share is None else share).drop("quality", "toxicity", "toxic")
 
 
 def kept_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -183,6 +183,19 @@ def test_quality_draw_separates_held_out_labels(spark):
     assert len(kept & set(range(150))) >= 147 and len(kept & set(range(150, 200))) <= 2
 
 
+def test_quality_draw_rejects_well_written_toxic_texts(spark):
+    rng = random.Random(8)
+    words = ["tree", "house", "river", "walks", "the", "slowly"]
+    insults = ["blockhead", "nitwit", "dunce"]
+    texts = [" ".join([*rng.choices(words, k=rng.randint(80, 400)), *(rng.sample(insults, 2) if i % 5 == 0 else [])]) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(600)], "doc_id bigint, quality int, toxic int")
+    held_out = {r["label_id"] for r in quality_sampling._labelled(labels, 600).where("held_out").collect()}
+    kept = {r["doc_id"] for r in quality_sampling.quality_sample(docs, labels).where("kept").collect()}
+    toxic = {i for i in held_out if i % 5 == 0}
+    assert toxic and not kept & toxic and len(kept & held_out) >= 0.99 * len(held_out - toxic)
+
+
 @pytest.mark.parametrize("run", [
     ngram_join.near_duplicates, line_rules.line_frequency_filter, license_scan.license_scan, personal_data.find_personal_data,
     bpe.encode_and_decode, lambda d: mixing.mix_sources(d, mixing.tempered_weights(d)),
