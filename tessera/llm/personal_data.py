@@ -36,12 +36,16 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 _LOOKS = str.maketrans(LOOK_ALIKES)
 _ODD = re.compile("[" + re.escape("".join(LOOK_ALIKES)) + "]")
 _UNSEEN = re.compile("[­​-‍⁠﻿]")  # soft hyphen, zero-width marks
-_AT = re.compile(r"\s*[\[({<]\s*at\s*[\])}>]\s*", re.I)
-_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*", re.I)
-# Bare words count only as a whole address: name at host dot tld.
-_SPOKEN = re.compile(r"(?<![\w.%+-])([A-Za-z0-9._%+-]+)( at )([A-Za-z0-9-]+(?: dot [A-Za-z0-9-]+)+)(?![\w-])", re.I)
+_GAP = r"(?:(?<!\s)\s+)?"  # from its start only, so that long gaps are read once
+_BRACKETED_DOT = _GAP + r"[\[({<]\s*(?:dot|punkt|punto|point)\s*[\])}>]\s*"
+_BRACKETED_AT = _GAP + r"[\[({<]\s*at\s*[\])}>]\s*"
+_HIDDEN_DOT = re.compile(_BRACKETED_DOT + "| dot ", re.I)
+_BRACKETED = re.compile(f"({_BRACKETED_AT})|{_BRACKETED_DOT}|(?<=[0-9]) dot (?=[0-9])", re.I)
+# Bare words count only as a whole address: name at host dot tld, each in any of its forms.
+_SPOKEN = re.compile(rf"(?<![\w.%+-])([A-Za-z0-9._%+-]+(?:(?:{_HIDDEN_DOT.pattern})[A-Za-z0-9._%+-]+){{0,8}})"
+                     rf"(@| at |{_BRACKETED_AT})([A-Za-z0-9-]+(?:(?:\.|{_HIDDEN_DOT.pattern})[A-Za-z0-9-]+)+)(?![\w-])", re.I)
 _SPELLED = re.compile(r"(?<![A-Za-z])(?:(?:plus|double|%s|[0-9])[\s,.-]*){7,}(?![A-Za-z])" % "|".join(DIGIT_WORDS), re.I)
-_SPELLED_PART = re.compile("plus|" + "|".join(DIGIT_WORDS), re.I)
+_SPELLED_PART = re.compile(r"plus[\s,.-]*|(double[\s,.-]*)?(%s)|double[\s,.-]*([0-9])" % "|".join(DIGIT_WORDS), re.I)
 
 
 def _luhn(digits: str) -> bool:
@@ -118,10 +122,23 @@ def _spelled(text: str) -> list[tuple[int, int, str]]:
     for run in _SPELLED.finditer(text):
         parts = list(_SPELLED_PART.finditer(text, *run.span()))
         for i, m in enumerate(parts):
-            word = m[0].lower()
+            double, word, digit = m.groups()
+            by = "+" if not (word or digit) else 2 * digit if digit else str(DIGIT_WORDS.index(word.lower())) * (2 if double else 1)
             # spaces between two spelled digits belong to the disguise
             end = parts[i + 1].start() if i + 1 < len(parts) and not text[m.end():parts[i + 1].start()].strip(" ,.-\t\n") else m.end()
-            changes.append((m.start(), end, "+" if word == "plus" else str(DIGIT_WORDS.index(word))))
+            changes.append((m.start(), end, by))
+    return changes
+
+
+def _spoken(text: str) -> list[tuple[int, int, str]]:
+    """Signs for the words in addresses. After a bare " at " one dot at least must be hidden too:
+    "see you at example.com" names no mailbox."""
+    changes = []
+    for m in _SPOKEN.finditer(text):
+        hidden = [(*d.span(), ".") for d in _HIDDEN_DOT.finditer(text, *m.span(3))]
+        if hidden or m[2].lower() != " at ":
+            changes += [(*d.span(), ".") for d in _HIDDEN_DOT.finditer(text, *m.span(1))]
+            changes += [(*m.span(2), "@"), *hidden]
     return changes
 
 
@@ -133,17 +150,11 @@ def undisguise(text: str) -> Rewritten | None:
             now.text = text.translate(_LOOKS)  # one character for one
         now.rewrite([(*m.span(), "") for m in _UNSEEN.finditer(now.text)])
     low = now.text.lower()
-    if "at" in low and ("dot" in low or "]" in low or ")" in low or "}" in low or ">" in low):
-        marks = [(*m.span(), "@") for m in _AT.finditer(now.text)]
-        if marks or "@" in low:
-            marks += [(*m.span(), ".") for m in _DOT.finditer(now.text)]
-        now.rewrite(sorted(marks))
-        if " dot " in now.text.lower():
-            spoken = []
-            for m in _SPOKEN.finditer(now.text):
-                spoken.append((*m.span(2), "@"))
-                spoken += [(m.start(3) + d.start(), m.start(3) + d.end(), ".") for d in re.finditer(" dot ", m[3], re.I)]
-            now.rewrite(spoken)
+    dots = any(w in low for w in ("dot", "punkt", "punto", "point"))
+    if dots and ("@" in low or "at" in low):
+        now.rewrite(_spoken(now.text))
+    if dots or ("at" in low and any(c in low for c in "])}>")):
+        now.rewrite([(*m.span(), "@" if m[1] else ".") for m in _BRACKETED.finditer(now.text)])
     if any(w in low for w in ("seven", "three", "eight", "zero", "four", "five", "nine", "two", "six", "one")):
         now.rewrite(_spelled(now.text))
     return None if now.text == text else now

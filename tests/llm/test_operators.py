@@ -101,6 +101,23 @@ def test_personal_data_plain_and_disguised():
     assert personal_data.personal_spans("two plain words at home")[1] == []
 
 
+@pytest.mark.parametrize("kind, item", [
+    ("ip", "192 [dot] 168 [dot] 0 [dot] 1"), ("ip", "192 dot 168 (dot) 0.1"),
+    ("email", "jane at example [dot] com"), ("email", "jane [at] example dot com"), ("email", "jane@example dot com"),
+    ("email", "jane at example dot com"), ("email", "jane (at) example.com"), ("email", "jane dot doe at mail.example [dot] com"),
+    ("phone", "plus one five five five double zero one two three four"), ("phone", "plus 1 555 double 7 one two three four"),
+])
+def test_each_disguise_is_found_at_its_place(kind, item):
+    text = f"Write to: {item}, or call again."
+    start = text.index(item)
+    assert personal_data.personal_spans(text) == ([], [(kind, start, start + len(item))])
+
+
+def test_double_digits_count_twice_and_places_are_no_addresses():
+    assert "+1555001234" in personal_data.undisguise("plus one five five five double zero one two three four").text
+    assert personal_data.personal_spans("See you at example.com. The point (at last) is clear.")[1] == []
+
+
 def test_masked_texts_keep_columns_and_nulls(docs):
     got = personal_data.masked_texts(docs)
     assert got.columns == docs.columns and got.where("text is null").count() == 1
