@@ -19,6 +19,8 @@ _LINE_NOISE = r"[\\s\\d\\p{Punct}]+"
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Characters of a normalised line from which different authors hardly write the same by chance.
+LONG_LINE = 30
 
 
 def _rows(docs: DataFrame) -> DataFrame:
@@ -58,24 +60,27 @@ def document_rules(docs: DataFrame) -> DataFrame:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """One row per document line with a letter: ``host, text_key, doc_id, line_key, words``."""
+    """One row per document line with a letter: ``host, text_key, doc_id, line_key,
+    words, long``."""
     lines = _rows(docs).select("doc_id", "host", "text_key", F.explode(F.split("text", "\n")).alias("line"))
     keyed = with_once(lines, F.trim(F.lower(F.regexp_replace("line", _LINE_NOISE.replace("\\\\", "\\"), " "))), "plain")
     return keyed.where("plain != ''").select(
         "doc_id", "host", "text_key", F.xxhash64("plain").alias("line_key"),
-        F.size(F.array_remove(F.split("line", WORD_GAP), "")).alias("words"))
+        F.size(F.array_remove(F.split("line", WORD_GAP), "")).alias("words"),
+        (F.length("plain") >= LONG_LINE).alias("long"))
 
 
 def shared_lines(docs: DataFrame, min_documents: int = 20, host_share: float = 0.02) -> DataFrame:
-    """Lines in more different documents of a host than the limit: the larger of
-    ``min_documents`` and ``host_share`` of the host's different documents. Exact copies of a
-    document count once, so a text that was delivered often doesn't condemn its own lines."""
+    """Lines that more than ``min_documents`` different documents of a host hold. Short lines also
+    repeat by chance, the more often the larger the host: they must stand in more than ``host_share``
+    of its different documents, too. Exact copies of a document count once, so a text that was
+    delivered often doesn't condemn its own lines."""
     per_line = (document_lines(docs).groupBy("host", "line_key")
-                .agg(F.countDistinct("text_key").alias("documents"))
+                .agg(F.countDistinct("text_key").alias("documents"), F.max("long").alias("long"))
                 .where(F.col("documents") > min_documents))
     hosts = _rows(docs).groupBy("host").agg(F.countDistinct("text_key").alias("host_documents"))
     return (per_line.join(hosts, "host")
-            .where(F.col("documents") > F.col("host_documents") * host_share)
+            .where(F.col("long") | (F.col("documents") > F.col("host_documents") * host_share))
             .select("host", "line_key", "documents"))
 
 

@@ -92,6 +92,19 @@ def test_shared_lines_deplete_documents(spark):
     assert not got[99] and got[0]
 
 
+def test_a_footer_is_removed_from_small_and_large_hosts_alike(spark):
+    rng = random.Random(6)
+    some = lambda n: " ".join("".join(rng.choices("abcdefghijk", k=6)) for _ in range(n))
+    footer, chance = some(60), [some(3) for _ in range(25)]
+    rows = []
+    for host, size in (("small", 40), ("large", 2000)):
+        rows += [(f"{footer}\n{some(10)}", host, False) for _ in range(30)] + [(some(60), host, True) for _ in range(size - 30)]
+    rows += [("\n".join(rng.sample(chance, 24)), "large", True) for _ in range(25)]  # short lines that many happen to write
+    docs = spark.createDataFrame([(i, t, h) for i, (t, h, _) in enumerate(rows)], "doc_id bigint, text string, source string")
+    got = {r["doc_id"]: r["kept"] for r in line_rules.line_frequency_filter(docs).collect()}
+    assert got == {i: clean for i, (_, _, clean) in enumerate(rows)}
+
+
 def test_personal_data_plain_and_disguised():
     text = "a b.c@d-e.org 1.2.3.4 card 4111 1111 1111 1111 +1 (555) 010-9999 jane (at) example [dot] com"
     plain, every = personal_data.personal_spans(text)
