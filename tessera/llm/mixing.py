@@ -88,10 +88,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, block_documents: int = 16,
                          (turn * block_documents + F.col("n") % block_documents).cast("bigint").alias("position"))
 
 
-def mixed_order(docs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with their own columns, written order following the target weights."""
+def mixed_order(docs: DataFrame, weights: DataFrame, *more: str) -> DataFrame:
+    """The rows of ``docs`` with their own columns, written order following the target weights. Files
+    may be read in another order; ``more`` can name ``position`` and ``turn``, which restore it."""
     mixed = mix_sources(docs, weights)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*", *more)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

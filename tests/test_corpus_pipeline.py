@@ -1,0 +1,14 @@
+"""Stages of the corpus pipeline on small made-up documents."""
+
+import corpus_pipeline
+from tessera.llm import mixing
+
+
+def test_the_mixed_order_survives_several_files(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}", "aaaabbc"[i % 7]) for i in range(700)], "doc_id bigint, text string, source string")
+    expected = [r["doc_id"] for r in mixing.mix_sources(docs, mixing.tempered_weights(docs)).orderBy("position").select("row.doc_id").collect()]
+    path = f"{tmp_path}/tokens"
+    corpus_pipeline.encode_texts(spark, docs, "").write.option("maxRecordsPerFile", 50).parquet(f"file://{path}")
+    assert len(list((tmp_path / "tokens").glob("*.parquet"))) > 10
+    stored = spark.read.parquet(f"file://{path}")
+    assert [r["doc_id"] for r in stored.orderBy("position").collect()] == expected
