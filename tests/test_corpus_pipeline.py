@@ -12,3 +12,11 @@ def test_the_mixed_order_survives_several_files(spark, tmp_path):
     assert len(list((tmp_path / "tokens").glob("*.parquet"))) > 10
     stored = spark.read.parquet(f"file://{path}")
     assert [r["doc_id"] for r in stored.orderBy("position").collect()] == expected
+
+
+def test_different_texts_with_one_id_are_kept(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(1, text("a")), (5, text("a") + " end"), (5, text("b")), (5, text("c")), (5, text("c")), (7, text("c") + " end"), (None, text("a"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r["doc_id"] or 0, r["text"][0], len(r["text"])) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert got == [(i, t, len(text(t))) for i, t in ((0, "a"), (1, "a"), (5, "b"), (5, "c"))]
