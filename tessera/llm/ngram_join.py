@@ -333,6 +333,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, fragment_
     reach. A null text is empty. Every row is judged by its own text, so rows that repeat an id but
     not its text may be in different groups. A row without id has no component. An empty table
     gives no rows.
+    The result is the groups only, found from a spanning set of links: neither the pairs of similar
+    texts nor their number, as pairs inside a group that is already connected aren't compared.
     Each fragment holds the n-grams of about ``fragment_bytes`` of text.
     """
     rows = texts(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
