@@ -40,7 +40,11 @@ def turn_shares(weights: DataFrame, period: int = 1000) -> DataFrame:
 
 
 def period_schedule(shares: DataFrame) -> DataFrame:
-    """The turns of one period, earliest deadline first: ``source, nth, turn, turns, period``."""
+    """The turns of one period, earliest deadline first: ``source, nth, turn, turns, period``.
+
+    One task works it out, looking at every source at each turn: 125,000 steps for 125 sources, and
+    from there on eight times the square of their number. It is meant for up to 1,000 sources (8
+    million steps); group smaller ones, such as single web hosts, before mixing."""
     listed = shares.groupBy().agg(F.array_sort(F.collect_list(F.struct("source", "turns"))).alias("sources"),
                                   F.max("period").cast("bigint").alias("period")).where("period is not null")
     pick = """array_min(transform(sources, (s, i) -> if(st.done[i] * period < t * s.turns,
