@@ -161,3 +161,24 @@ def host_visits(requests: DataFrame, pause_minutes: int = 30) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("requests"), F.sum("content_size").alias("bytes"))
                .select("host", F.to_date("started_at").alias("date"), "started_at", F.col("started_at").alias("ended_at"), "requests", "bytes"))
     return _visits(_visits(seconds, ["host", "date"], pause_minutes).drop("date"), ["host"], pause_minutes)
+
+
+def peak_visits(visits: DataFrame) -> DataFrame:
+    """``date, peak_visits, peak_at``: the highest number of visits open in one second of each date, and the first
+    such second.
+
+    A visit is open from its first to its last request, both seconds included. Visits are cut at midnight and
+    reduced to how many begin and end in each second, so a date has at most two rows for each of its seconds.
+    """
+    days = visits.select("started_at", "ended_at", F.explode(F.sequence(F.to_date("started_at"), F.to_date("ended_at"))).alias("date"))
+    midnight = F.col("date").cast("timestamp_ntz")
+    second = lambda at: F.timestamp_diff("SECOND", midnight, at)
+    begins, ends = F.greatest(second(F.col("started_at")), F.lit(0)), F.least(second(F.col("ended_at")) + 1, F.lit(86_400))
+    changes = (days.select("date", F.explode(F.array(F.struct(begins.alias("second"), F.lit(1).alias("change")),
+                                                     F.struct(ends.alias("second"), F.lit(-1).alias("change")))).alias("c"))
+               .groupBy("date", "c.second").agg(F.sum("c.change").alias("change")))
+    until = Window.partitionBy("date").orderBy("second").rowsBetween(Window.unboundedPreceding, 0)
+    busiest = F.max(F.struct("open", (-F.col("second")).alias("before"))).alias("peak")
+    peaks = changes.withColumn("open", F.sum("change").over(until)).groupBy("date").agg(busiest)
+    return peaks.select("date", F.col("peak.open").cast("bigint").alias("peak_visits"),
+                        (midnight + F.make_dt_interval(secs=(-F.col("peak.before")).cast("decimal(18,6)"))).alias("peak_at"))

@@ -13,7 +13,7 @@ from tessera.operators import clicks as ops
 from tessera.operators.logistic import LogisticModel, fit_logistic, score_logistic
 from tessera.session import checkpoint, work_path
 from tessera.sources.clicks import parse_click_lines
-from tessera.sources.quarantine import read_status, write_by_status
+from tessera.sources.quarantine import write_by_status
 from tessera.sources.tables import read_table, spread
 
 ONE_HOT_FIT = dict(iterations=50, step=10.0, reg=1e-6)
@@ -29,8 +29,8 @@ def _rows(spark, data_dir) -> DataFrame:
 
 def ingest_clicks(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     path = path or work_path(spark, "clicks_ingest")
-    write_by_status(parse_click_lines(read_table(spark, data_dir, "click_lines")), path)
-    return read_status(spark, path, "valid").select("line_id", "label", "features")
+    lines = write_by_status(parse_click_lines(read_table(spark, data_dir, "click_lines")), path)
+    return lines.where("status = 'valid'").select("line_id", "label", "features")
 
 
 @dataclass

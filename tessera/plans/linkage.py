@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators import linkage as ops
 from tessera.session import checkpoint, work_path
 from tessera.sources.catalog import catalog_records, catalog_title, match_pairs, parse_match_lines, parse_product_lines
-from tessera.sources.quarantine import read_status, write_by_status
+from tessera.sources.quarantine import write_by_status
 from tessera.sources.tables import read_table
 
 
@@ -37,18 +37,14 @@ def ingest_catalogs(spark: SparkSession, data_dir: str, path: str | None = None)
     """Write parsed catalog lines by status (valid, header, rejected) and the record table."""
     path = path or work_path(spark, "catalog_ingest")
     parsed = parse_product_lines(read_table(spark, data_dir, "product_lines"))
-    write_by_status(parsed, f"{path}/lines")
-    valid = read_status(spark, f"{path}/lines", "valid").withColumn("status", F.lit("valid"))
-    catalog_records(valid).write.parquet(f"{path}/records")
+    catalog_records(write_by_status(parsed, f"{path}/lines")).write.parquet(f"{path}/records")
     return spark.read.parquet(f"{path}/records").select("catalog", "id", "text", "line_id")
 
 
 def ingest_matches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     path = path or work_path(spark, "match_ingest")
     parsed = parse_match_lines(read_table(spark, data_dir, "match_lines"))
-    write_by_status(parsed, f"{path}/lines")
-    valid = read_status(spark, f"{path}/lines", "valid").withColumn("status", F.lit("valid"))
-    match_pairs(valid).write.parquet(f"{path}/pairs")
+    match_pairs(write_by_status(parsed, f"{path}/lines")).write.parquet(f"{path}/pairs")
     return spark.read.parquet(f"{path}/pairs")
 
 

@@ -11,7 +11,7 @@ from tessera.operators.projection import project
 from tessera.operators.pca import PCAModel, covariance_table, eigen_table, fit_pca, mapped_pca, reconstruct
 from tessera.session import checkpoint, work_path
 from tessera.sources.pixels import SERIES_LENGTH, parse_pixel_lines
-from tessera.sources.quarantine import read_status, write_by_status
+from tessera.sources.quarantine import write_by_status
 from tessera.sources.tables import read_table, spread
 
 PERIOD = 20
@@ -28,8 +28,8 @@ def _pixels(spark, data_dir) -> DataFrame:
 
 def ingest_pixels(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     path = path or work_path(spark, "pixels_ingest")
-    write_by_status(parse_pixel_lines(read_table(spark, data_dir, "pixel_lines"), SERIES_LENGTH), path)
-    return read_status(spark, path, "valid").select("x", "y", "series")
+    lines = write_by_status(parse_pixel_lines(read_table(spark, data_dir, "pixel_lines"), SERIES_LENGTH), path)
+    return lines.where("status = 'valid'").select("x", "y", "series")
 
 
 def _scaled(spark, data_dir, pixels: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as ops
 from tessera.session import checkpoint, work_path
-from tessera.sources.quarantine import read_status, write_by_status
+from tessera.sources.quarantine import write_by_status
 from tessera.sources.ratings import item_titles, parse_item_lines, parse_rating_lines
 from tessera.sources.tables import read_table, spread
 
@@ -34,14 +34,13 @@ def _split(spark, data_dir) -> DataFrame:
 def ingest_ratings(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write rating lines by status (valid rows typed, rejected lines kept) and return the valid rows."""
     path = path or work_path(spark, "ratings_ingest")
-    write_by_status(parse_rating_lines(read_table(spark, data_dir, "rating_lines")), path)
-    return read_status(spark, path, "valid").select(*RATING_COLUMNS)
+    lines = write_by_status(parse_rating_lines(read_table(spark, data_dir, "rating_lines")), path)
+    return lines.where("status = 'valid'").select(*RATING_COLUMNS)
 
 
 def ingest_items(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     path = path or work_path(spark, "items_ingest")
-    write_by_status(parse_item_lines(read_table(spark, data_dir, "item_lines")), path)
-    return item_titles(read_status(spark, path, "valid").withColumn("status", F.lit("valid")))
+    return item_titles(write_by_status(parse_item_lines(read_table(spark, data_dir, "item_lines")), path))
 
 
 def ratings_ingest(spark, data_dir):

@@ -12,7 +12,7 @@ from tessera.operators import regression as ops
 from tessera.operators.descent import LinearModel, plain_descent, ridge_descent
 from tessera.session import checkpoint, work_path
 from tessera.sources.points import parse_point_lines
-from tessera.sources.quarantine import read_status, write_by_status
+from tessera.sources.quarantine import write_by_status
 from tessera.sources.tables import read_table, spread
 
 DIM = 12
@@ -28,8 +28,8 @@ def _points(spark, data_dir) -> DataFrame:
 
 def ingest_points(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     path = path or work_path(spark, "points_ingest")
-    write_by_status(parse_point_lines(read_table(spark, data_dir, "point_lines"), DIM), path)
-    return read_status(spark, path, "valid").select("line_id", "label", "features")
+    lines = write_by_status(parse_point_lines(read_table(spark, data_dir, "point_lines"), DIM), path)
+    return lines.where("status = 'valid'").select("line_id", "label", "features")
 
 
 def _shifted_split(points: DataFrame) -> DataFrame:

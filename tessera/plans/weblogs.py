@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import weblogs as ops
+from tessera.operators.log_summaries import HostReach, TrafficRollup
 from tessera.session import work_path
-from tessera.sources.tables import read_table
-from tessera.sources.weblog import LogIngest, ingest_access_log, parsed_requests
+from tessera.sources.tables import read_table, spread
+from tessera.sources.weblog import LogIngest, ingest_access_log, parsed_requests, valid_requests
+
+
+def _requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return parsed_requests(spread(read_table(spark, data_dir, "access_log")), *columns)
 
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsed_requests(read_table(spark, data_dir, "access_log"))
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid requests with repeated deliveries, for results that repeats can't change."""
+    return valid_requests(spread(read_table(spark, data_dir, "access_log")))
 
 
 def run_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> LogIngest:
@@ -35,44 +45,78 @@ def weblog_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.host_visits(run_ingest(spark, data_dir).requests)
 
 
+def weblog_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw lines to the highest number of simultaneous visits on each date (ingest included)."""
+    return ops.peak_visits(weblog_sessions(spark, data_dir))
+
+
+def daily_deliveries(raw: DataFrame, days_at_once: int = 7) -> Iterator[DataFrame]:
+    """The log as it was delivered, by the dates of ``received_at`` in order. A backlog is handed on a week at a
+    time: a load has fixed costs, and what it holds makes no difference to the summaries."""
+    days = sorted(r["day"] for r in raw.select(F.to_date("received_at").alias("day")).distinct().collect())
+    for i in range(0, len(days), days_at_once):
+        group = days[i:i + days_at_once]
+        end = group[-1] + datetime.timedelta(days=1)
+        yield raw.where((F.col("received_at") >= F.lit(str(group[0])).cast("timestamp_ntz")) & (F.col("received_at") < F.lit(str(end)).cast("timestamp_ntz")))
+
+
+def weblog_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per calendar date and endpoint, kept up to date from daily deliveries; late lines correct the
+    dates they were logged on."""
+    rollup = TrafficRollup(spark, work_path(spark, "daily_rollup"))
+    for delivery in daily_deliveries(read_table(spark, data_dir, "access_log")):
+        rollup.load(delivery)
+    return rollup.table()
+
+
+def weblog_host_reach(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Estimated distinct hosts in the 7 and the 30 days that end with each date, from daily sketches that are
+    kept as deliveries arrive."""
+    reach = HostReach(spark, work_path(spark, "host_reach"))
+    for delivery in daily_deliveries(read_table(spark, data_dir, "access_log")):
+        reach.load(delivery)
+    days = F.explode(F.array(*[F.lit(n) for n in lengths]))
+    return reach.estimate(reach.dates().select(F.col("date").alias("last_date"), days.alias("days")))
+
+
 def weblog_daily_report(spark, data_dir):
-    return ops.daily_report(_requests(spark, data_dir))
+    return ops.daily_report(_requests(spark, data_dir, "host", "date_time", "response_code"))
 
 
 def content_size_stats(spark, data_dir):
-    return ops.content_size_stats(_requests(spark, data_dir))
+    return ops.content_size_stats(_requests(spark, data_dir, "content_size"))
 
 
 def status_counts(spark, data_dir):
-    return ops.status_counts(_requests(spark, data_dir))
+    return ops.status_counts(_requests(spark, data_dir, "response_code"))
 
 
 def frequent_hosts(spark, data_dir):
-    return ops.frequent_hosts(_requests(spark, data_dir))
+    return ops.frequent_hosts(_requests(spark, data_dir, "host"))
 
 
 def endpoint_hits(spark, data_dir):
-    return ops.endpoint_hits(_requests(spark, data_dir))
+    return ops.endpoint_hits(_requests(spark, data_dir, "endpoint"))
 
 
 def top_endpoints(spark, data_dir):
-    return ops.top_endpoints(_requests(spark, data_dir))
+    return ops.top_endpoints(_requests(spark, data_dir, "endpoint"))
 
 
 def top_error_endpoints(spark, data_dir):
-    return ops.top_error_endpoints(_requests(spark, data_dir))
+    return ops.top_error_endpoints(_requests(spark, data_dir, "endpoint", "response_code"))
 
 
 def unique_hosts(spark, data_dir):
-    return ops.unique_hosts(_requests(spark, data_dir))
+    return ops.unique_hosts(_deliveries(spark, data_dir))
 
 
 def approx_unique_hosts(spark, data_dir):
-    return ops.approx_unique_hosts(_requests(spark, data_dir))
+    return ops.approx_unique_hosts(_deliveries(spark, data_dir))
 
 
 def approx_daily_unique_hosts(spark, data_dir):
-    return ops.approx_daily_unique_hosts(_requests(spark, data_dir))
+    return ops.approx_daily_unique_hosts(_deliveries(spark, data_dir))
 
 
 def not_found_records(spark, data_dir):
@@ -80,15 +124,15 @@ def not_found_records(spark, data_dir):
 
 
 def not_found_endpoints(spark, data_dir):
-    return ops.not_found_endpoints(_requests(spark, data_dir))
+    return ops.not_found_endpoints(_deliveries(spark, data_dir))
 
 
 def top_not_found_hosts(spark, data_dir):
-    return ops.top_not_found_hosts(_requests(spark, data_dir))
+    return ops.top_not_found_hosts(_requests(spark, data_dir, "host", "response_code"))
 
 
 def top_not_found_days(spark, data_dir):
-    return ops.top_not_found_days(_requests(spark, data_dir))
+    return ops.top_not_found_days(_requests(spark, data_dir, "date_time", "response_code"))
 
 
 def strict_pattern_rejects(spark, data_dir):
@@ -96,11 +140,11 @@ def strict_pattern_rejects(spark, data_dir):
 
 
 def not_found_by_day(spark, data_dir):
-    return ops.not_found_by_day(_requests(spark, data_dir))
+    return ops.not_found_by_day(_requests(spark, data_dir, "date_time", "response_code"))
 
 
 def not_found_by_hour(spark, data_dir):
-    return ops.not_found_by_hour(_requests(spark, data_dir))
+    return ops.not_found_by_hour(_requests(spark, data_dir, "date_time", "response_code"))
 
 
 # DuckDB statement of the parsed log: the lenient pattern with explicit white-space classes,
@@ -185,3 +229,16 @@ WEBLOG_SESSIONS_SQL = _over_log(
     "CAST(sum(content_size) AS BIGINT) AS bytes FROM (SELECT *, sum(begins) OVER (PARTITION BY host ORDER BY date_time) AS visit "
     "FROM (SELECT *, CASE WHEN date_time - lag(date_time) OVER (PARTITION BY host ORDER BY date_time) <= INTERVAL 30 MINUTE "
     "THEN 0 ELSE 1 END AS begins FROM requests)) GROUP BY host, visit")
+
+WEBLOG_DAILY_ROLLUP_SQL = _over_log(
+    "SELECT CAST(date_time AS DATE) AS date, endpoint, count(*) AS requests, count(*) FILTER (WHERE response_code = 404) AS not_found, "
+    "CAST(sum(content_size) AS BIGINT) AS bytes FROM requests GROUP BY ALL")
+EXACT_HOST_REACH_SQL = _over_log(
+    "SELECT last_date, days, count(DISTINCT host) AS unique_hosts FROM (SELECT DISTINCT CAST(date_time AS DATE) AS last_date FROM requests), "
+    "(VALUES (7), (30)) AS lengths(days), requests WHERE date_diff('day', CAST(date_time AS DATE), last_date) BETWEEN 0 AND days - 1 GROUP BY ALL")
+WEBLOG_PEAK_LOAD_SQL = f"""
+WITH visits AS ({WEBLOG_SESSIONS_SQL}),
+seconds AS (SELECT started_at AS s FROM visits UNION SELECT date_trunc('day', ended_at) FROM visits WHERE CAST(started_at AS DATE) < CAST(ended_at AS DATE)),
+load AS (SELECT s, count(*) AS n FROM seconds, visits WHERE s BETWEEN started_at AND ended_at GROUP BY s)
+SELECT CAST(s AS DATE) AS date, max(n) AS peak_visits, min(s) FILTER (WHERE n = top) AS peak_at
+FROM (SELECT *, max(n) OVER (PARTITION BY CAST(s AS DATE)) AS top FROM load) GROUP BY 1"""

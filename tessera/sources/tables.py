@@ -16,15 +16,3 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     runs in parallel. Inputs that are already spread are left as they are."""
     wanted = partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
-
-
-def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read plain or gzip text files as a ``line`` column.
-
-    A gzip file cannot be split, so it arrives as one partition; ``min_partitions``
-    spreads it before any per-line work.
-    """
-    df = spark.read.text(path).withColumnRenamed("value", "line")
-    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
-        df = df.repartition(min_partitions)
-    return df

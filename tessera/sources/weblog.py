@@ -16,10 +16,11 @@ from tessera.functions.evaluation import with_once
 
 _log = logging.getLogger(__name__)
 
-# Request line patterns. The lenient one also accepts white space
-# before the closing quote of the request; protocol may be empty; the end is not anchored.
-LENIENT_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)\s*" (\d{3}) (\S+)'
-STRICT_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
+# Request line patterns with ten groups: host, identity, user, time, zone, method, endpoint, protocol,
+# response code and size. The lenient one also accepts white space before the closing quote of the
+# request; protocol may be empty; the end is not anchored.
+LENIENT_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+)\s([+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)\s*" (\d{3}) (\S+)'
+STRICT_LOG_PATTERN = r'^(\S+) (\S+) (\S+) \[([\w:/]+)\s([+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)" (\d{3}) (\S+)'
 
 # English month abbreviations, in calendar order, as written in log timestamps.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -29,12 +30,9 @@ LOG_TIME_PATTERN = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2})$"
 REQUEST_COLUMNS = ("file_name", "line_no", "host", "client_identd", "user_id", "date_time",
                    "method", "endpoint", "protocol", "response_code", "content_size")
 
-_SEP = "\n"  # no group but the time can hold a line feed, and the time is split off first
+KEY = ("file_name", "line_no")
 
-
-def _split_time_group(pattern: str) -> str:
-    # Capture the time and the zone of group 4 separately; the zone is ignored.
-    return pattern.replace(r"\[([\w:/]+\s[+\-]\d{4})\]", r"\[([\w:/]+)\s([+\-]\d{4})\]")
+_SEP = "\n"  # no group can hold a line feed
 
 
 def parse_log_time(text: Column) -> Column:
@@ -58,12 +56,11 @@ def parse_access_log(raw: DataFrame, pattern: str = LENIENT_LOG_PATTERN,
     The pattern is evaluated twice per line (a match test and one rewrite of all groups into a
     separator-joined string), not once per field, and the result is computed once per row.
     A line is valid when it matches, its time is a real calendar time and its size is all
-    digits or '-' (meaning 0).
+    digits or '-' (meaning 0). A ``pattern`` of your own needs the same ten groups.
     """
     line = F.col(line_col)
-    pat = _split_time_group(pattern)
-    joined = F.regexp_replace(line, pat + r"(?s).*$", _SEP.join(f"${i}" for i in range(1, 11)))
-    matched = F.coalesce(line.rlike(pat), F.lit(False))
+    joined = F.regexp_replace(line, pattern + r"(?s).*$", _SEP.join(f"${i}" for i in range(1, 11)))
+    matched = F.coalesce(line.rlike(pattern), F.lit(False))
     out = with_once(raw, F.when(matched, F.split(joined, _SEP, 10)), "_g")
     g = lambda i: F.get(F.col("_g"), i - 1)
     size = (F.when(g(10) == "-", F.lit(0).cast("bigint"))
@@ -89,14 +86,21 @@ def collapse_redeliveries(raw: DataFrame, key: tuple[str, ...] = ("file_name", "
     return raw.groupBy(*key, *[c for c in raw.columns if c not in key]).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def parsed_requests(raw: DataFrame, pattern: str = LENIENT_LOG_PATTERN) -> DataFrame:
-    """Valid requests, each re-delivered row once, with the request columns.
+def valid_requests(raw: DataFrame, pattern: str = LENIENT_LOG_PATTERN) -> DataFrame:
+    """Valid requests with the request columns, re-delivered rows included."""
+    parsed = parse_access_log(raw.select(*KEY, "line"), pattern)
+    return parsed.where(F.col("status") == "valid").select(*REQUEST_COLUMNS)
+
+
+def parsed_requests(raw: DataFrame, *columns: str, pattern: str = LENIENT_LOG_PATTERN) -> DataFrame:
+    """Valid requests, each re-delivered row once, with the named ``columns`` (default: all).
 
-    Lines are parsed where they are read, and copies removed after that: a report's filter on a
-    request column then applies before the shuffle, which carries no raw lines.
+    Lines are parsed where they are read, and copies removed after that. The shuffle which that
+    needs carries the key of a line and the named columns only, and a report's filter on a
+    request column applies before it.
     """
-    parsed = parse_access_log(raw.select("file_name", "line_no", "line"), pattern)
-    return parsed.where(F.col("status") == "valid").select(*REQUEST_COLUMNS).distinct()
+    wanted = columns or REQUEST_COLUMNS
+    return valid_requests(raw, pattern).select(*dict.fromkeys([*KEY, *wanted])).distinct().select(*wanted)
 
 
 @dataclass
@@ -119,13 +123,13 @@ def ingest_access_log(spark: SparkSession, raw: DataFrame, path: str,
     parsed = parse_access_log(collapse_redeliveries(raw), pattern)
     keep_line = F.when(F.col("status") == "rejected", F.col("line"))
     lines = Observation("access log lines")
-    (parsed.observe(lines, F.count_if(F.col("status") == "valid").alias("valid"),
+    written = (parsed.observe(lines, F.count_if(F.col("status") == "valid").alias("valid"),
                     F.count_if(F.col("status") == "rejected").alias("rejected"),
                     F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated"))
            .withColumn("line", keep_line)
-           .select(*REQUEST_COLUMNS, "received_at", "line", "copies", "status")
-           .write.mode("errorifexists").partitionBy("status").parquet(path))
-    stored = spark.read.parquet(path)
+           .select(*REQUEST_COLUMNS, "received_at", "line", "copies", "status"))
+    written.write.mode("errorifexists").partitionBy("status").parquet(path)
+    stored = spark.read.schema(written.schema).parquet(path)
     requests = stored.where(F.col("status") == "valid").select(*REQUEST_COLUMNS)
     quarantine = (stored.where(F.col("status") == "rejected")
                         .select("file_name", "line_no", "received_at", "line"))

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from tessera.plans.weblogs import PARSED_LOG_SQL
 from tessera.session import work_path
-from tessera.sources.weblog import LENIENT_LOG_PATTERN, REQUEST_COLUMNS, parse_access_log
+from tessera.sources.weblog import KEY, LENIENT_LOG_PATTERN, REQUEST_COLUMNS, parse_access_log
+
+# Rows of the table that the ingest writes.
+INGESTED = ("file_name string, line_no bigint, host string, client_identd string, user_id string, date_time timestamp_ntz, "
+            "method string, endpoint string, protocol string, response_code int, content_size bigint, "
+            "received_at timestamp_ntz, line string, batch bigint, status string")
 
-KEY = ["file_name", "line_no"]
 
 
 @dataclass
@@ -68,7 +72,7 @@ def start_ingest(spark: SparkSession, source: str, paths: StreamPaths, max_files
     and the raw line) to ``status=rejected`` under each batch folder of ``paths.output``.
     With ``available_now`` it processes what has arrived and stops.
     """
-    parsed = parse_access_log(_source(spark, source, max_files).dropDuplicates(KEY), pattern)
+    parsed = parse_access_log(_source(spark, source, max_files).dropDuplicates([*KEY]), pattern)
     rows = parsed.select(*REQUEST_COLUMNS, "received_at",
                          F.when(F.col("status") == "rejected", F.col("line")).alias("line"), "status")
 
@@ -79,12 +83,22 @@ def start_ingest(spark: SparkSession, source: str, paths: StreamPaths, max_files
     return _run(writer, available_now, timeout)
 
 
+def _stored(spark: SparkSession, paths: StreamPaths, schema: str) -> DataFrame:
+    """The output table, which has no folder until the first batch with rows."""
+    try:
+        return spark.read.schema(schema).parquet(paths.output)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # a damaged table is no empty one
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def ingested_requests(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.output).where(F.col("status") == "valid").select(*REQUEST_COLUMNS)
+    return _stored(spark, paths, INGESTED).where(F.col("status") == "valid").select(*REQUEST_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return (spark.read.parquet(paths.output).where(F.col("status") == "rejected")
+    return (_stored(spark, paths, INGESTED).where(F.col("status") == "rejected")
                  .select("file_name", "line_no", "received_at", "line"))
 
 
@@ -99,7 +113,7 @@ def start_not_found_by_hour(spark: SparkSession, source: str, paths: StreamPaths
     # Copies are identical, so the state for removing them needs the counted rows only.
     parsed = parse_access_log(_source(spark, source, max_files))
     counts = (parsed.where((F.col("status") == "valid") & (F.col("response_code") == code))
-                    .dropDuplicates(KEY)
+                    .dropDuplicates([*KEY])
                     .groupBy(F.window("date_time", "1 hour").alias("w"))
                     .agg(F.count(F.lit(1)).alias("not_found"))
                     .select(F.col("w.start").alias("window_start"), "not_found"))
@@ -114,12 +128,7 @@ def start_not_found_by_hour(spark: SparkSession, source: str, paths: StreamPaths
 
 def hourly_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The current count of every hour: its value from the latest batch that updated it."""
-    try:
-        stored = spark.read.parquet(paths.output)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":  # a damaged table is no empty one
-            raise
-        return spark.createDataFrame([], "window_start timestamp_ntz, not_found bigint")
+    stored = _stored(spark, paths, "window_start timestamp_ntz, not_found bigint, batch bigint")
     return (stored.groupBy("window_start")
                   .agg(F.max_by("not_found", "batch").cast("bigint").alias("not_found")))
 

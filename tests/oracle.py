@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -31,6 +32,8 @@ def _norm(v, digits):
         return _norm(v.tolist(), digits)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if type(v) is datetime.date:  # one side may give dates as timestamps
+        return datetime.datetime.combine(v, datetime.time())
     return v
 
 
