@@ -68,7 +68,7 @@ def ridge_descent(m: Moments, iterations: int = 500, step: float = 1.0, reg: flo
     with np.errstate(all="ignore"):
         for t in range(1, iterations + 1):
             e = step / math.sqrt(t)
-            g = (a.xtx @ w - a.xty) / m.n
+            g = (a.xtx @ w - a.xty) / max(m.n, 1)
             w = w * (1.0 - e * reg) - e * g
     return LinearModel(w[:-1].copy(), float(w[-1]))
 

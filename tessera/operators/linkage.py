@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import word_tokens
+from tessera.operators.components import smallest_reachable
+from tessera.operators.grouping import join_groups
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.session import checkpoint
 
@@ -130,6 +132,82 @@ def similarity_join(weights: DataFrame, norms: DataFrame, per_group: int = POSTI
                  .agg(F.sum(F.col("u_l") * F.col("u_r")).alias("similarity")))
 
 
+def _likely_to_matter(unit: DataFrame, threshold: float) -> DataFrame:
+    """The tokens of each record that a pair reaching ``threshold`` must share, and what the others can add.
+
+    Tokens are ordered from rare to common. A record's last tokens whose weights together stay below the
+    threshold can't lift any pair to it on their own, so the first token that such a pair shares is among the
+    rest, in both records. ``left_out`` is the length of the tokens dropped.
+    """
+    frequency = unit.groupBy("token").agg(F.count("*").alias("df"))
+    onwards = Window.partitionBy("catalog", "id").orderBy(F.desc("df"), "token").rowsBetween(Window.unboundedPreceding, 0)
+    squares = unit.join(frequency, "token").withColumn("_from_here", F.sum(F.col("u") * F.col("u")).over(onwards))
+    kept = F.col("_from_here") >= (threshold - 1e-9) ** 2
+    record = Window.partitionBy("catalog", "id")
+    return (squares.withColumn("left_out", F.sqrt(F.coalesce(F.max(F.when(~kept, F.col("_from_here"))).over(record), F.lit(0.0))))
+            .where(kept).select("catalog", "id", "token", F.struct("u", "left_out").alias("w")))
+
+
+def close_matches(weights: DataFrame, norms: DataFrame, threshold: float = 0.5, per_group: int = POSTINGS_PER_GROUP) -> DataFrame:
+    """The left-right pairs whose cosine, rounded to 9 decimals, is at least ``threshold`` (above 0, at most 1).
+
+    Only pairs that share one of their rarer tokens are formed, and only those whose shared rare tokens and a
+    bound on all others can reach the threshold are scored over all tokens.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    unit = checkpoint(weights.join(norms.where(F.col("norm") > 0), ["catalog", "id"])
+                             .select("catalog", "id", "token", (F.col("weight") / F.col("norm")).alias("u")))
+    rare = checkpoint(_likely_to_matter(unit, threshold))
+    l, r = _salted_sides(_postings(rare, "left", "left_id", "w"), _postings(rare, "right", "right_id", "w"), per_group)
+    most = F.sum(F.col("w_l.u") * F.col("w_r.u")) + F.greatest(F.max("w_l.left_out"), F.max("w_r.left_out"))
+    candidates = (l.join(r, ["token", "_sl", "_sr"]).groupBy("left_id", "right_id").agg(most.alias("most"))
+                  .where(F.col("most") >= threshold - 1e-9).select("left_id", "right_id"))
+    scored = (candidates.join(_postings(unit, "left", "left_id", "u"), "left_id")
+              .join(_postings(unit, "right", "right_id", "u"), ["right_id", "token"])
+              .groupBy("left_id", "right_id").agg(F.sum(F.col("u_l") * F.col("u_r")).alias("similarity")))
+    return scored.where(F.round("similarity", 9) >= threshold)
+
+
+def best_threshold(sweep: DataFrame) -> float | None:
+    """The lowest threshold with the highest F1, compared at 9 decimals; None when no F1 is defined."""
+    best = sweep.where("f1 IS NOT NULL").orderBy(F.round("f1", 9).desc(), "threshold").limit(1).collect()
+    return best[0]["threshold"] if best else None
+
+
+def entities(records: DataFrame, similar: DataFrame, threshold: float | None, bins: int = 100) -> DataFrame:
+    """``catalog, id, entity, records``: records that links join, directly or through others, are one entity.
+
+    A pair of ``similar`` is linked when its score bin is at least that of ``threshold``. ``entity`` is the smallest
+    "<catalog>:<id>" among its records; ``records`` is their number. Without a threshold nothing is linked.
+    """
+    name = lambda catalog, record: F.concat(F.lit(catalog + ":"), F.col(record))
+    linked = F.lit(False) if threshold is None else score_bin(F.col("similarity"), bins) >= round(threshold * bins)
+    links = similar.where(linked).select(name("left", "left_id").alias("u"), name("right", "right_id").alias("v"))
+    found = checkpoint(smallest_reachable(links), "entities")
+    own = records.select("catalog", "id", F.concat_ws(":", "catalog", "id").alias("node"))
+    named = own.join(found, "node", "left").select("catalog", "id", F.coalesce("component", "node").alias("entity"))
+    sizes = found.groupBy(F.col("component").alias("entity")).agg(F.count("*").alias("records"))
+    return join_groups(named, sizes, "entity", "records").select("catalog", "id", "entity", F.coalesce("records", F.lit(1)).cast("bigint").alias("records"))
+
+
+def price_comparison(matches: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each left record of ``matches`` beside its best right one, with both prices and their difference.
+
+    ``prices`` holds ``catalog, id, amount, currency``. The best match has the highest similarity at 9 decimals, then
+    the smallest id. Prices in different currencies have no difference; a missing currency equals only itself.
+    """
+    best = F.min_by(F.struct("right_id", "similarity"), F.struct((-F.round("similarity", 9)).alias("falling"), "right_id"))
+    pairs = matches.groupBy("left_id").agg(best.alias("b")).select("left_id", "b.right_id", "b.similarity")
+    for side in ("left", "right"):
+        own = prices.where(F.col("catalog") == side).select(
+            F.col("id").alias(f"{side}_id"), F.col("amount").alias(f"{side}_price"), F.lower("currency").alias(f"{side}_currency"))
+        pairs = pairs.join(own, f"{side}_id", "left")
+    same = F.col("left_currency").eqNullSafe(F.col("right_currency"))
+    return pairs.select("left_id", "right_id", "similarity", "left_price", "right_price",
+                        F.when(same, F.col("right_price") - F.col("left_price")).alias("difference"))
+
+
 def common_tokens(tokens: DataFrame, per_group: int = POSTINGS_PER_GROUP) -> DataFrame:
     """Left-right pairs sharing at least one token, with the sorted distinct shared tokens."""
     index = inverted_index(tokens)

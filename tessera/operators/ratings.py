@@ -7,16 +7,20 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tessera.operators.ranking import top_k
+from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.splits import TRAIN_VALIDATION_TEST_6_2_2, assign_split
 from tessera.operators.topk_scores import top_k_unrated
+from tessera.session import checkpoint
 
 RATING_KEY = ("user_id", "item_id")
 
+# Ratings of one user that meet each other in one join group.
+RATINGS_PER_GROUP = 1_000
+
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user, item): the latest ``rated_at``, ties to the larger ``line_id``.
@@ -111,6 +115,36 @@ def unrated_items(current: DataFrame, titles: DataFrame, users: DataFrame | None
     return grid.join(current.select(*RATING_KEY), list(RATING_KEY), "left_anti")
 
 
+def similar_items(current: DataFrame, titles: DataFrame, min_ratings: int = 75, k: int = 20,
+                  per_group: int = RATINGS_PER_GROUP) -> DataFrame:
+    """For each titled item with at least ``min_ratings`` ratings the ``k`` most similar such items:
+    ``item_id, rank, similar_item_id, title, similarity``.
+
+    Similarity is the cosine of both items' ratings over all users. A user's ratings meet in pairs; those of a user
+    who rated very much are cut into groups of about ``per_group``, and every two groups meet in a task of their own.
+    """
+    items = current.groupBy("item_id").agg(F.count("*").alias("_n"), F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
+    items = checkpoint(items.where(F.col("_n") >= min_ratings).join(titles, "item_id").select("item_id", "length", "title"), "items")
+    groups = F.ceil(F.count("*").over(Window.partitionBy("user_id")) / F.lit(per_group)).cast("int")
+    rated = current.join(items.select("item_id"), "item_id", "left_semi").select("user_id", "item_id", "rating", groups.alias("groups"))
+    rated = rated.withColumn("own", F.pmod(F.xxhash64("item_id"), "groups").cast("int"))
+    cells = rated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).select(
+        "user_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+        F.struct("item_id", "rating", "own").alias("r"))
+    a, b = cells.withColumnRenamed("r", "a"), cells.withColumnRenamed("r", "b")
+    here = (F.least("a.own", "b.own") == F.col("low")) & (F.greatest("a.own", "b.own") == F.col("high"))
+    dots = (a.join(b, ["user_id", "low", "high"]).where(here & (F.col("a.item_id") < F.col("b.item_id")))
+            .groupBy(F.col("a.item_id").alias("one"), F.col("b.item_id").alias("two")).agg(F.sum(F.col("a.rating") * F.col("b.rating")).alias("dot")))
+    for side in ("one", "two"):
+        dots = dots.join(items.select(F.col("item_id").alias(side), F.col("length").alias(f"length_{side}")), side)
+    scores = dots.withColumn("similarity", F.col("dot") / (F.col("length_one") * F.col("length_two")))
+    both = scores.select(F.explode(F.array(F.struct(F.col("one").alias("item_id"), F.col("two").alias("similar_item_id"), "similarity"),
+                                           F.struct(F.col("two").alias("item_id"), F.col("one").alias("similar_item_id"), "similarity"))).alias("s")).select("s.*")
+    best = top_k_per_group(both, k, ["item_id"], [F.round("similarity", 9).desc(), F.col("similar_item_id").asc()])
+    return (best.join(items.select(F.col("item_id").alias("similar_item_id"), "title"), "similar_item_id")
+            .select("item_id", "rank", "similar_item_id", "title", "similarity"))
+
+
 def als(rank: int, iterations: int = 5, reg: float = 0.1, seed: int = 5, blocks: int = 10) -> ALS:
     """Explicit-feedback alternating least squares; unseen users or items get no prediction.
 
@@ -124,7 +158,23 @@ def als(rank: int, iterations: int = 5, reg: float = 0.1, seed: int = 5, blocks:
                coldStartStrategy="drop").setPredictionCol("prediction")
 
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def fit_als(train: DataFrame, rank: int, **fit_args) -> ALSModel | None:
+    """The factorization of ``train``, or None without any rating."""
+    return None if train.isEmpty() else als(rank, **fit_args).fit(train)
+
+
+def factors(model: ALSModel | None, side: str, spark: SparkSession) -> DataFrame:
+    """``id, factors`` of every "user" or "item" that the model knows."""
+    if model is None:
+        return spark.createDataFrame([], "id int, factors array<double>")
+    known = model.userFactors if side == "user" else model.itemFactors
+    return known.select("id", F.col("features").cast("array<double>").alias("factors"))
+
+
+def predict(model: ALSModel | None, pairs: DataFrame) -> DataFrame:
+    """Add ``prediction`` to the pairs whose user and item the model knows."""
+    if model is None:
+        return pairs.limit(0).withColumn("prediction", F.lit(None).cast("double"))
     return model.transform(pairs).withColumn("prediction", F.col("prediction").cast("double"))
 
 
@@ -135,7 +185,7 @@ def rank_search(split: DataFrame, ranks: Sequence[int] = (4, 8, 12), **fit_args)
     models, scores = {}, []
     try:
         for r in ranks:
-            models[r] = als(r, **fit_args).fit(train)
+            models[r] = fit_als(train, r, **fit_args)
             err = rmse(validation, predict(models[r], validation.select(*RATING_KEY)),
                        predicted_col="prediction").first()["rmse"]
             scores.append((r, err))
@@ -157,7 +207,7 @@ def valid_user_ratings(rows: DataFrame) -> DataFrame:
                 .where("user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 0.5 AND 5").distinct())
 
 
-def refit_with_user(split: DataFrame, user_ratings: DataFrame, rank: int, **fit_args) -> DataFrame:
+def refit_with_user(split: DataFrame, user_ratings: DataFrame, rank: int | None, **fit_args) -> DataFrame:
     """Fit the train rows plus ``user_ratings`` at ``rank`` and score the test rows and the new ones.
 
     ``split, ratings, rmse`` for "test" and "new_user"; only rows whose user and item were trained
@@ -165,7 +215,7 @@ def refit_with_user(split: DataFrame, user_ratings: DataFrame, rank: int, **fit_
     """
     cols = [*RATING_KEY, "rating"]
     train = split.where(F.col("split") == "train").select(*cols).unionByName(user_ratings.select(*cols))
-    model = als(rank, **fit_args).fit(train)
+    model = fit_als(train, rank, **fit_args)
     rows = (split.where(F.col("split") == "test").select(*cols, "split")
                  .unionByName(user_ratings.select(*cols, F.lit("new_user").alias("split"))))
     scores = predict(model, rows).groupBy("split").agg(
@@ -174,7 +224,7 @@ def refit_with_user(split: DataFrame, user_ratings: DataFrame, rank: int, **fit_
     return names.join(scores, "split", "left").select("split", F.coalesce("ratings", F.lit(0)).cast("bigint").alias("ratings"), "rmse")
 
 
-def recommend(model: ALSModel, current: DataFrame, titles: DataFrame, min_ratings: int = 75,
+def recommend(model: ALSModel | None, current: DataFrame, titles: DataFrame, min_ratings: int = 75,
               k: int = 20, block: int = 2048) -> DataFrame:
     """Top ``k`` predicted titled items per training user among items with at least
     ``min_ratings`` current ratings that the user has not rated.
@@ -183,9 +233,9 @@ def recommend(model: ALSModel, current: DataFrame, titles: DataFrame, min_rating
     items at a time.
     """
     often = current.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_ratings)
-    factors = F.col("features").cast("array<double>").alias("factors")
-    items = (model.itemFactors.select(F.col("id").alias("item_id"), factors)
+    spark = current.sparkSession
+    items = (factors(model, "item", spark).withColumnRenamed("id", "item_id")
                   .join(often.select("item_id"), "item_id").join(titles.select("item_id"), "item_id", "left_semi"))
-    users = model.userFactors.select(F.col("id").alias("user_id"), factors)
+    users = factors(model, "user", spark).withColumnRenamed("id", "user_id")
     return (top_k_unrated(users, items, current, k, block).join(titles, "item_id")
             .select("user_id", "rank", "item_id", "title", "prediction"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import linkage as ops
 from tessera.session import checkpoint, work_path
-from tessera.sources.catalog import catalog_records, catalog_title, match_pairs, parse_match_lines, parse_product_lines
+from tessera.sources.catalog import catalog_prices, catalog_records, catalog_title, match_pairs, parse_match_lines, parse_product_lines
 from tessera.sources.quarantine import write_by_status
 from tessera.sources.tables import read_table
 
@@ -139,6 +139,31 @@ def similarity_join(spark, data_dir):
     return linkage(spark, data_dir).similar()
 
 
+def catalog_close_matches(spark, data_dir, threshold: float = 0.5):
+    """Left-right pairs whose similarity reaches ``threshold``."""
+    run = linkage(spark, data_dir)
+    weights = run.weights()
+    return ops.close_matches(weights, run.norms(weights), threshold)
+
+
+def catalog_price_comparison(spark, data_dir):
+    """From raw catalogs to the price of each left record beside that of its best right match (ingest included)."""
+    lines = write_by_status(parse_product_lines(read_table(spark, data_dir, "product_lines")), work_path(spark, "catalog_lines"))
+    tokens = checkpoint(ops.record_tokens(catalog_records(lines), read_table(spark, data_dir, "stop_words")))
+    run = Linkage(tokens, _matches(spark, data_dir))
+    weights = run.weights()
+    return ops.price_comparison(ops.close_matches(weights, run.norms(weights)), catalog_prices(lines))
+
+
+def catalog_entity_resolution(spark, data_dir):
+    """From raw catalogs and known matches to one entity per product: records linked at the threshold that
+    recovers the known matches best. The table is written and read back."""
+    run = linkage(spark, data_dir, ingest=True)
+    similar = checkpoint(run.similar())
+    threshold = ops.best_threshold(ops.threshold_sweep(ops.gold_pair_scores(run.matches, similar), similar))
+    return checkpoint(ops.entities(run.records, similar, threshold), "entities")
+
+
 def all_pairs_similarity(spark, data_dir):
     run = linkage(spark, data_dir)
     return ops.all_pairs_similarity(run.records, run.similar())
@@ -272,3 +297,17 @@ pr AS (SELECT k, tp, fp, fn,
          CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall FROM counts)
 SELECT k / 100 AS threshold, tp, fp, fn, precision, recall,
        CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM pr"""
+CATALOG_CLOSE_MATCHES_SQL = f"SELECT * FROM ({SIMILARITY_JOIN_SQL}) WHERE round(similarity, 9) >= 0.5"
+CATALOG_PRICE_COMPARISON_SQL = f"""
+WITH matches AS ({CATALOG_CLOSE_MATCHES_SQL}),
+best AS (SELECT left_id, right_id, similarity FROM matches
+         QUALIFY row_number() OVER (PARTITION BY left_id ORDER BY round(similarity, 9) DESC, right_id) = 1),
+lines AS (SELECT catalog, line_id, regexp_extract(line, '^(.+),"(.+)",(.*),(.*),(.*)', ['id', 'a', 'b', 'c', 'price']) AS g
+          FROM product_lines WHERE regexp_matches(line, '^(.+),"(.+)",(.*),(.*),(.*)')),
+priced AS (SELECT catalog, replace(g.id, '"', '') AS id,
+                  regexp_extract(arg_min(trim(replace(g.price, '"', '')), line_id), '^([0-9]+(?:\\.[0-9]+)?)(?:\\s+([A-Za-z]+))?$', ['amount', 'currency']) AS p
+           FROM lines WHERE g.id <> '"id"' GROUP BY 1, 2),
+prices AS (SELECT catalog, id, TRY_CAST(p.amount AS DOUBLE) AS amount, lower(p.currency) AS currency FROM priced)
+SELECT left_id, right_id, similarity, l.amount AS left_price, r.amount AS right_price,
+       CASE WHEN l.currency = r.currency THEN r.amount - l.amount END AS difference
+FROM best JOIN prices l ON l.catalog = 'left' AND l.id = left_id JOIN prices r ON r.catalog = 'right' AND r.id = right_id"""

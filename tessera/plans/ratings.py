@@ -94,14 +94,12 @@ def unrated_items(spark, data_dir):
 def als_fit(spark, data_dir, ranks=(4, 8, 12)):
     """User and item factors of the factorization of the train split at each rank."""
     train = _split(spark, data_dir).where(F.col("split") == "train")
-    out = None
+    out = spark.createDataFrame([], "rank int, side string, id int, features array<double>")
     for r in ranks:
-        model = ops.als(r).fit(train)
-        part = (model.userFactors.select(F.lit(r).alias("rank"), F.lit("user").alias("side"), "id",
-                                         F.col("features").cast("array<double>").alias("features"))
-                .unionByName(model.itemFactors.select(F.lit(r).alias("rank"), F.lit("item").alias("side"), "id",
-                                                      F.col("features").cast("array<double>").alias("features"))))
-        out = part if out is None else out.unionByName(part)
+        model = ops.fit_als(train, r)
+        for side in ("user", "item"):
+            out = out.unionByName(ops.factors(model, side, spark).select(
+                F.lit(r).alias("rank"), F.lit(side).alias("side"), "id", F.col("factors").alias("features")))
     return checkpoint(out)
 
 
@@ -114,9 +112,9 @@ def als_test_rmse(spark, data_dir):
     split = _split(spark, data_dir)
     _, models, best = ops.rank_search(split)
     test = split.where(F.col("split") == "test")
-    als_err = ops.rmse(test, ops.predict(models[best], test.select("user_id", "item_id")),
+    als_err = ops.rmse(test, ops.predict(models.get(best), test.select("user_id", "item_id")),
                        predicted_col="prediction").first()["rmse"]
-    mean_err = ops.mean_rating_baseline(split).where(F.col("split") == "test").first()["rmse"]
+    mean_err = ops.mean_rating_baseline(split).where(F.col("split") == "test").agg(F.first("rmse")).first()[0]
     return spark.createDataFrame([("als", als_err), ("mean", mean_err)], "model string, test_rmse double")
 
 
@@ -129,10 +127,17 @@ def rating_recommendations(spark, data_dir, min_ratings: int = 75, k: int = 20):
     split = checkpoint(ops.rating_split(current))
     _, models, best = ops.rank_search(split)
     path = work_path(spark, "recommendations")
-    ops.recommend(models[best], current, titles, min_ratings, k).write.parquet(path)
+    ops.recommend(models.get(best), current, titles, min_ratings, k).write.parquet(path)
     return spark.read.parquet(path)
 
 
+def similar_items(spark, data_dir, min_ratings: int = 75, k: int = 20):
+    """From raw ratings and titles to the ``k`` items most similar to each item (ingest included)."""
+    table = ops.RatingTable(spark, work_path(spark, "current_ratings"))
+    current = table.merge(ingest_ratings(spark, data_dir)).select("user_id", "item_id", "rating")
+    return ops.similar_items(current, ingest_items(spark, data_dir), min_ratings, k)
+
+
 def add_user_ratings(spark, data_dir):
     """Refit the factorization with a new user's ratings at the rank chosen on validation, and
     return its error on the test split and on the new ratings."""
@@ -197,3 +202,12 @@ RATING_RMSE_SQL = _ratings_sql(
 UNRATED_ITEMS_SQL = _ratings_sql(
     "SELECT u.user_id, t.item_id FROM (SELECT DISTINCT user_id FROM current) u CROSS JOIN titles t "
     "WHERE NOT EXISTS (SELECT 1 FROM current c WHERE c.user_id = u.user_id AND c.item_id = t.item_id)")
+SIMILAR_ITEMS_SQL = _ratings_sql("""
+, items AS (SELECT item_id, title, sqrt(sum(rating * rating)) AS length FROM current JOIN titles USING (item_id)
+          GROUP BY item_id, title HAVING count(*) >= 75),
+pairs AS (SELECT a.item_id, b.item_id AS similar_item_id, sum(a.rating * b.rating) AS dot FROM current a JOIN current b USING (user_id)
+          WHERE a.item_id <> b.item_id GROUP BY ALL),
+scores AS (SELECT p.item_id, similar_item_id, j.title, dot / (i.length * j.length) AS similarity
+           FROM pairs p JOIN items i ON i.item_id = p.item_id JOIN items j ON j.item_id = p.similar_item_id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_item_id) AS INTEGER) AS rank,
+       similar_item_id, title, similarity FROM scores QUALIFY rank <= 20""")

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.evaluation import with_once
+from tessera.functions.text import strip_ascii_space
 
 # Record pattern with greedy groups (not a CSV parser); ``(?d)`` makes '.' stop only at
 # line feeds, as in Python.
 CATALOG_PATTERN = r'(?d)^(.+),"(.+)",(.*),(.*),(.*)'
 CATALOG_HEADER_ID = '"id"'
 
+PRICE_PATTERN = r"^([0-9]+(?:\.[0-9]+)?)(?:[ \t\r\n\x0B\f]+([A-Za-z]+))?$"
+
 MATCH_PATTERN = r"(?d)^(.+),(.+)"
 MATCH_HEADER_ID = '"idLeft"'
 
@@ -49,6 +52,15 @@ def catalog_title(line: Column) -> Column:
     return F.regexp_extract(line, CATALOG_PATTERN, 2)
 
 
+def catalog_prices(parsed: DataFrame, line_col: str = "line") -> DataFrame:
+    """``catalog, id, amount, currency`` of every record, from the line that the record is taken from. A price
+    reads like 12, 12.50 or 12.50 gbp; both columns are null for any other, the currency also where none is given."""
+    price = strip_ascii_space(F.translate(F.regexp_extract(line_col, CATALOG_PATTERN, 5), '"', ""))
+    first = parsed.where(F.col("status") == "valid").groupBy("catalog", "id").agg(F.min(F.struct("line_id", price.alias("price"))).alias("_b"))
+    part = lambda i: F.nullif(F.regexp_extract("_b.price", PRICE_PATTERN, i), F.lit(""))
+    return first.select("catalog", "id", part(1).cast("double").alias("amount"), part(2).alias("currency"))
+
+
 def catalog_records(parsed: DataFrame) -> DataFrame:
     """One record per ``(catalog, id)``: the valid line with the smallest ``line_id`` wins."""
     best = (parsed.where(F.col("status") == "valid")

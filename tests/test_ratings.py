@@ -1,9 +1,14 @@
+import math
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as ops
+from tessera.plans import ratings as plan
 from tessera.sources.ratings import item_titles, parse_item_lines, parse_rating_lines
+from tests.oracle import assert_matches, duck
 
 
 def test_item_stats_goldens(spark):
@@ -143,3 +148,35 @@ def test_recommendations_equal_plain_scores_in_any_blocks(spark):
         got = ops.recommend(model, current, titles, min_ratings=3, k=4, block=block).collect()
         assert sorted(tuple(r)[:4] for r in got) == sorted(want)
         assert all(abs(r["prediction"] - u[r["user_id"]] @ v[r["item_id"]]) < 1e-9 for r in got)
+
+
+@pytest.mark.parametrize("per_group", [3, 1_000])
+def test_similar_items_with_a_user_who_rated_everything(spark, per_group):
+
+    rng = random.Random(4)
+    rated = {(0, i): float(rng.randint(1, 5)) for i in range(40)}
+    rated |= {(rng.randrange(1, 60), rng.randrange(40)): rng.randint(1, 10) / 2 for _ in range(300)}
+    current = spark.createDataFrame([(u, i, r) for (u, i), r in rated.items()], "user_id int, item_id int, rating double")
+    titles = spark.createDataFrame([(i, f"t{i}") for i in range(1, 41)], "item_id int, title string")
+    users = lambda i: {u: r for (u, j), r in rated.items() if i == j}
+    length = lambda i: math.sqrt(sum(r * r for r in users(i).values()))
+    items = [i for i in range(1, 40) if len(users(i)) >= 6]
+    want = set()
+    for i in items:
+        scores = {j: sum(r * users(j)[u] for u, r in users(i).items() if u in users(j)) / (length(i) * length(j)) for j in items if j != i}
+        for rank, j in enumerate(sorted(scores, key=lambda j: (-round(scores[j], 9), j))[:5], 1):
+            want.add((i, rank, j, f"t{j}", round(scores[j], 9)))
+    got = ops.similar_items(current, titles, min_ratings=6, k=5, per_group=per_group)
+    assert {(*r[:4], round(r[4], 9)) for r in got.collect()} == want
+
+
+def test_similar_items_match_sql(spark, medium_dir):
+    assert_matches(plan.similar_items(spark, medium_dir), duck(medium_dir), plan.SIMILAR_ITEMS_SQL)
+
+
+def test_no_training_ratings_give_null_errors(spark):
+    split = spark.createDataFrame([(1, 2, 3.0, "test"), (1, 3, 3.0, "validation")], "user_id int, item_id int, rating double, split string")
+    table, models, best = ops.rank_search(split)
+    assert [(r["rank"], r["validation_rmse"]) for r in table.collect()] == [(4, None), (8, None), (12, None)] and best is None
+    new = split.limit(0).select("user_id", "item_id", "rating")
+    assert {(r["split"], r["ratings"], r["rmse"]) for r in ops.refit_with_user(split, new, best).collect()} == {("test", 0, None), ("new_user", 0, None)}
