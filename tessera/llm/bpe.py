@@ -269,11 +269,15 @@ def encode_and_decode(docs: DataFrame, vocabulary_file: str | None = None) -> Da
     return rows.mapInArrow(work, "doc_id bigint, ids array<int>, decoded string")
 
 
-def encode_texts(docs: DataFrame, vocabulary_file: str | None = None, keep: list[str] | None = None) -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``ids``, in the order of the rows."""
+def encode_texts(docs: DataFrame, vocabulary_file: str | None = None, keep: list[str] | None = None,
+                 lexicon_from: DataFrame | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and ``ids``, in the order of the rows.
+
+    The frequent words come from ``lexicon_from`` (default: ``docs``). Where ``docs`` is costly to compute, name a
+    table of the same texts that isn't: the words are counted before anything is encoded."""
     keep = keep or ["doc_id"]
     rows = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.struct(*keep).alias("row"))
-    build = encoder_factory(rows, vocabulary_file)
+    build = encoder_factory(rows if lexicon_from is None else texts(lexicon_from), vocabulary_file)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = build()

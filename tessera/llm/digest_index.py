@@ -5,19 +5,22 @@ the stored content that a hit is verified against: the full SHA-256 of every liv
 document that stays for it. A digest that the filter doesn't know is new without any look at the
 content. A filter that overflows is built again with twice the buckets from the shard's stored keys.
 
-The index is a folder of versions. A change writes the next version and leaves the earlier ones as
-they are, so a task or a whole job that is lost can simply run again.
+The index is a folder of versions. A change writes new tables and, as its last step, names them as the next
+version; earlier ones stay as they are. A task or a whole job that is lost can therefore simply run again.
 """
 
 from __future__ import annotations
 
+import uuid
 from array import array
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import join_groups, table, texts
+from tessera.llm.tables import table, texts
+from tessera.operators.grouping import join_groups
 from tessera.session import checkpoint, work_path
 
 SLOTS = 4  # fingerprints in a bucket
@@ -27,6 +30,7 @@ FEWEST_SHARDS = 64
 
 FILTERS = "shard int, prints binary, keys binary"
 CONTENT = "shard int, digest binary, keep_id bigint, copies bigint"
+VERSIONS = "version int, folder string, shards int"
 
 
 class CuckooFilter:
@@ -157,11 +161,10 @@ def _delete(gone: pa.Table, stored: pa.Table) -> pa.Table:
     number = (gone if gone.num_rows else stored).column("shard")[0].as_py()
     shard = Shard(stored)
     keys = [filter_key(d) for d in gone.column("digest").to_pylist()]
-    left = list(shard.keys)
     for key in keys:
         shard.filter.delete(key)
-        left.remove(key)
-    shard.keys = array("Q", left)
+    ended = set(keys)
+    shard.keys = array("Q", [key for key in shard.keys if key not in ended])
     return pa.Table.from_pylist([shard.row(number)], pa.schema(list(_arrow_schema())[:3]))
 
 
@@ -174,10 +177,17 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, shard_rows: int = SHARD_ROWS):
-        self.spark, self.path, self.shard_rows, self.version, self.shards = spark, path, shard_rows, 0, 0
+        self.spark, self.path, self.shard_rows = spark, path, shard_rows
+        try:
+            last = spark.read.schema(VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("version")).first()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            last = None
+        self.version, self.folder, self.shards = last or (0, "", 0)
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}-{self.version}")
+        return self.spark.read.parquet(f"{self.path}/{self.folder}/{name}")
 
     def filters(self) -> DataFrame:
         return self._read("filters") if self.version else self.spark.createDataFrame([], FILTERS)
@@ -195,10 +205,12 @@ class DigestIndex:
         return rows.withColumn("shard", (part % self.shards).cast("int"))
 
     def _next(self, members: DataFrame, content: DataFrame, filters: DataFrame) -> None:
-        number = self.version + 1
+        folder = uuid.uuid4().hex
         for name, rows in (("members", members), ("content", content), ("filters", filters)):
-            rows.write.parquet(f"{self.path}/{name}-{number}")
-        self.version = number
+            rows.write.parquet(f"{self.path}/{folder}/{name}")
+        row = (self.version + 1, folder, self.shards)
+        self.spark.createDataFrame([row], VERSIONS).coalesce(1).write.mode("append").parquet(f"{self.path}/versions")
+        self.version, self.folder, _ = row
 
     def stored(self, rows: DataFrame) -> DataFrame:
         """The digests of ``rows`` (``digest, shard``) that are live: the filters rule out most others, and

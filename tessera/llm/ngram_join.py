@@ -23,9 +23,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.components import smallest_reachable
 from tessera.llm.hashing import byte_values, hash_words, mix, space_classes, text_slices
 from tessera.llm.tables import table, texts
+from tessera.operators.components import smallest_reachable
+from tessera.operators.grouping import join_groups
 from tessera.session import checkpoint
 
 FRAGMENTS_OF_A_PAIR = 8
@@ -353,8 +354,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, fragment_
                       .dropDuplicates(["set_key"]), "sets")
     groups = similar_groups(sets, percent).withColumnRenamed("node", "set_key")
     members = classes.where("n > 0").join(groups, "set_key", "left").withColumn("group", F.coalesce("component", "set_key"))
-    smallest = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    known = members.join(smallest, "group").select("set_key", "component_id")
+    smallest = members.groupBy("group").agg(F.min("first_id").alias("component_id"), F.count("*").alias("sets"))
+    known = join_groups(members, smallest, "group", "sets").select("set_key", "component_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return documents.join(known, "set_key", "left").select("doc_id", "n_shingles", component.alias("component_id"))
 

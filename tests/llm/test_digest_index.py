@@ -36,6 +36,7 @@ def test_insertions_and_deletions_keep_the_index_right(spark, tmp_path):
     first, second = made_up_rows(1), made_up_rows(2, 5000)
     index = DigestIndex(spark, f"file://{tmp_path}/index")
     index.insert(frame(first))
+    index = DigestIndex(spark, f"file://{tmp_path}/index")  # opened again
     index.insert(frame(second))
     live = dict(first + second)
     check = lambda: {(r[0], r[1], r[2], r[3], r[4].hex()) for r in index.groups().collect()} == plain_groups(live.items())

@@ -176,15 +176,36 @@ def test_audit_finds_exactly_the_damage(spark):
     assert archive_audit.audit_replicas(records, records).count() == 0
 
 
-def test_mix_stays_within_a_block_of_its_weights(spark):
-    weights = {"a": 0.5, "b": 0.3, "c": 0.2}
-    rows = spark.createDataFrame([(i, "abc"[i % 3]) for i in range(6000)], "doc_id bigint, source string")
-    shares = spark.createDataFrame(list(weights.items()), "source string, weight double")
-    turns = {r["turn"]: r["source"] for r in mixing.mix_sources(rows, shares, 16).select("turn", "source").distinct().collect()}
-    seen = dict.fromkeys(weights, 0)
-    for turn in range(240):
-        seen[turns[turn]] += 1
-        assert all(abs(seen[s] - w * (turn + 1)) < 1.05 for s, w in weights.items())
+@pytest.mark.parametrize("period", [250, 1000])
+def test_mix_stays_within_a_block_of_its_weights(spark, period):
+    sources = [f"s{i:02d}" for i in range(20)]
+    weights = dict(zip(sources, [0.5, *(0.5 * k / 190 for k in range(1, 20))]))  # one has half of the weight
+    shares = spark.createDataFrame([(s, w, 5000) for s, w in weights.items()], "source string, share double, turns int")
+    rows = mixing.block_turns(shares, F.col("turns"), period).collect()
+    turns = {r["turn"]: (r["source"], r["block"]) for r in rows}
+    assert len(turns) == len(rows) == 5000
+    seen = dict.fromkeys(sources, 0)
+    for turn in range(5000):
+        source, block = turns[turn]
+        assert block == seen[source]
+        seen[source] += 1
+        assert all(abs(seen[s] - w * (turn + 1)) < 1 for s, w in weights.items())
+
+
+def test_every_row_is_mixed_once_and_in_blocks(spark):
+    rows = spark.createDataFrame([(i, ["a", "b", None][i % 7 % 3], "x") for i in range(9000)], "doc_id bigint, source string, turn string")
+    shares = spark.createDataFrame([("a", 6.0), ("b", 3.0), ("", 1.0), ("unused", 5.0)], "source string, weight double")
+    got = sorted((r["position"], r["row"]["source"], r["row"]["doc_id"], r["turn"]) for r in mixing.mix_sources(rows, shares, 16).collect())
+    assert len({g[0] for g in got}) == len({g[2] for g in got}) == 9000
+    assert all(g[0] // 16 == g[3] for g in got)
+    seen = {"a": 0, "b": 0, None: 0}
+    for k, (_, source, _, _) in enumerate(got[:16 * 250], 1):
+        seen[source] += 1
+        if k % 16 == 0:
+            assert all(abs(seen[s] - w * k) < 16 for s, w in (("a", 0.6), ("b", 0.3), (None, 0.1)))
+    left = mixing.mix_sources(rows, shares.where("source != 'b'"), 16)
+    assert {r["position"] is None for r in left.where("source = 'b'").collect()} == {True}
+    assert left.where("source != 'b' and position is null").count() == 0
 
 
 def test_neighbours_reach_recall(spark):
