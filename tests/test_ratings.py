@@ -114,7 +114,6 @@ SQL_CASES = ["ratings_ingest", "items_ingest", "rating_upsert", "item_rating_sta
 @pytest.mark.parametrize("name", SQL_CASES)
 def test_matches_sql(spark, medium_dir, name):
     from tessera.plans import ratings as plan
-    from tests.oracle import assert_matches, duck
     assert_matches(getattr(plan, name)(spark, medium_dir), duck(medium_dir), getattr(plan, name.upper() + "_SQL"))
 
 
