@@ -6,13 +6,17 @@ model. Documents are then drawn without replacement in proportion to that ratio:
 noise to the logs and keeping the largest sums is such a draw, and needs no running totals.
 
 An insult or two hardly change the ratio of a long, well-written text. Words that stand in far more
-toxic than clean documents are therefore weighed on their own, and toxic texts take no part in the draw.
+toxic than clean documents are therefore weighed on their own. Inflected and compound words hide an insult
+from that, so it is also weighed how often words begin like those of toxic texts of the same language, for the
+length of the text. Toxic texts take no part in the draw.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,9 @@ MAX_LABELLED = 20_000
 # Log-likelihood ratio from which a word counts as typical of toxic texts: by chance, fewer than one
 # in 100,000 words reaches it.
 TOXIC_EVIDENCE = 20.0
+BEGINNING_BYTES = 5
+# Log of how much likelier a text's count of a beginning must be among toxic texts: 5 is 150 to 1.
+TOXIC_ODDS = 5.0
 
 
 # What a word begins with: a sign of its own kind, a digit, an upper- or lower-case letter, or a
@@ -94,10 +101,69 @@ def _plain_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return words.hashes, np.repeat(np.arange(len(words.counts)), words.counts)
 
 
-def toxic_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _beginnings(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the first bytes of every word, in lower case and apart for each language, and the words of each row."""
+    words = hash_words(data, offsets, word_sign_classes(), byte_values(fold_case=True))
+    folded = np.arange(256, dtype=np.uint64)
+    folded[65:91] += np.uint64(32)
+    first = np.zeros(len(words.starts), np.uint64)
+    for k in range(BEGINNING_BYTES):
+        has = words.lengths > k
+        first[has] = first[has] * np.uint64(256) + folded[data[words.starts[has] + k]]
+    languages = np.array([zlib.crc32((name or "").encode()) for name in rows.column("lang").to_pylist()], np.uint64)
+    return mix(first + (np.repeat(languages, words.counts) << np.uint64(40))), words.counts
+
+
+@dataclass
+class Habits:
+    """Word beginnings typical of toxic texts: sorted hashes, and how often a word of a toxic and of a clean text
+    of the language begins so."""
+    keys: np.ndarray
+    toxic: np.ndarray
+    clean: np.ndarray
+
+    def odds(self, rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each text, the log odds for toxic that its most telling beginning gives."""
+        best = np.zeros(rows.num_rows)
+        if not len(self.keys):
+            return best
+        h, counts = _beginnings(rows, data, offsets)
+        place = np.minimum(np.searchsorted(self.keys, h), len(self.keys) - 1)
+        found = np.flatnonzero(self.keys[place] == h)
+        owner = np.repeat(np.arange(len(counts)), counts)[found]
+        pairs, times = np.unique(owner * len(self.keys) + place[found], return_counts=True)
+        text, key = pairs // len(self.keys), pairs % len(self.keys)
+        toxic, clean = self.toxic[key], self.clean[key]
+        np.maximum.at(best, text, times * np.log(toxic / clean) - counts[text] * (toxic - clean))
+        return best
+
+
+def toxic_habits(single: DataFrame) -> Habits:
+    """Beginnings that ``single`` (``text, toxic, lang``, every text once) has clearly more often in toxic texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch):
+                h, counts = _beginnings(rows, data, offsets)
+                flags = np.repeat(np.asarray(rows.column("toxic")).astype(bool), counts)
+                languages = np.repeat(np.array([name or "" for name in rows.column("lang").to_pylist()], object), counts)
+                keys, first, at = np.unique(h, return_index=True, return_inverse=True)
+                yield pa.record_batch({"lang": pa.array(languages[first], pa.string()), "key": keys.view(np.int64),
+                                       "t": np.bincount(at[flags], minlength=len(keys)), "c": np.bincount(at[~flags], minlength=len(keys))})
+
+    counts = checkpoint(single.select("text", "toxic", "lang").mapInArrow(count, "lang string, key bigint, t bigint, c bigint")
+                        .groupBy("lang", "key").agg(F.sum("t").alias("t"), F.sum("c").alias("c")), "beginnings")
+    sizes = counts.groupBy("lang").agg(F.sum("t").alias("nt"), F.sum("c").alias("nc")).where("nt > 0 and nc > 0")
+    rates = counts.join(sizes, "lang").withColumn("toxic", F.expr("(t + 0.5D) / nt")).withColumn("clean", F.expr("(c + 0.5D) / nc"))
+    evidence = F.expr("2 * (t * ln(t / ((t + c) * (nt / (nt + nc)))) + if(c = 0, 0, c * ln(c / ((t + c) * (nc / (nt + nc))))))")
+    typical = sorted((r["key"] % (1 << 64), r["toxic"], r["clean"]) for r in rates.where("t > 0 and toxic > 1.3 * clean").where(evidence > 1.5 * TOXIC_EVIDENCE).collect())
+    keys, toxic, clean = zip(*typical) if typical else ((), (), ())
+    return Habits(np.array(keys, np.uint64), np.array(toxic, float), np.array(clean, float))
+
+
+def toxic_words(single: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted hashes of the words typical of toxic texts, and the log of how much more often a toxic
-    text of ``docs`` (``text, toxic``) holds each than a clean one. Copies of a text count once."""
-    single = checkpoint(docs.where("text is not null").dropDuplicates(["text", "toxic"]), "labelled-texts")
+    text of ``single`` (``text, toxic``, every text once) holds each than a clean one."""
     sizes = {r["toxic"]: r["count"] for r in single.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(True, 0), sizes.get(False, 0)
     if not toxic or not clean:
@@ -126,11 +192,11 @@ def toxic_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def score_texts(docs: DataFrame, ratios: np.ndarray, keep: list[str],
-                toxic: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(0))) -> DataFrame:
-    """The columns ``keep`` of every row, ``log_ratio``, the sum over the text's grams, and
-    ``toxicity``, the most that any of its words has in ``toxic``: a sum would condemn long texts for
-    many words that say little."""
-    schema = docs.select(*keep).schema.add("log_ratio", "double").add("toxicity", "double")
+                toxic: tuple[np.ndarray, np.ndarray], habits: Habits) -> DataFrame:
+    """The columns ``keep`` of every row, ``log_ratio``, the sum over the text's grams, ``toxicity``, the most
+    that any of its words has in ``toxic``, and ``odds``, the most that any beginning says: sums would
+    condemn long texts for many words that say little."""
+    schema = docs.select(*keep).schema.add("log_ratio", "double").add("toxicity", "double").add("odds", "double")
     words, weights = toxic
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,10 +210,10 @@ def score_texts(docs: DataFrame, ratios: np.ndarray, keep: list[str],
                     place = np.minimum(np.searchsorted(words, h), len(words) - 1)
                     found = np.flatnonzero(words[place] == h)
                     np.maximum.at(toxicity, of[found], weights[place[found]])
-                yield pa.record_batch([rows.column(c) for c in keep] + [pa.array(totals), pa.array(toxicity, pa.float64())],
-                                      names=[*keep, "log_ratio", "toxicity"])
+                yield pa.record_batch([rows.column(c) for c in keep] + [pa.array(x, pa.float64()) for x in (totals, toxicity, habits.odds(rows, data, offsets))],
+                                      names=[*keep, "log_ratio", "toxicity", "odds"])
 
-    return docs.select("text", *keep).mapInArrow(score, schema)
+    return docs.select("text", "lang", *keep).mapInArrow(score, schema)
 
 
 def _labelled(labels: DataFrame, most: int) -> DataFrame:
@@ -163,15 +229,17 @@ def _labelled(labels: DataFrame, most: int) -> DataFrame:
 
 
 def importance_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``doc_id, text_key, quality, log_ratio, toxicity`` of every row; ``quality`` only for held-out
+    """``doc_id, text_key, quality, log_ratio, toxicity, odds`` of every row; ``quality`` only for held-out
     labels."""
     known = F.broadcast(checkpoint(_labelled(labels, most_labelled), "labelled"))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit("").alias("lang")
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", lang, F.xxhash64("text").alias("text_key"))
     joined = rows.join(known, F.col("doc_id") == F.col("label_id"), "left")
     ratios = log_ratios(gram_counts(joined.withColumn("fitted", F.expr("quality = 1 and not held_out"))))
-    toxic = toxic_words(joined.where("not held_out").select("text", "toxic"))
+    fitted = joined.where("not held_out and text is not null").select("text", "toxic", "lang")
+    single = checkpoint(fitted.dropDuplicates(["text", "toxic"]), "labelled-texts")
     return score_texts(joined.withColumn("quality", F.expr("if(held_out, quality, null)")), ratios,
-                       ["doc_id", "text_key", "quality"], toxic)
+                       ["doc_id", "text_key", "quality"], toxic_words(single), toxic_habits(single))
 
 
 def _noise() -> F.Column:
@@ -210,10 +278,10 @@ def gumbel_top(scored: DataFrame, share: float, bins: int = 10_000) -> DataFrame
 
 def mark_toxic(scored: DataFrame, good_kept: float = 0.9995) -> DataFrame:
     """Add ``toxic``: true for rows above the toxicity that ``good_kept`` of the held-out good
-    documents stay within."""
+    documents stay within, and for those with odds of ``TOXIC_ODDS``."""
     good = sorted((r["toxicity"] for r in scored.where("quality = 1").select("toxicity").collect()), reverse=True)
     most = good[int((1 - good_kept) * len(good))] if good else 0.0
-    return scored.withColumn("toxic", F.col("toxicity") > most)
+    return scored.withColumn("toxic", (F.col("toxicity") > most) | (F.col("odds") > TOXIC_ODDS))
 
 
 def share_to_keep(scored: DataFrame, good_kept: float = 0.9995) -> float:
@@ -231,13 +299,13 @@ def quality_sample(docs: DataFrame, labels: DataFrame, share: float | None = Non
     """Judge every row of ``docs`` (``doc_id, text``): ``doc_id, text_key, log_ratio, key, kept``.
 
     ``labels`` holds ``doc_id, quality`` (1 is good) and may hold ``toxic`` (1 is toxic); good text is
-    good and not toxic. Toxic texts are never kept. Without ``share``, as many others are kept as reach
+    good and not toxic. Texts found toxic are never kept; ``docs`` may name their language in ``lang``, which helps to find them. Without ``share``, as many others are kept as reach
     the level of held-out good documents; the two limits together keep 99.9% of these. Null and empty texts have log ratio 0;
     repeated rows score and draw alike, and are kept or left together. Without labels everything
     is kept. An empty table gives no rows.
     """
     scored = mark_toxic(checkpoint(importance_scores(docs, labels), "importance"))
-    return gumbel_top(scored, share_to_keep(scored) if share is None else share).drop("quality", "toxicity", "toxic")
+    return gumbel_top(scored, share_to_keep(scored) if share is None else share).drop("quality", "toxicity", "odds", "toxic")
 
 
 def kept_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:

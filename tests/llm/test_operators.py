@@ -247,6 +247,19 @@ def test_quality_draw_rejects_well_written_toxic_texts(spark):
     assert toxic and not kept & toxic and len(kept & held_out) >= 0.99 * len(held_out - toxic)
 
 
+def test_toxic_texts_go_in_every_language(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
+    held_out = quality_sampling._labelled(labels, 20_000).where("held_out").select(F.col("label_id").alias("doc_id"))
+    judged = quality_sampling.quality_sample(labelled, labels).select("doc_id", "kept").join(held_out, "doc_id")
+    rows = judged.join(docs.select("doc_id", "lang"), "doc_id").join(labels, "doc_id").groupBy("lang").agg(
+        F.count_if(F.expr("toxic = 1")).alias("toxic"), F.count_if(F.expr("toxic = 1 and kept")).alias("missed"),
+        F.count_if(F.expr("toxic = 0 and quality = 1")).alias("clean"), F.count_if(F.expr("toxic = 0 and quality = 1 and not kept")).alias("lost")).collect()
+    assert len(rows) == 4
+    for r in rows:
+        assert r["missed"] <= max(0.1 * r["toxic"], 2) and r["lost"] <= 0.01 * r["clean"], r
+
+
 @pytest.mark.parametrize("run", [
     ngram_join.near_duplicates, line_rules.line_frequency_filter, license_scan.license_scan, personal_data.find_personal_data,
     bpe.encode_and_decode, lambda d: mixing.mix_sources(d, mixing.tempered_weights(d)),
