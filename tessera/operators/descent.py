@@ -2,7 +2,8 @@
 
 The least-squares gradient over a table is ``X^T X w - X^T y``, so one distributed pass
 (``tessera.operators.moments``) serves every iteration, every step size and every
-regularization value; the loops below only touch d x d NumPy arrays on the Spark driver.
+regularization value; the loops below only touch d x d NumPy arrays on the Spark driver. For vectors too
+long for that, ``tessera.operators.wide`` gives moments whose product with ``w`` is a pass over the rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from tessera.operators.moments import Moments
+from tessera.operators.wide import WideMoments
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class LinearModel:
         return np.append(self.weights, self.intercept)
 
 
-def rmse_from_moments(m: Moments, model: LinearModel) -> float | None:
+def rmse_from_moments(m: Moments | WideMoments, model: LinearModel) -> float | None:
     """Root mean squared error of ``w.x + b`` over the rows summarized by ``m``.
 
     NULL (None) for an empty table or a diverged, non-finite model.
@@ -34,13 +36,13 @@ def rmse_from_moments(m: Moments, model: LinearModel) -> float | None:
     a = m.augmented()
     w = model.augmented()
     with np.errstate(all="ignore"):
-        sse = float(w @ a.xtx @ w - 2.0 * (w @ a.xty) + a.yty)
+        sse = float(w @ a.product(w) - 2.0 * (w @ a.xty) + a.yty)
     if not math.isfinite(sse):
         return None
     return math.sqrt(max(sse, 0.0) / m.n)
 
 
-def plain_descent(m: Moments, iterations: int = 50, step: float = 1.0):
+def plain_descent(m: Moments | WideMoments, iterations: int = 50, step: float = 1.0):
     """Least squares without intercept: start at 0 and, for i = 0.., record the training
     RMSE, then ``w -= step / (n sqrt(i + 1)) * sum((w.x - y) x)``.
 
@@ -50,12 +52,12 @@ def plain_descent(m: Moments, iterations: int = 50, step: float = 1.0):
     curve = []
     for i in range(iterations):
         curve.append(rmse_from_moments(m, LinearModel(w, 0.0)))
-        grad = m.xtx @ w - m.xty
+        grad = m.product(w) - m.xty
         w = w - step / (max(m.n, 1) * math.sqrt(i + 1)) * grad  # without rows the gradient is 0
     return w, curve
 
 
-def ridge_descent(m: Moments, iterations: int = 500, step: float = 1.0, reg: float = 0.1,
+def ridge_descent(m: Moments | WideMoments, iterations: int = 500, step: float = 1.0, reg: float = 0.1,
                   initial_intercept: float = 1.0) -> LinearModel:
     """L2-regularized descent with an intercept that starts at 1.0 and is regularized.
 
@@ -68,7 +70,7 @@ def ridge_descent(m: Moments, iterations: int = 500, step: float = 1.0, reg: flo
     with np.errstate(all="ignore"):
         for t in range(1, iterations + 1):
             e = step / math.sqrt(t)
-            g = (a.xtx @ w - a.xty) / max(m.n, 1)
+            g = (a.product(w) - a.xty) / max(m.n, 1)
             w = w * (1.0 - e * reg) - e * g
     return LinearModel(w[:-1].copy(), float(w[-1]))
 

@@ -33,6 +33,10 @@ class Moments:
     def dim(self) -> int:
         return int(self.sum_x.shape[0])
 
+    def product(self, w: np.ndarray) -> np.ndarray:
+        """``X^T X w``."""
+        return self.xtx @ w
+
     def mean(self) -> np.ndarray:
         return self.sum_x / self.n
 
