@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from tessera.functions.metrics import log_loss
 from tessera.operators import clicks as ops
 from tessera.operators.logistic import LogisticModel, fit_logistic, score_logistic
+from tessera.operators.partitioned_logistic import fit_partitioned, score_partitioned
 from tessera.session import checkpoint, work_path
 from tessera.sources.clicks import parse_click_lines
 from tessera.sources.quarantine import write_by_status
 from tessera.sources.tables import read_table, spread
 
 ONE_HOT_FIT = dict(iterations=50, step=10.0, reg=1e-6)
+# Up to here an array of all weights takes 40 MB and travels with each iteration.
+MOST_DIRECT_FEATURES = 5_000_000
 GRID_STEPS = (1.0, 10.0)
 GRID_REGS = (1e-6, 1e-3)
 GRID_ITERATIONS = 500
@@ -70,13 +73,19 @@ def _data(spark, data_dir) -> ClickData:
     return ClickData(_rows(spark, data_dir))
 
 
-def fit_one_hot(data: ClickData) -> LogisticModel:
+def fit_one_hot(data: ClickData, most_direct: int = MOST_DIRECT_FEATURES) -> LogisticModel | DataFrame:
+    """The one-hot model. With more than ``most_direct`` features its weights are a table instead of an array; both
+    ways take the same steps."""
     train = data.one_hot().where(F.col("split") == "train")
+    if data.one_hot_size() > most_direct:
+        return fit_partitioned(train, **ONE_HOT_FIT)
     return fit_logistic(train, data.one_hot_size(), [(ONE_HOT_FIT["step"], ONE_HOT_FIT["reg"])],
                         ONE_HOT_FIT["iterations"])[0]
 
 
-def probabilities(encoded: DataFrame, model: LogisticModel, values_col: str | None = None) -> DataFrame:
+def probabilities(encoded: DataFrame, model: LogisticModel | DataFrame, values_col: str | None = None) -> DataFrame:
+    if isinstance(model, DataFrame):
+        return score_partitioned(encoded, model, ["line_id", "split", "label"], values_col=values_col)
     scored = score_logistic(encoded, [model], values_col=values_col, keep=("line_id", "split"))
     return scored.select("line_id", "split", "label", F.get(F.col("probabilities"), 0).alias("probability"))
 
@@ -143,6 +152,8 @@ def feature_sparsity(spark, data_dir):
 
 def logistic_fit(spark, data_dir):
     model = fit_one_hot(_data(spark, data_dir))
+    if isinstance(model, DataFrame):
+        return model.select(F.col("feature").cast("int").alias("index"), "weight")
     rows = [(i, float(w)) for i, w in enumerate(model.weights)] + [(-1, model.intercept)]
     return spark.createDataFrame(rows, "index int, weight double")
 
