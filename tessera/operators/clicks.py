@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_mod
 from tessera.functions.metrics import log_loss
+from tessera.operators.grouping import join_groups
 from tessera.operators.ordering import dense_index, running_totals
 from tessera.operators.splits import TRAIN_VALIDATION_TEST_80_10_10, assign_split
+from tessera.session import checkpoint
 
 HASH_BUCKETS = 2 ** 15
 
@@ -114,3 +116,33 @@ def roc_curve(scored: DataFrame, score_col: str = "probability", label_col: str
     return cum.select("score",
                       F.try_divide(F.col("pos_cum").cast("double"), tot_pos.cast("double")).alias("tpr"),
                       F.try_divide(F.col("neg_cum").cast("double"), tot_neg.cast("double")).alias("fpr"))
+
+
+def feature_importance(encoded: DataFrame, dictionary: DataFrame, weights: DataFrame, bound: float = 20.0) -> DataFrame:
+    """``feature_id, log_loss, full_log_loss``: how well the model does on the validation rows when one field of the rows
+    tells nothing, and when nothing is missing.
+
+    A field's contribution to a row is the weight of its category. It is replaced by the field's mean contribution to
+    the train rows. ``weights`` holds ``index, weight`` with the intercept as index -1. Both losses are null without
+    validation rows.
+    """
+    rows = encoded.where(F.col("split").isin("train", "validation"))
+    intercept = weights.where("index = -1").agg(F.sum("weight")).collect()[0][0] or 0.0
+    known = dictionary.select("index", "feature_id").join(weights, "index").join(feature_counts(rows), "index")
+    entries = join_groups(rows.select("line_id", "split", "label", F.explode_outer("indices").alias("index")), known, "index", "rows")
+    part = F.when(F.col("feature_id").isNotNull(), F.struct("feature_id", "weight"))
+    parts = checkpoint(entries.groupBy("line_id", "split", "label").agg(
+        F.map_from_entries(F.collect_list(part)).alias("parts"), (F.coalesce(F.sum("weight"), F.lit(0.0)) + intercept).alias("margin")), "contributions")
+    train = parts.where("split = 'train'")
+    sums = train.select(F.explode("parts").alias("feature_id", "weight")).groupBy("feature_id").agg(F.sum("weight").alias("total"))
+    # One value for each field of the input format.
+    means = dictionary.select("feature_id").distinct().join(sums, "feature_id", "left").select(
+        "feature_id", (F.coalesce("total", F.lit(0.0)) / max(train.count(), 1)).alias("mean"))
+    fields = [F.struct(F.lit(r["feature_id"]).alias("feature_id"), F.lit(r["mean"]).alias("mean")) for r in means.collect()]
+    if not fields:
+        return encoded.sparkSession.createDataFrame([], "feature_id int, log_loss double, full_log_loss double")
+    loss = lambda margin: log_loss(1 / (1 + F.exp(-F.greatest(F.least(margin, F.lit(bound)), F.lit(-bound)))), F.col("label"))
+    changed = parts.where("split = 'validation'").select("label", "margin", "parts", F.inline(F.array(*fields)))
+    without = F.col("margin") - F.coalesce(F.try_element_at("parts", F.col("feature_id")), F.lit(0.0)) + F.col("mean")
+    losses = changed.groupBy("feature_id").agg(F.avg(loss(without)).alias("log_loss"), F.avg(loss(F.col("margin"))).alias("full_log_loss"))
+    return means.select("feature_id").join(losses, "feature_id", "left")

@@ -9,8 +9,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.arrays import (array_sum, literal_matrix, mat_vec, series_mean, sum_by_block, sum_by_phase,
+from tessera.functions.arrays import (array_sum, dot, literal_matrix, mat_vec, series_mean, sum_by_block, sum_by_phase,
                                      with_scalar)
+from tessera.functions.evaluation import with_once
+from tessera.operators.components import smallest_reachable
+from tessera.operators.grouping import join_groups
+from tessera.session import checkpoint
 
 
 def rescale_series(pixels: DataFrame) -> DataFrame:
@@ -53,6 +57,27 @@ def series_mean_by_position(scaled: DataFrame) -> DataFrame:
                   .groupBy(F.col("position").cast("int").alias("position")).agg(F.avg("v").alias("mean")))
 
 
+def correlated_regions(pixels: DataFrame, correlation: float = 0.5) -> DataFrame:
+    """``x, y, region_x, region_y, pixels``: regions of neighbouring pixels whose series rise and fall together.
+
+    Pixels that differ by 1 in one coordinate are linked when the Pearson correlation of their series, rounded to 9
+    decimals, is at least ``correlation``; chains of links of any length make one region, named by its pixel with the
+    smallest x, then y. A constant series has no links. Each series meets two neighbours, never the whole image.
+    """
+    single = pixels.groupBy("x", "y").agg(F.min("series").alias("series"))
+    varied = single.where(F.array_min("series") != F.array_max("series"))
+    centered = with_once(varied.select(F.struct("x", "y").alias("at"), "series"), with_scalar(F.col("series"), series_mean(F.col("series")), lambda v, m: v - m), "c")
+    unit = checkpoint(centered.select("at", with_scalar(F.col("c"), F.sqrt(dot(F.col("c"), F.col("c"))), lambda v, n: v / n).alias("unit")), "unit-series")
+    beside = F.explode(F.array(*[F.struct((F.col("at.x") + dx).alias("x"), (F.col("at.y") + dy).alias("y")) for dx, dy in ((1, 0), (0, 1))]))
+    near = unit.select(F.col("at").alias("u"), F.col("unit").alias("first"), beside.alias("at")).join(unit, "at")
+    links = near.where(F.round(dot(F.col("first"), F.col("unit")), 9) >= correlation).select("u", F.col("at").alias("v"))
+    found = checkpoint(smallest_reachable(links), "regions")
+    named = single.select(F.struct("x", "y").alias("node")).join(found, "node", "left").select("node", F.coalesce("component", "node").alias("region"))
+    sizes = found.groupBy(F.col("component").alias("region")).agg(F.count("*").alias("pixels"))
+    return join_groups(named, sizes, "region", "pixels").select(
+        "node.x", "node.y", F.col("region.x").alias("region_x"), F.col("region.y").alias("region_y"), F.coalesce("pixels", F.lit(1)).cast("bigint").alias("pixels"))
+
+
 def center_vectors(scaled: DataFrame, mean: np.ndarray) -> DataFrame:
     m = F.array(*[F.lit(float(v)) for v in mean])
     return scaled.select("x", "y", F.zip_with("series", m, lambda v, mu: v - mu).alias("centered"))

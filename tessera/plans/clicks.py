@@ -150,14 +150,24 @@ def feature_sparsity(spark, data_dir):
                                 data.hashed().where(F.col("split") == "train"))
 
 
-def logistic_fit(spark, data_dir):
-    model = fit_one_hot(_data(spark, data_dir))
+def _weight_table(spark, model: LogisticModel | DataFrame) -> DataFrame:
+    """``index, weight``, the intercept as index -1."""
     if isinstance(model, DataFrame):
         return model.select(F.col("feature").cast("int").alias("index"), "weight")
     rows = [(i, float(w)) for i, w in enumerate(model.weights)] + [(-1, model.intercept)]
     return spark.createDataFrame(rows, "index int, weight double")
 
 
+def logistic_fit(spark, data_dir):
+    return _weight_table(spark, fit_one_hot(_data(spark, data_dir)))
+
+
+def click_feature_importance(spark, data_dir):
+    """From raw click rows to the validation log loss of the one-hot model when one field tells nothing."""
+    data = ClickData(ingest_clicks(spark, data_dir))
+    return ops.feature_importance(data.one_hot(), data.dictionary(), _weight_table(spark, fit_one_hot(data)))
+
+
 def click_probability(spark, data_dir):
     data = _data(spark, data_dir)
     return probabilities(data.one_hot(), fit_one_hot(data))

@@ -69,6 +69,11 @@ def _scored(scaled: DataFrame, fits) -> DataFrame:
                   .select("variant", "x", "y", "scores"))
 
 
+def pixel_regions(spark, data_dir, correlation: float = 0.5):
+    """From raw pixel lines to regions of the image whose activity rises and falls together (ingest included)."""
+    return ops.correlated_regions(ingest_pixels(spark, data_dir), correlation)
+
+
 def pixels_ingest(spark, data_dir):
     return ingest_pixels(spark, data_dir)
 
