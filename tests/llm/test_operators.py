@@ -138,11 +138,50 @@ def test_masked_texts_keep_columns_and_nulls(docs):
 
 def test_license_phrases_and_notices(spark):
     notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
-    rows = [(1, "x Apache License, Version 2.0; under the MIT license"), (2, notice), (3, None), (4, "the license of cc")]
-    got = {r["doc_id"]: r for r in license_scan.license_scan(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
-    assert (got[1]["n_base"], got[1]["first_word"], got[1]["last_word"], got[1]["base_labels"]) == (2, 1, 6, "apache-2,mit")
-    assert (got[2]["base_labels"], got[2]["labels"]) == ("", "mit") and got[2]["score"] > 0.7
-    assert (got[3]["n_words"], got[3]["first_word"], got[4]["labels"]) == (0, None, "")
+    rows = [("x Apache License, Version 2.0; under the MIT license", "apache-2,mit"), (notice, "mit"), (None, ""), ("the license of cc", ""),
+            (notice.replace("free of", "entirely free of"), "mit"), (notice.replace("hereby ", "").replace("software", "program"), "mit"),
+            ("# SPDX-License-Identifier: GPL-3.0-only", "gpl-3"), ("under the GNU General Public License v3", "gpl-3"),
+            ("software free of charge, a copy of this software", ""), ("granted free of charge", ""), ("license " * 3000, ""),
+            ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "bsd")]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in license_scan.license_scan(docs).collect()}
+    assert [got[i]["labels"] for i in range(len(rows))] == [labels for _, labels in rows]
+    assert (got[0]["n_base"], got[0]["first_word"], got[0]["last_word"], got[0]["base_labels"]) == (2, 1, 6, "apache-2,mit")
+    assert got[1]["base_labels"] == "" and got[1]["score"] > 0.99 and (got[2]["n_words"], got[2]["first_word"]) == (0, None)
+
+
+def test_license_phrases_equal_plain_search(spark):
+    rng = random.Random(12)
+    words = [*"under the mit license apache version 2 by cc nc MIT License 20 ücc".split(), "Under the MIT", "Apache License", "CC-BY", "cc by nc"]
+    rows = [(i, "".join(rng.choice(words) + rng.choice([" ", ", ", "-", "\n"]) for _ in range(rng.randrange(90)))) for i in range(400)]
+    low, word = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    want = set()
+    for i, text in rows:
+        found = word.findall(text.translate(low))
+        places = [(k, label) for label, phrase in license_scan.PHRASES for k in range(len(found)) if found[k:k + len(phrase.split())] == phrase.split()]
+        starts = [k for k, _ in places]
+        want.add((i, len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places}))))
+    got = license_scan.license_scan(spark.createDataFrame(rows, "doc_id bigint, text string")).drop("labels", "score")
+    assert {tuple(r) for r in got.collect()} == want and sum(w[2] for w in want) > 100
+
+
+def test_line_rule_counts_equal_plain_ones(spark):
+    rng = random.Random(13)
+    lines = ["a b c", "a b c ", "#x $ <b>", "", "  ", "ü | & 5%", "one two three four", "* [y]"]
+    rows = [(i, "\n".join(rng.choice(lines) for _ in range(rng.randrange(40)))) for i in range(300)] + [(900, None), (901, "w " * 60), (902, "a\r\nb")]
+    want = set()
+    for i, text in rows:
+        text = text or ""
+        words = WORDS.findall(text)
+        split = [line for line in text.split("\n") if WORDS.search(line)]
+        windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        often = {w for w in windows if windows.count(w) > 1}
+        repeated = {k + j for k, w in enumerate(windows) if w in often for j in range(3)}
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        want.add((i, len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(split) - len(set(split)), len(repeated), failed))
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id bigint, text string, source string")
+    got = line_rules.line_frequency_filter(docs).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert {tuple(r) for r in got.collect()} == want
 
 
 def test_tokens_equal_the_library(docs):
