@@ -35,7 +35,8 @@ class DatedTables:
         return uuid.uuid4().hex
 
     def write(self, load: str, name: str, rows: DataFrame) -> None:
-        rows.write.partitionBy("date").parquet(f"{self.path}/{name}/load={load}")
+        # Few files for each date; Spark splits what is too large for one.
+        rows.hint("rebalance", "date").write.partitionBy("date").parquet(f"{self.path}/{name}/load={load}")
 
     def commit(self, load: str, dates: Iterable[datetime.date]) -> None:
         """Let everything that ``load`` wrote count; it holds rows of these ``dates``."""
