@@ -98,14 +98,17 @@ def _salted_sides(left: DataFrame, right: DataFrame, per_group: int):
 
     A posting picks a group of its own side by its id and is copied to every group of the other
     side, so each left-right pair meets in exactly one group. A side with few postings causes no
-    copies of the other one.
+    copies of the other one. Only the tokens that are cut are looked up, which are few enough to be broadcast
+    unless the catalogs are huge; the postings then don't move for it.
     """
     groups = lambda name: F.ceil(F.count(F.lit(1)) / F.lit(per_group)).cast("int").alias(name)
-    cuts = left.groupBy("token").agg(groups("_gl")).join(right.groupBy("token").agg(groups("_gr")), "token")
+    cuts = (left.groupBy("token").agg(groups("_gl")).join(right.groupBy("token").agg(groups("_gr")), "token")
+            .where((F.col("_gl") > 1) | (F.col("_gr") > 1)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda id_name, n: F.pmod(F.xxhash64(id_name), F.col(n)).cast("int")
-    l = left.join(cuts, "token").withColumn("_sl", own("left_id", "_gl")).withColumn("_sr", every("_gr"))
-    r = right.join(cuts, "token").withColumn("_sr", own("right_id", "_gr")).withColumn("_sl", every("_gl"))
+    cut = lambda side: side.join(cuts, "token", "left").fillna(1, ["_gl", "_gr"])
+    l = cut(left).withColumn("_sl", own("left_id", "_gl")).withColumn("_sr", every("_gr"))
+    r = cut(right).withColumn("_sr", own("right_id", "_gr")).withColumn("_sl", every("_gl"))
     return l.drop("_gl", "_gr"), r.drop("_gl", "_gr")
 
 
