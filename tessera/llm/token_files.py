@@ -1,10 +1,10 @@
 """Write token ids to compact files and read them back.
 
 Ids are coded in blocks that know nothing of each other: each starts with fresh models and carries a
-checksum, so a damaged block harms no other. Within a block three models look at the ids so far.
-Those of order two and one predict the next id from the last two or the last one; that of order zero
-knows how large ids tend to be. How often each model was right lately sets the mixture by which a
-range coder narrows its interval. All blocks of a segment take each step together, as arrays.
+checksum, so a damaged block harms no other. Within a block three models look at the ids so far:
+order zero counts them, orders one and two guess the next from the last one or two. An arithmetic
+coder works with the mixture of their probabilities, whose shares follow what each model was worth
+in like cases. All blocks of a segment take each step together, as arrays.
 """
 
 from __future__ import annotations
@@ -24,154 +24,186 @@ from tessera.session import work_path
 
 BLOCK_IDS = 4096
 SEGMENT_IDS = 1 << 22  # ids coded together; sets the memory of a task
+MAX_ID_BITS = 20  # the model of order zero counts every id of the vocabulary
+_COUNTS = 1 << 27  # about as many counts are held at a time
 
-_TOP, _BOTTOM = np.uint32(1 << 24), np.uint32(1 << 16)
-_SLOTS_1, _SLOTS_2 = 1 << 10, 1 << 11
-_LIMIT = 1 << 12  # counts are halved when they add up to this
-_PLAIN_BITS = 15  # bits without a model that are coded in one step
+_WORD = np.uint64(32)
+_LOW_WORD = np.uint64(0xFFFFFFFF)
+_SLOTS_1, _SLOTS_2 = 1 << 11, 1 << 12
+_SHARES = 1 << 10  # the shares of the three models add up to this
+_SEEN = 128  # what one occurrence of an id adds to its count; the start values add up to about 1300 times that
+_RATE = 1 / 24  # how fast shares follow what the models were worth
 
 
 class _Coder:
-    """Range coders of many blocks side by side; ``data`` is written or read. Sums of unsigned
-    32-bit integers wrap around, as the coder needs them to."""
-
-    def __init__(self, lanes: int, data: np.ndarray, reading: bool):
-        self.low, self.range = np.zeros(lanes, np.uint32), np.full(lanes, 0xFFFFFFFF, np.uint32)
-        self.data, self.reading = data.reshape(-1), reading
-        self.at = np.arange(lanes) * data.shape[1]
-        self.starts = self.at.copy()
-        self.code = np.zeros(lanes, np.uint32)
+    """Range coders of many blocks side by side, for the first ``n`` of which each call works.
+
+    An interval is moved out by a word of 32 bits once it is narrower than that. If it then lies
+    across a word's edge, only the larger side of it is used on.
+    """
+
+    def __init__(self, data: np.ndarray, reading: bool):
+        lanes = len(data)
+        self.low, self.span = np.zeros(lanes, np.uint64), np.full(lanes, 0xFFFFFFFFFFFFFFFF, np.uint64)
+        self.data, self.reading, self.at = data, reading, np.zeros(lanes, np.int64)
         if reading:
-            for _ in range(4):
-                self.code = (self.code << np.uint32(8)) | self.data[self.at]
-                self.at += 1
+            self.code = (data[:, 0].astype(np.uint64) << _WORD) | data[:, 1]
+            self.at += 2
 
-    def share(self, who: np.ndarray | slice, total: np.ndarray) -> np.ndarray:
+    def position(self, n: int, total: int) -> np.ndarray:
         """For reading: where in 0..total-1 the code stands."""
-        return np.minimum((self.code[who] - self.low[who]) // (self.range[who] // total), total - np.uint32(1))
-
-    def narrow(self, who: np.ndarray | slice, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        """Keep the part ``start, size`` of ``total`` of the interval, then move out settled bytes."""
-        width = self.range[who] // total
-        low, span = self.low[who] + start * width, size * width
-        move = np.flatnonzero(((low ^ (low + span)) < _TOP) | (span < _BOTTOM))
+        width = self.span[:n] // np.uint64(total)
+        return np.minimum((self.code[:n] - self.low[:n]) // width, np.uint64(total - 1)).astype(np.int32)
+
+    def narrow(self, n: int, start: np.ndarray, size: np.ndarray, total: int) -> None:
+        """Keep the part ``start, size`` of ``total`` of each interval."""
+        low, span = self.low[:n], self.span[:n]
+        width = span // np.uint64(total)
+        low += start.astype(np.uint64) * width
+        np.multiply(size.astype(np.uint64), width, out=span)
+        move = np.flatnonzero(span <= _LOW_WORD)
         if len(move):
-            code, at = self.code[who], self.at[who]
-            while len(move):
-                l, s, a = low[move], span[move], at[move]
-                # an interval too small across a byte's edge is cut off at the edge
-                s = np.where((l ^ (l + s)) < _TOP, s, (np.uint32(0) - l) & (_BOTTOM - np.uint32(1)))
-                if self.reading:
-                    code[move] = (code[move] << np.uint32(8)) | self.data[a]
-                else:
-                    self.data[a] = l >> np.uint32(24)
-                at[move] = a + 1
-                l, s = l << np.uint32(8), s << np.uint32(8)
-                low[move], span[move] = l, s
-                move = move[((l ^ (l + s)) < _TOP) | (s < _BOTTOM)]
-            self.code[who], self.at[who] = code, at
-        self.low[who], self.range[who] = low, span
-
-    def finish(self) -> None:
-        for _ in range(4):
-            self.data[self.at] = self.low >> np.uint32(24)
-            self.low = self.low << np.uint32(8)
-            self.at += 1
-
-
-def _adaptive(coder: _Coder, who: np.ndarray | slice, counts: np.ndarray, row: np.ndarray, symbol: np.ndarray | None) -> np.ndarray:
-    """Code one symbol of each block by the counts in its row, and learn it."""
-    ends = np.cumsum(counts[row], axis=1, dtype=np.uint32)
-    total = ends[:, -1].copy()
-    if symbol is None:
-        symbol = (ends <= coder.share(who, total)[:, None]).sum(axis=1)
-    flat = row * counts.shape[1] + symbol
-    size = counts.reshape(-1)[flat].astype(np.uint32)
-    coder.narrow(who, ends.reshape(-1)[np.arange(len(row)) * counts.shape[1] + symbol] - size, size, total)
-    counts.reshape(-1)[flat] += 24
-    full = row[total >= _LIMIT]
-    if len(full):
-        counts[full] = (counts[full] >> 1) | 1
-    return symbol
-
-
-def _plain(coder: _Coder, who: np.ndarray, value: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Code the lowest ``bits`` of ``value`` as they are; for reading, ``value`` is ignored."""
-    read = np.zeros(len(who), np.uint32)
-    while bits.any():
-        take = np.minimum(bits, _PLAIN_BITS)
-        bits = bits - take
-        total = np.uint32(1) << take.astype(np.uint32)
-        part = coder.share(who, total) if coder.reading else (value >> bits.astype(np.uint32)) & (total - np.uint32(1))
-        coder.narrow(who, part, np.ones(len(who), np.uint32), total)
-        read = (read << take.astype(np.uint32)) | part
-    return read
+            l, s = low[move], span[move]
+            beyond = np.where((l >> _WORD) != ((l + s - np.uint64(1)) >> _WORD), (l + s) & _LOW_WORD, np.uint64(0))
+            upper = beyond > s - beyond
+            l, s = np.where(upper, l + s - beyond, l), np.where(upper, beyond, s - beyond)
+            at = self.at[move]
+            if self.reading:
+                self.code[move] = (self.code[move] << _WORD) | self.data[move, at]
+            else:
+                self.data[move, at] = l >> _WORD
+            self.at[move] = at + 1
+            low[move], span[move] = l << _WORD, s << _WORD
+
+    def finish(self) -> list[bytes]:
+        """One more word names a point of each interval; zeros follow when it is read."""
+        self.data[np.arange(len(self.at)), self.at] = (self.low + _LOW_WORD) >> _WORD
+        return [row[:end + 1].tobytes() for row, end in zip(self.data, self.at)]
+
+
+def _start_values(id_bits: int) -> np.ndarray:
+    """Counts that ids have before any is seen, as a tree of sums: node 1 holds all ids, nodes 2k and
+    2k + 1 the halves of node k. Vocabularies tend to list frequent ids first."""
+    tree = np.zeros(2 << id_bits, np.int32)
+    tree[1 << id_bits:] = 1 + (1 << 14) // (np.arange(1 << id_bits) + 64)
+    for level in range(id_bits - 1, -1, -1):
+        tree[1 << level:2 << level] = tree[2 << level:4 << level].reshape(-1, 2).sum(axis=1)
+    return tree
+
+
+def _guess(table: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id that last followed a context, and how often in a row it did: 1 to 3, 0 for never."""
+    entry = table[slot]
+    return entry >> 2, entry & 3
 
 
 def _run(ids: np.ndarray, lengths: np.ndarray, coder: _Coder, id_bits: int) -> None:
     """Code (or, when reading, fill in) ``ids[block, step]`` for all blocks at once; only the last
-    block may be shorter. ``id_bits`` is the number of bits of the largest id."""
-    lanes = len(lengths)
-    one, two = np.zeros(lanes * _SLOTS_1, np.uint32), np.zeros(lanes * _SLOTS_2, np.uint32)
-    right = np.ones((lanes * 4, 3), np.uint16)  # by what the predictions are worth: known, agreeing
-    magnitude = np.ones((lanes, id_bits + 1), np.uint16)
+    block may be shorter.
+
+    All ids lie side by side in ascending order. Each takes the share of the order-zero model times
+    its part of the counts, and the whole share of a higher model if that one guesses it.
+    """
+    lanes, leaves = len(lengths), 1 << id_bits
+    start_values = _start_values(id_bits)
+    seen = np.zeros(2 * leaves * lanes, np.uint16)  # blocks side by side: common ids are common in all of them
+    one, two = np.zeros(lanes * _SLOTS_1, np.int32), np.zeros(lanes * _SLOTS_2, np.int32)
+    worth = np.full((2, lanes * 32), 0.3)  # of both guesses, by how often they held and whether they agree
     last, before = np.zeros(lanes, np.uint32), np.zeros(lanes, np.uint32)
+    levels = np.arange(id_bits + 1, dtype=np.int32)[:, None]
     for step in range(int(lengths[0])):
         n = lanes if lengths[-1] > step else lanes - 1
-        who, every = np.arange(n), slice(0, n)
+        lane = np.arange(n, dtype=np.int32)
         a, b = last[:n], before[:n]
-        slot1 = who * _SLOTS_1 + (a * np.uint32(0x9E3779B1) >> np.uint32(22))
-        slot2 = who * _SLOTS_2 + (((a * np.uint32(0x85EBCA6B)) ^ (b * np.uint32(0xC2B2AE35))) * np.uint32(0x9E3779B1) >> np.uint32(21))
-        guess1, guess2 = one[slot1], two[slot2]  # id + 1, 0 for none
-        context = who * 4 + (guess2 > 0) * 2 + (guess1 == guess2)
+        slot1 = lane * _SLOTS_1 + (a * np.uint32(0x9E3779B1) >> np.uint32(21))
+        slot2 = lane * _SLOTS_2 + (((a * np.uint32(0x85EBCA6B)) ^ (b * np.uint32(0xC2B2AE35))) * np.uint32(0x9E3779B1) >> np.uint32(20))
+        (guess1, held1), (guess2, held2) = _guess(one, slot1), _guess(two, slot2)
+        context = lane * 32 + held2 * 8 + held1 * 2 + (guess1 == guess2)
+        worth1, worth2 = worth[0, context], worth[1, context]
+        share1 = np.where(held1 > 0, (worth1 * 1000).astype(np.int32) + 1, 0)
+        share2 = np.where(held2 > 0, (worth2 * 1000).astype(np.int32) + 1, 0)
+        share0 = _SHARES - share1 - share2
+        counted = int(start_values[1]) + _SEEN * step
+        total = counted * _SHARES
+        mass1, mass2 = share1 * counted, share2 * counted
+
+        def below(ids: np.ndarray) -> np.ndarray:
+            """Counts of all smaller ids: the left halves beside the right ones on the way down."""
+            node = (ids + leaves) >> levels[:-1]
+            odd = node & 1
+            node -= odd
+            return (odd * (start_values.take(node) + _SEEN * seen.take(node * lanes + lane).astype(np.int32))).sum(axis=0, dtype=np.int32)
+
         if coder.reading:
-            model = _adaptive(coder, every, right, context, None)
-            value = np.where(model == 2, guess2, guess1)
+            position, found = coder.position(n, total), np.full(n, -1, np.int32)
+            ascending = guess1 <= guess2
+            for guess, mass in ((np.minimum(guess1, guess2), np.where(ascending, mass1, mass2)),
+                                (np.maximum(guess1, guess2), np.where(ascending, mass2, mass1))):
+                past = position - share0 * below(guess)
+                found = np.where((found < 0) & (past >= 0) & (past < mass), guess, found)
+                position = np.where(past >= mass, position - mass, position)
+            rest, node = position // share0, np.ones(n, np.int32)  # without the guesses, only counts are left
+            for _ in range(id_bits):
+                node *= 2
+                left = start_values.take(node) + _SEEN * seen.take(node * lanes + lane).astype(np.int32)
+                right = rest >= left
+                rest -= left * right
+                node += right
+            value = np.where(found < 0, node - leaves, found)
+            ids[:n, step] = value
         else:
-            value = ids[:n, step] + np.uint32(1)
-            model = np.where(value == guess2, 2, np.where(value == guess1, 1, 0))
-            _adaptive(coder, every, right, context, model)
-        rest = np.flatnonzero(model == 0)
-        if len(rest):
-            plain = value[rest] - np.uint32(1)
-            bits = _adaptive(coder, rest, magnitude, rest, None if coder.reading else np.frexp(plain.astype(np.float64))[1].astype(np.int64))
-            low = _plain(coder, rest, plain, np.maximum(bits - 1, 0))
-            if coder.reading:  # the highest bit is known from the magnitude
-                value[rest] = low + (np.uint32(1) << bits.astype(np.uint32) >> np.uint32(1)) + np.uint32(1)
-        if coder.reading:
-            ids[:n, step] = value - np.uint32(1)
-        one[slot1] = value
-        two[slot2] = value
+            value = ids[:n, step].astype(np.int32)
+        path = ((value + leaves) >> levels) * lanes + lane
+
+        part0 = share0 * (start_values[value + leaves] + _SEEN * seen[path[0]].astype(np.int32))
+        hit1, hit2 = guess1 == value, guess2 == value
+        part1, part2 = mass1 * hit1, mass2 * hit2
+        size = part0 + part1 + part2
+        coder.narrow(n, share0 * below(value) + mass1 * (guess1 < value) + mass2 * (guess2 < value), size, total)
+
+        seen[path] += 1
+        worth[0, context] = worth1 + (part1 / size - worth1) * _RATE
+        worth[1, context] = worth2 + (part2 / size - worth2) * _RATE
+        one[slot1] = value << 2 | np.where(hit1, np.minimum(held1 + 1, 3), 1)
+        two[slot2] = value << 2 | np.where(hit2, np.minimum(held2 + 1, 3), 1)
         before[:n] = a
         last[:n] = value
 
 
-def encode_blocks(ids: np.ndarray, id_bits: int = 31) -> list[bytes]:
+def _groups(blocks: int, id_bits: int) -> list[range]:
+    """Blocks to be coded side by side, so that their counts take some hundred megabytes at most."""
+    if not 1 <= id_bits <= MAX_ID_BITS:
+        raise ValueError(f"ids must be below 2^{MAX_ID_BITS}")
+    groups = max(1, round(blocks * (2 << id_bits) / _COUNTS))
+    cuts = [blocks * i // groups for i in range(groups + 1)]
+    return [range(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
+
+
+def _lengths(group: range, count: int) -> np.ndarray:
+    return np.minimum(BLOCK_IDS, count - np.arange(group.start, group.stop) * BLOCK_IDS)
+
+
+def encode_blocks(ids: np.ndarray, id_bits: int = 16) -> list[bytes]:
     """Code ids below 2^id_bits in blocks of ``BLOCK_IDS``; the last may be shorter."""
-    lanes = -(-len(ids) // BLOCK_IDS)
-    if not lanes:
-        return []
-    grid = np.zeros(lanes * BLOCK_IDS, np.uint32)
-    grid[:len(ids)] = ids
-    lengths = np.full(lanes, BLOCK_IDS)
-    lengths[-1] = len(ids) - (lanes - 1) * BLOCK_IDS
-    coder = _Coder(lanes, np.zeros((lanes, 6 * int(lengths[0]) + 16), np.uint8), reading=False)
-    _run(grid.reshape(lanes, BLOCK_IDS), lengths, coder, id_bits)
-    coder.finish()
-    return [coder.data[start:end].tobytes() for start, end in zip(coder.starts, coder.at)]
-
-
-def decode_blocks(blocks: list[bytes], count: int, id_bits: int = 31) -> np.ndarray:
+    grid = np.zeros((-(-len(ids) // BLOCK_IDS), BLOCK_IDS), np.uint32)
+    grid.reshape(-1)[:len(ids)] = ids
+    blocks = []
+    for group in _groups(len(grid), id_bits):
+        lengths = _lengths(group, len(ids))
+        coder = _Coder(np.zeros((len(group), int(lengths[0]) + 4), "<u4"), reading=False)  # one word a step at most
+        _run(grid[group.start:group.stop], lengths, coder, id_bits)
+        blocks += coder.finish()
+    return blocks
+
+
+def decode_blocks(blocks: list[bytes], count: int, id_bits: int = 16) -> np.ndarray:
     """The ``count`` ids that ``encode_blocks`` coded with the same ``id_bits``."""
-    if not blocks:
-        return np.zeros(0, np.uint32)
-    data = np.zeros((len(blocks), max(map(len, blocks)) + 8), np.uint8)
-    for row, block in zip(data, blocks):
-        row[:len(block)] = np.frombuffer(block, np.uint8)
-    lengths = np.full(len(blocks), BLOCK_IDS)
-    lengths[-1] = count - (len(blocks) - 1) * BLOCK_IDS
     grid = np.zeros((len(blocks), BLOCK_IDS), np.uint32)
-    _run(grid, lengths, _Coder(len(blocks), data, reading=True), id_bits)
+    for group in _groups(len(blocks), id_bits):
+        data = np.zeros((len(group), max(len(blocks[i]) for i in group) // 4 + 4), "<u4")
+        for row, i in zip(data, group):
+            row[:len(blocks[i]) // 4] = np.frombuffer(blocks[i], "<u4")
+        _run(grid[group.start:group.stop], _lengths(group, count), _Coder(data, reading=True), id_bits)
     return grid.reshape(-1)[:count]
 
 

@@ -202,6 +202,36 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.parametrize("id_bits", [1, 7, 16, 18])
+def test_token_blocks_stand_alone(id_bits, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_IDS", 64)
+    rng = np.random.default_rng(id_bits)
+    for count in (0, 1, 2, 63, 64, 65, 1000):
+        ids = np.minimum(rng.geometric(0.01, count), 2 ** id_bits - 1).astype(np.uint32)
+        ids[:count // 5] = rng.integers(0, 2 ** id_bits, count // 5)
+        blocks = token_files.encode_blocks(ids, id_bits)
+        assert (token_files.decode_blocks(blocks, count, id_bits) == ids).all()
+        for at, block in list(enumerate(blocks))[-3:]:
+            part = ids[at * 64:(at + 1) * 64]
+            assert (token_files.decode_blocks([block], len(part), id_bits) == part).all()
+
+
+def test_token_models_of_each_order_save_space():
+    rng, count = np.random.default_rng(1), 4000
+    size = lambda ids: len(token_files.encode_blocks(np.array(ids, np.uint32))[0])
+    few = rng.integers(0, 64, count)  # drawn at random: only counts help
+    chain, pairs = [0], [0, 1]
+    after_one, after_two = rng.permutation(64), rng.integers(0, 64, (64, 64))
+    for i in range(1, count):  # the last id, or the last two, tell the next but for one in eight
+        chain.append(after_one[chain[-1]] if i % 8 else rng.integers(0, 64))
+    for i in range(2, count):
+        pairs.append(after_two[pairs[-2], pairs[-1]] % 8 if i % 8 else rng.integers(0, 8))
+    eight = rng.integers(0, 8, count)
+    assert size(few) < 0.5 * size(rng.integers(0, 50_000, count))
+    assert size(chain) < 0.4 * size(few)
+    assert size(pairs) < 0.6 * size(eight)
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://h/{i}", "page " * (i % 50)) for i in range(300)] + [(7, None, None)], "page_id bigint, url string, html string")
     records = archive_audit.pack_records(pages, 100)
