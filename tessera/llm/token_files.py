@@ -25,7 +25,7 @@ from tessera.session import work_path
 BLOCK_IDS = 4096
 SEGMENT_IDS = 1 << 22  # ids coded together; sets the memory of a task
 MAX_ID_BITS = 20  # the model of order zero counts every id of the vocabulary
-_COUNTS = 1 << 27  # about as many counts are held at a time
+_COUNTS = 1 << 26  # about as many counts are held at a time
 
 _WORD = np.uint64(32)
 _LOW_WORD = np.uint64(0xFFFFFFFF)
@@ -81,18 +81,65 @@ class _Coder:
         return [row[:end + 1].tobytes() for row, end in zip(self.data, self.at)]
 
 
-def _start_values(id_bits: int) -> np.ndarray:
-    """Counts that ids have before any is seen, as a tree of sums: node 1 holds all ids, nodes 2k and
-    2k + 1 the halves of node k. Vocabularies tend to list frequent ids first."""
-    tree = np.zeros(2 << id_bits, np.int32)
-    tree[1 << id_bits:] = 1 + (1 << 14) // (np.arange(1 << id_bits) + 64)
-    for level in range(id_bits - 1, -1, -1):
-        tree[1 << level:2 << level] = tree[2 << level:4 << level].reshape(-1, 2).sum(axis=1)
-    return tree
+class _Counts:
+    """How often each block had each id so far, in a tree with 16 branches a node. Before any is seen,
+    small ids count more: vocabularies tend to list frequent ones first."""
+
+    def __init__(self, lanes: int, id_bits: int):
+        depth = -(-id_bits // 4)
+        self.lanes, self.depth = lanes, depth
+        self.first = np.array([(16 ** d - 1) // 15 for d in range(depth + 1)], np.int32)[:, None]  # node of each level
+        self.shift = np.arange(4 * depth - 4, -1, -4, dtype=np.int32)[:, None]
+        self.start = (1 + (1 << 14) // (np.arange(16 ** depth) + 64)).astype(np.int32)
+        self.start_below = np.cumsum(self.start, dtype=np.int32) - self.start
+        self.total = int(self.start.sum())
+        level, levels = self.start, []
+        for _ in range(depth):
+            levels.insert(0, level.reshape(-1, 16))
+            level = levels[0].sum(axis=1, dtype=np.int32)
+        self.start_nodes = np.concatenate(levels)
+        # the same node of all blocks side by side: common ids are common in all of them
+        self.seen = np.zeros((len(self.start_nodes) * lanes, 16), np.uint16)
+
+    def _places(self, ids: np.ndarray, lane: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        branch = ids >> self.shift
+        return (self.first[:-1] + (branch >> 4)) * self.lanes + lane, branch & 15
+
+    def of(self, ids: np.ndarray, lane: np.ndarray) -> np.ndarray:
+        leaf = ((self.first[-2, 0] + (ids >> 4)) * self.lanes + lane) * 16 + (ids & 15)
+        return self.start.take(ids) + _SEEN * self.seen.reshape(-1).take(leaf).astype(np.int32)
+
+    def below(self, ids: np.ndarray, lane: np.ndarray) -> np.ndarray:
+        """Counts of all smaller ids."""
+        node, branch = self._places(ids, lane)
+        smaller = (np.arange(16) < branch[:, :, None]).astype(np.uint16)
+        return self.start_below.take(ids) + _SEEN * np.einsum("dnb,dnb->n", self.seen.take(node, axis=0), smaller).astype(np.int32)
+
+    def find(self, place: np.ndarray, lane: np.ndarray, without: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """The id in whose counts ``place`` lies, when all stand in ascending order, and the counts of
+        all smaller ids. The ids ``without``, given with their counts, are left out."""
+        ids, row, rest = np.zeros(len(place), np.int32), np.arange(len(place)), place
+        ends = np.zeros((len(place), 17), np.int32)
+        for first, shift in zip(self.first[:-1, 0], self.shift[:, 0]):
+            node = first + ids
+            branches = self.start_nodes.take(node, axis=0) + _SEEN * self.seen.take(node * self.lanes + lane, axis=0).astype(np.int32)
+            for other, count in without:
+                branch = other >> shift
+                branches[row, branch & 15] -= count * (branch >> 4 == ids)
+            np.cumsum(branches, axis=1, out=ends[:, 1:])
+            branch = (ends[:, 1:16] <= rest[:, None]).sum(axis=1, dtype=np.int32)
+            rest = rest - ends[row, branch]
+            ids = ids * 16 + branch
+        return ids, place - rest
+
+    def add(self, ids: np.ndarray, lane: np.ndarray) -> None:
+        node, branch = self._places(ids, lane)
+        self.seen.reshape(-1)[(node * 16 + branch).ravel().astype(np.intp)] += 1
 
 
 def _guess(table: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The id that last followed a context, and how often in a row it did: 1 to 3, 0 for never."""
+    """The id that last followed a context, and how often in a row it did: 1 to 3. Before
+    anything followed, -1 and 0."""
     entry = table[slot]
     return entry >> 2, entry & 3
 
@@ -101,16 +148,14 @@ def _run(ids: np.ndarray, lengths: np.ndarray, coder: _Coder, id_bits: int) -> N
     """Code (or, when reading, fill in) ``ids[block, step]`` for all blocks at once; only the last
     block may be shorter.
 
-    All ids lie side by side in ascending order. Each takes the share of the order-zero model times
-    its part of the counts, and the whole share of a higher model if that one guesses it.
+    An id's part of the interval is the sum over the models of share times probability. The parts of
+    the guessed ids come first; those of all others follow in ascending order.
     """
-    lanes, leaves = len(lengths), 1 << id_bits
-    start_values = _start_values(id_bits)
-    seen = np.zeros(2 * leaves * lanes, np.uint16)  # blocks side by side: common ids are common in all of them
-    one, two = np.zeros(lanes * _SLOTS_1, np.int32), np.zeros(lanes * _SLOTS_2, np.int32)
+    lanes = len(lengths)
+    counts = _Counts(lanes, id_bits)
+    one, two = np.full(lanes * _SLOTS_1, -4, np.int32), np.full(lanes * _SLOTS_2, -4, np.int32)
     worth = np.full((2, lanes * 32), 0.3)  # of both guesses, by how often they held and whether they agree
     last, before = np.zeros(lanes, np.uint32), np.zeros(lanes, np.uint32)
-    levels = np.arange(id_bits + 1, dtype=np.int32)[:, None]
     for step in range(int(lengths[0])):
         n = lanes if lengths[-1] > step else lanes - 1
         lane = np.arange(n, dtype=np.int32)
@@ -118,52 +163,42 @@ def _run(ids: np.ndarray, lengths: np.ndarray, coder: _Coder, id_bits: int) -> N
         slot1 = lane * _SLOTS_1 + (a * np.uint32(0x9E3779B1) >> np.uint32(21))
         slot2 = lane * _SLOTS_2 + (((a * np.uint32(0x85EBCA6B)) ^ (b * np.uint32(0xC2B2AE35))) * np.uint32(0x9E3779B1) >> np.uint32(20))
         (guess1, held1), (guess2, held2) = _guess(one, slot1), _guess(two, slot2)
-        context = lane * 32 + held2 * 8 + held1 * 2 + (guess1 == guess2)
+        same = guess1 == guess2
+        context = lane * 32 + held2 * 8 + held1 * 2 + same
         worth1, worth2 = worth[0, context], worth[1, context]
         share1 = np.where(held1 > 0, (worth1 * 1000).astype(np.int32) + 1, 0)
         share2 = np.where(held2 > 0, (worth2 * 1000).astype(np.int32) + 1, 0)
         share0 = _SHARES - share1 - share2
-        counted = int(start_values[1]) + _SEEN * step
+        counted = counts.total + _SEEN * step
         total = counted * _SHARES
         mass1, mass2 = share1 * counted, share2 * counted
-
-        def below(ids: np.ndarray) -> np.ndarray:
-            """Counts of all smaller ids: the left halves beside the right ones on the way down."""
-            node = (ids + leaves) >> levels[:-1]
-            odd = node & 1
-            node -= odd
-            return (odd * (start_values.take(node) + _SEEN * seen.take(node * lanes + lane).astype(np.int32))).sum(axis=0, dtype=np.int32)
+        count1 = np.where((held1 > 0) & ~same, counts.of(guess1, lane), 0)
+        count2 = np.where(held2 > 0, counts.of(guess2, lane), 0)
+        part2 = mass2 + share0 * count2 + mass1 * same
+        guessed = mass1 + mass2 + share0 * (count1 + count2)
 
         if coder.reading:
-            position, found = coder.position(n, total), np.full(n, -1, np.int32)
-            ascending = guess1 <= guess2
-            for guess, mass in ((np.minimum(guess1, guess2), np.where(ascending, mass1, mass2)),
-                                (np.maximum(guess1, guess2), np.where(ascending, mass2, mass1))):
-                past = position - share0 * below(guess)
-                found = np.where((found < 0) & (past >= 0) & (past < mass), guess, found)
-                position = np.where(past >= mass, position - mass, position)
-            rest, node = position // share0, np.ones(n, np.int32)  # without the guesses, only counts are left
-            for _ in range(id_bits):
-                node *= 2
-                left = start_values.take(node) + _SEEN * seen.take(node * lanes + lane).astype(np.int32)
-                right = rest >= left
-                rest -= left * right
-                node += right
-            value = np.where(found < 0, node - leaves, found)
+            position = coder.position(n, total)
+            value = np.where(position < part2, guess2, guess1)
+            other = np.flatnonzero(position >= guessed).astype(np.int32)
+            left_out = [(guess1[other], count1[other]), (guess2[other], count2[other])]
+            value[other], smaller = counts.find((position[other] - guessed[other]) // share0[other], other, left_out)
             ids[:n, step] = value
         else:
             value = ids[:n, step].astype(np.int32)
-        path = ((value + leaves) >> levels) * lanes + lane
-
-        part0 = share0 * (start_values[value + leaves] + _SEEN * seen[path[0]].astype(np.int32))
-        hit1, hit2 = guess1 == value, guess2 == value
-        part1, part2 = mass1 * hit1, mass2 * hit2
-        size = part0 + part1 + part2
-        coder.narrow(n, share0 * below(value) + mass1 * (guess1 < value) + mass2 * (guess2 < value), size, total)
-
-        seen[path] += 1
-        worth[0, context] = worth1 + (part1 / size - worth1) * _RATE
-        worth[1, context] = worth2 + (part2 / size - worth2) * _RATE
+            other = np.flatnonzero((value != guess1) & (value != guess2)).astype(np.int32)
+            v = value[other]
+            smaller = counts.below(v, other) - count1[other] * (guess1[other] < v) - count2[other] * (guess2[other] < v)
+
+        hit1, hit2 = value == guess1, value == guess2
+        start, size = np.where(hit2, 0, part2), np.where(hit2, part2, guessed - part2)
+        start[other] = guessed[other] + share0[other] * smaller
+        size[other] = share0[other] * counts.of(value[other], other)
+        coder.narrow(n, start, size, total)
+
+        counts.add(value, lane)
+        worth[0, context] = worth1 + (mass1 * hit1 / size - worth1) * _RATE
+        worth[1, context] = worth2 + (mass2 * hit2 / size - worth2) * _RATE
         one[slot1] = value << 2 | np.where(hit1, np.minimum(held1 + 1, 3), 1)
         two[slot2] = value << 2 | np.where(hit2, np.minimum(held2 + 1, 3), 1)
         before[:n] = a
@@ -174,7 +209,7 @@ def _groups(blocks: int, id_bits: int) -> list[range]:
     """Blocks to be coded side by side, so that their counts take some hundred megabytes at most."""
     if not 1 <= id_bits <= MAX_ID_BITS:
         raise ValueError(f"ids must be below 2^{MAX_ID_BITS}")
-    groups = max(1, round(blocks * (2 << id_bits) / _COUNTS))
+    groups = max(1, round(blocks * 16 ** -(-id_bits // 4) / _COUNTS))
     cuts = [blocks * i // groups for i in range(groups + 1)]
     return [range(a, b) for a, b in zip(cuts, cuts[1:]) if a < b]
 
