@@ -30,9 +30,7 @@ from tessera.operators.grouping import join_groups
 from tessera.session import checkpoint
 
 FRAGMENTS_OF_A_PAIR = 8
-# N-grams in more than one of this many candidate n-grams are 'common' and come last in the order;
-# there can't be more common n-grams than this.
-MAX_COMMON = 100_000
+MAX_COMMON = 100_000  # most frequent n-grams of the candidates, which come last in the order
 BROADCAST_ROWS = 4_000_000  # ids; 64 MB. Longer lists are joined by shuffling
 
 SKETCH_WORDS = 16  # of 64 bits
@@ -177,12 +175,23 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(build, "set_key bigint, n bigint, grams array<bigint>")
 
 
+def _least_common(repeated: DataFrame) -> int:
+    """The smallest count that at most ``MAX_COMMON`` n-grams exceed."""
+    above = 0
+    for row in repeated.groupBy("count").agg(F.count("*").alias("grams")).orderBy(F.desc("count")).collect():
+        above += row["grams"]
+        if above > MAX_COMMON:
+            return row["count"]
+    return 2
+
+
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """``gram, set_key, n, place``: the rarest n-grams of each set, as many as two sets of the wanted
     similarity can't both miss. Common n-grams come last, by frequency; others by hash."""
     grams = sets.select(F.explode("grams").alias("gram"))
-    least = max(2, -(-(sets.agg(F.sum("n")).collect()[0][0] or 0) // MAX_COMMON))
-    rows = sorted((r["gram"], r["count"]) for r in grams.groupBy("gram").count().where(F.col("count") > least).collect())
+    repeated = checkpoint(grams.groupBy("gram").count().where("count > 2"), "repeated")
+    least = _least_common(repeated)
+    rows = sorted((r["gram"], r["count"]) for r in repeated.where(F.col("count") > least).collect())
     spark = sets.sparkSession
     common = spark.sparkContext.broadcast((np.array([g for g, _ in rows], np.int64), np.array([c for _, c in rows], np.int64)))
 
