@@ -230,7 +230,9 @@ def _sketches(sets: DataFrame) -> DataFrame:
 
 def _differing(a: str, b: str) -> F.Column:
     """Bits in which the sketches of two sets differ."""
-    return sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
+    # One function over the arrays: a sum spelled out word by word is too long for Java to compile.
+    bits = F.zip_with(f"{a}.sketch", f"{b}.sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(bits, F.lit(0), lambda total, n: total + n)
 
 
 def _alike(a: str, b: str, percent: int) -> F.Column:

@@ -1,4 +1,8 @@
-"""Effort of the near-duplicate join."""
+"""Effort of the near-duplicate join: what is compared, and how fast."""
+
+import re
+
+from pyspark.sql import functions as F
 
 from tessera.llm import ngram_join
 
@@ -12,3 +16,16 @@ def test_frequent_ngrams_come_last_while_few_are_frequent(spark):
         assert chosen.count() == 40 * 3 and chosen.where("gram = 1").count() == 0
     finally:
         ngram_join.MAX_COMMON = before
+
+
+def test_set_comparison_is_short_enough_to_be_compiled(spark, capsys):
+    sketch = F.array(*[F.col("id") * k for k in range(ngram_join.SKETCH_WORDS)]).alias("sketch")
+    side = lambda name: spark.range(3).select("id", F.struct(F.col("id").alias("set_key"), F.lit(9).alias("n"), F.lit(0).alias("place"), sketch).alias(name))
+    pairs = (side("x").join(side("y").hint("merge"), "id")
+             .where(ngram_join._possible("x", "y", 75) & ngram_join._alike("x", "y", 75))
+             .select(*ngram_join._pair("x", "y"), ngram_join._differing("x", "y").alias("differing")))
+    assert [r["differing"] for r in pairs.collect()] == [0, 0, 0]
+    capsys.readouterr()
+    pairs.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8_000  # longer methods are only interpreted
