@@ -258,7 +258,11 @@ def pair_cosine(pairs: DataFrame, idf: DataFrame, stop_words: DataFrame) -> Data
 
 
 def gold_pair_scores(matches: DataFrame, similar: DataFrame) -> DataFrame:
-    return (matches.join(similar, ["left_id", "right_id"], "left")
+    """Similarity of each known match, 0 for those not in ``similar``."""
+    # Known matches are few: written first, their size is known, and the pairs don't move for the join.
+    matches = checkpoint(matches, "known-matches")
+    found = similar.join(matches, ["left_id", "right_id"], "left_semi")
+    return (matches.join(found, ["left_id", "right_id"], "left")
                    .select("left_id", "right_id", F.coalesce("similarity", F.lit(0.0)).alias("similarity")))
 
 

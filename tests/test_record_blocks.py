@@ -15,3 +15,12 @@ def _plan(df, capsys) -> str:
 def test_pairs_are_not_shuffled(spark, small_dir, capsys, name):
     plan = _plan(getattr(linkage, name)(spark, small_dir), capsys)
     assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(left_id" not in plan
+
+
+@pytest.mark.parametrize("name", ["gold_pair_scores"])
+def test_known_matches_are_sent_to_the_pairs(spark, small_dir, capsys, monkeypatch, name):
+    written = []
+    monkeypatch.setattr(linkage, "checkpoint", lambda df, name="stage", store=linkage.checkpoint: (written.append(df.columns), store(df, name))[1])
+    plan = _plan(getattr(linkage, name)(spark, small_dir), capsys)
+    assert ["left_id", "right_id", "similarity"] not in written
+    assert ("LeftAnti" if name == "catalog_linkage_evaluation" else "LeftSemi") + ", BuildRight" in plan
