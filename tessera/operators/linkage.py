@@ -302,6 +302,7 @@ def threshold_sweep(gold_scores: DataFrame, similar: DataFrame, bins: int = 100)
     aggregation each; the suffix sums then run over those few rows only.
     """
     spark = similar.sparkSession
+    gold_scores = checkpoint(gold_scores, "gold-scores")
     gold_bins = gold_scores.groupBy(score_bin(F.col("similarity"), bins).alias("bin")).agg(F.count(F.lit(1)).alias("g"))
     non_gold = similar.join(gold_scores.select("left_id", "right_id"), ["left_id", "right_id"], "left_anti")
     fp_bins = non_gold.groupBy(score_bin(F.col("similarity"), bins).alias("bin")).agg(F.count(F.lit(1)).alias("f"))
