@@ -11,7 +11,7 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("name", ["similarity_join", "common_tokens", "all_pairs_similarity"])
+@pytest.mark.parametrize("name", ["similarity_join", "common_tokens", "all_pairs_similarity", "score_histogram"])
 def test_pairs_are_not_shuffled(spark, small_dir, capsys, name):
     plan = _plan(getattr(linkage, name)(spark, small_dir), capsys)
     assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(left_id" not in plan
