@@ -17,7 +17,7 @@ def test_pairs_are_not_shuffled(spark, small_dir, capsys, name):
     assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(left_id" not in plan
 
 
-@pytest.mark.parametrize("name", ["gold_pair_scores", "catalog_linkage_evaluation"])
+@pytest.mark.parametrize("name", ["gold_pair_scores", "gold_similarity_summary", "catalog_linkage_evaluation"])
 def test_known_matches_are_sent_to_the_pairs(spark, small_dir, capsys, monkeypatch, name):
     written = []
     monkeypatch.setattr(linkage, "checkpoint", lambda df, name="stage", store=linkage.checkpoint: (written.append(df.columns), store(df, name))[1])
