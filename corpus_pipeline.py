@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all rows it is given and returns a DataFrame,
 which is written before the next stage reads it. All stages but the last return the columns of
-``documents``.
+``documents``; the source mix adds ``position``.
 """
 
 from __future__ import annotations
@@ -44,16 +44,16 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents into an order in which sources follow their target weights."""
-    return mixing.mixed_order(docs, mixing.tempered_weights(docs))
+    """Put the documents into an order in which sources follow their target weights, and add their
+    ``position`` in it: files don't keep an order among them, so readers sort by it."""
+    return mixing.mixed_order(docs, mixing.tempered_weights(docs), "position")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with its source and its ``position`` in the source mix: files
-    don't keep an order among them, so readers sort by it."""
-    rows = docs.select("doc_id", "source", "text")
-    mixed = mixing.mix_sources(rows, mixing.tempered_weights(rows)).select("row.*", "position")
-    return bpe.encode_texts(mixed, keep=["doc_id", "source", "position"], lexicon_from=rows)
+    """Token ids of every document, with its source and its ``position`` in the source mix. Documents
+    that have no position yet are mixed first."""
+    mixed = docs if "position" in docs.columns else mix_sources(spark, docs, sf_dir)
+    return bpe.encode_texts(mixed, keep=["doc_id", "source", "position"], lexicon_from=docs)
 
 
 STAGES = [

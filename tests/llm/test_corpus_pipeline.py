@@ -14,6 +14,15 @@ def test_the_mixed_order_survives_several_files(spark, tmp_path):
     assert [r["doc_id"] for r in stored.orderBy("position").collect()] == expected
 
 
+def test_tokens_keep_the_positions_of_the_source_mix(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "ab"[i % 2]) for i in range(40)], "doc_id bigint, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns + ["position"]
+    turned = mixed.withColumn("position", 1000 - mixed.position)
+    positions = lambda df: {r["doc_id"]: r["position"] for r in df.collect()}
+    assert positions(corpus_pipeline.encode_texts(spark, turned, "")) == positions(turned)
+
+
 def test_different_texts_with_one_id_are_kept(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(60))
     rows = [(1, text("a")), (5, text("a") + " end"), (5, text("b")), (5, text("c")), (5, text("c")), (7, text("c") + " end"), (None, text("a"))]
