@@ -285,8 +285,13 @@ def gold_similarity_summary(records: DataFrame, matches: DataFrame, similar: Dat
 
 
 def score_bin(similarity: Column, bins: int = 100) -> Column:
-    """Bin of a score: floor(round(bins * s, 7)), so 0.29 falls in bin 29."""
-    return F.floor(F.round(similarity * F.lit(float(bins)), 7)).cast("int")
+    """Bin of a score: floor(round(bins * s, 7)), so 0.29 falls in bin 29.
+
+    Rounding is slow and changes the result only just below a whole number, so only such scores are rounded.
+    """
+    scaled = similarity * F.lit(float(bins))
+    whole = F.floor(scaled)
+    return F.when(scaled - whole < 0.999999, whole).otherwise(F.floor(F.round(scaled, 7))).cast("int")
 
 
 def score_histogram(similar: DataFrame, bins: int = 100) -> DataFrame:

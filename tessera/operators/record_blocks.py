@@ -1,7 +1,8 @@
 """Pairs of records from two catalogs that share tokens, for catalogs in which most pairs do.
 
 Each catalog is cut into blocks of records. Every block of one meets every block of the other in a
-task, which finishes their pairs: what is shuffled are copies of the records, never pairs.
+task, which finishes their pairs. Each record is shuffled once, in its block, and read by every task
+that needs the block: neither pairs nor copies of records are stored.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 RECORDS_PER_BLOCK = 3_000
 STEP = 1_000_000  # pairs and shared tokens that a task holds at once
-MAX_TASKS = 4_000
+MOST_PARTS = 60  # of either catalog; as many tasks as the product
 
 
 def _rows(lists: pa.ListArray) -> np.ndarray:
@@ -66,22 +67,28 @@ def _meet(records: DataFrame, per_block: int, compare: Callable, column: str) ->
     # Catalogs of a few blocks are cut finer, to keep more than a few tasks busy.
     blocks = {name: max(1, -(-n // per_block), min(6, n // 300)) for name, n in sizes.items()}
 
-    def copies(name: str, other: str) -> DataFrame:
-        return (records.where(F.col("catalog") == name)
-                .withColumn(f"_{name}", F.pmod(F.xxhash64("id"), F.lit(blocks[name])).cast("int"))
-                .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))))
+    def packed(name: str) -> DataFrame:
+        """One row for each block of a catalog: its records in Arrow's own format."""
+
+        def pack(rows: pa.Table) -> pa.Table:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema) as writer:
+                writer.write_table(rows)
+            return pa.table({"part": rows.column("part")[:1], name: pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+        placed = records.where(F.col("catalog") == name).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks[name])).cast("int"))
+        return (placed.groupBy("part").applyInArrow(pack, f"part int, {name} binary")
+                .repartitionById(min(blocks[name], MOST_PARTS), F.col("part")).select(name))
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches).combine_chunks()
-        left, right = (rows.filter(pc.equal(rows.column("catalog"), name)) for name in ("left", "right"))
-        if left.num_rows and right.num_rows:
-            yield from compare(left, right)
+        for batch in batches:
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                yield from compare(*(pa.ipc.open_stream(side.as_buffer()).read_all().combine_chunks() for side in (left, right)))
 
     kind = records.schema["id"].dataType.simpleString()
-    met = copies("left", "right").unionByName(copies("right", "left"))
-    # Few bytes make much work here, so the number of tasks follows the blocks.
-    return (met.repartition(min(2 * blocks["left"] * blocks["right"], MAX_TASKS), "_left", "_right")
-            .groupBy("_left", "_right").applyInArrow(both, f"left_id {kind}, right_id {kind}, {column}"))
+    # The hint lets each task read its two blocks where they were written.
+    return (packed("left").crossJoin(packed("right").hint("shuffle_replicate_nl"))
+            .mapInArrow(both, f"left_id {kind}, right_id {kind}, {column}"))
 
 
 def dot_products(records: DataFrame, per_block: int = RECORDS_PER_BLOCK, every_pair: bool = False) -> DataFrame:

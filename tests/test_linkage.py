@@ -143,6 +143,13 @@ def test_score_bins_edge(spark):
     assert [r[0] for r in df.select(ops.score_bin(F.col("similarity"))).collect()] == [29, 57, 58, 100, 0]
 
 
+def test_score_bins_are_those_of_rounded_scores(spark):
+    near = [k / 100 + d for k in range(101) for d in (0.0, 1e-15, -1e-15, -4e-10, -6e-10, -1e-8, 1e-3)]
+    df = spark.createDataFrame([(s,) for s in near] + [(None,)], "similarity double")
+    plain = F.floor(F.round(F.col("similarity") * 100.0, 7)).cast("int")
+    assert df.where(~ops.score_bin(F.col("similarity")).eqNullSafe(plain)).count() == 0
+
+
 def test_idf_histogram_covers_all_tokens(spark, small_dir):
     idf = plan.linkage(spark, small_dir).idf()
     hist = ops.idf_histogram(idf).orderBy("bin").collect()

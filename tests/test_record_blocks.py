@@ -2,6 +2,7 @@
 
 import pytest
 
+from tessera.operators.record_blocks import dot_products
 from tessera.plans import linkage
 
 
@@ -17,6 +18,15 @@ def test_pairs_are_not_shuffled(spark, small_dir, capsys, name):
     assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(left_id" not in plan
 
 
+def test_records_are_shuffled_once_for_any_number_of_blocks(spark, capsys):
+    records = spark.createDataFrame([(side, f"{side}{i}", ["a", f"t{i % 7}"], [0.5, 0.5]) for side in ("left", "right") for i in range(40)],
+                                    "catalog string, id string, tokens array<string>, weights array<double>")
+    pairs = dot_products(records, per_block=5)
+    plan = _plan(pairs, capsys)
+    assert "CartesianProduct" in plan and "Generate" not in plan  # no copies of records for the other side's blocks
+    assert pairs.count() == pairs.select("left_id", "right_id").distinct().count() == 1600
+
+
 @pytest.mark.parametrize("name", ["gold_pair_scores", "gold_similarity_summary", "catalog_linkage_evaluation"])
 def test_known_matches_are_sent_to_the_pairs(spark, small_dir, capsys, monkeypatch, name):
     written = []
