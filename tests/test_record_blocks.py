@@ -27,6 +27,11 @@ def test_records_are_shuffled_once_for_any_number_of_blocks(spark, capsys):
     assert pairs.count() == pairs.select("left_id", "right_id").distinct().count() == 1600
 
 
+def test_similarity_summary_stores_neither_pairs_nor_copies_of_records(spark, small_dir, capsys):
+    plan = _plan(linkage.gold_similarity_summary(spark, small_dir), capsys)
+    assert "CartesianProduct" in plan and "hashpartitioning(_left" not in plan
+
+
 @pytest.mark.parametrize("name", ["gold_pair_scores", "gold_similarity_summary", "catalog_linkage_evaluation"])
 def test_known_matches_are_sent_to_the_pairs(spark, small_dir, capsys, monkeypatch, name):
     written = []
