@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tessera.operators.item_blocks import ITEMS_PER_BLOCK, nearest_items
 from tessera.operators.ranking import top_k, top_k_per_group
 from tessera.operators.splits import TRAIN_VALIDATION_TEST_6_2_2, assign_split
 from tessera.operators.topk_scores import top_k_unrated
@@ -18,9 +19,6 @@ from tessera.session import checkpoint
 
 RATING_KEY = ("user_id", "item_id")
 
-# Ratings of one user that meet each other in one join group.
-RATINGS_PER_GROUP = 1_000
-
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user, item): the latest ``rated_at``, ties to the larger ``line_id``.
@@ -116,31 +114,17 @@ def unrated_items(current: DataFrame, titles: DataFrame, users: DataFrame | None
 
 
 def similar_items(current: DataFrame, titles: DataFrame, min_ratings: int = 75, k: int = 20,
-                  per_group: int = RATINGS_PER_GROUP) -> DataFrame:
+                  per_group: int = ITEMS_PER_BLOCK) -> DataFrame:
     """For each titled item with at least ``min_ratings`` ratings the ``k`` most similar such items:
     ``item_id, rank, similar_item_id, title, similarity``.
 
-    Similarity is the cosine of both items' ratings over all users. A user's ratings meet in pairs; those of a user
-    who rated very much are cut into groups of about ``per_group``, and every two groups meet in a task of their own.
+    Similarity is the cosine of both items' ratings over all users. Blocks of about ``per_group`` items meet in a
+    task, which keeps the best ``k`` of each item, so pairs of items are not shuffled.
     """
     items = current.groupBy("item_id").agg(F.count("*").alias("_n"), F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
     items = checkpoint(items.where(F.col("_n") >= min_ratings).join(titles, "item_id").select("item_id", "length", "title"), "items")
-    groups = F.ceil(F.count("*").over(Window.partitionBy("user_id")) / F.lit(per_group)).cast("int")
-    rated = current.join(items.select("item_id"), "item_id", "left_semi").select("user_id", "item_id", "rating", groups.alias("groups"))
-    rated = rated.withColumn("own", F.pmod(F.xxhash64("item_id"), "groups").cast("int"))
-    cells = rated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).select(
-        "user_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-        F.struct("item_id", "rating", "own").alias("r"))
-    a, b = cells.withColumnRenamed("r", "a"), cells.withColumnRenamed("r", "b")
-    here = (F.least("a.own", "b.own") == F.col("low")) & (F.greatest("a.own", "b.own") == F.col("high"))
-    dots = (a.join(b, ["user_id", "low", "high"]).where(here & (F.col("a.item_id") < F.col("b.item_id")))
-            .groupBy(F.col("a.item_id").alias("one"), F.col("b.item_id").alias("two")).agg(F.sum(F.col("a.rating") * F.col("b.rating")).alias("dot")))
-    for side in ("one", "two"):
-        dots = dots.join(items.select(F.col("item_id").alias(side), F.col("length").alias(f"length_{side}")), side)
-    scores = dots.withColumn("similarity", F.col("dot") / (F.col("length_one") * F.col("length_two")))
-    both = scores.select(F.explode(F.array(F.struct(F.col("one").alias("item_id"), F.col("two").alias("similar_item_id"), "similarity"),
-                                           F.struct(F.col("two").alias("item_id"), F.col("one").alias("similar_item_id"), "similarity"))).alias("s")).select("s.*")
-    best = top_k_per_group(both, k, ["item_id"], [F.round("similarity", 9).desc(), F.col("similar_item_id").asc()])
+    near = nearest_items(current, items, k, per_group)
+    best = top_k_per_group(near, k, ["item_id"], [F.round("similarity", 9).desc(), F.col("similar_item_id").asc()])
     return (best.join(items.select(F.col("item_id").alias("similar_item_id"), "title"), "similar_item_id")
             .select("item_id", "rank", "similar_item_id", "title", "similarity"))
 

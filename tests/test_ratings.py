@@ -169,6 +169,15 @@ def test_similar_items_with_a_user_who_rated_everything(spark, per_group):
     assert {(*r[:4], round(r[4], 9)) for r in got.collect()} == want
 
 
+def test_pairs_of_items_are_not_shuffled(spark, small_dir, capsys):
+    current = plan._current(spark, small_dir)
+    near = ops.similar_items(current, plan._titles(spark, small_dir), min_ratings=2)
+    capsys.readouterr()
+    near.explain()
+    shown = capsys.readouterr().out
+    assert "CartesianProduct" in shown and "SortMergeJoin" not in shown.split("CartesianProduct")[0] and "hashpartitioning(one" not in shown
+
+
 def test_similar_items_match_sql(spark, medium_dir):
     assert_matches(plan.similar_items(spark, medium_dir), duck(medium_dir), plan.SIMILAR_ITEMS_SQL)
 
