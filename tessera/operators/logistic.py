@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 # no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DIRECT_SUMS = 4_000_000  # numbers of all tasks' gradients that the driver adds itself, 32 MB
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -55,54 +57,74 @@ def _margins(batch, label_col, idx_col, val_col, W, B):
     return M, y, idx, vals, rows
 
 
-PACKED_SCHEMA = "n bigint, labels binary, lengths binary, indices binary, vals binary"
+PACKED_SCHEMA = "labels binary, features binary, entries binary, widths binary, odd binary, odd_rows binary, odd_values binary"
 
 
 def _pack_fn(label_col, idx_col, val_col):
-    """Turn Arrow batches of rows into one packed chunk per batch: flat NumPy buffers."""
+    """Turn Arrow batches of rows into one packed chunk per batch: flat NumPy buffers.
+
+    Rows are ordered by falling length, and entries by their place in the row: the first entries of all rows, then
+    the second ones of the first ``widths[1]`` rows, and so on. An entry is a place in ``features``, the chunk's
+    distinct indices, in 2 bytes if that holds them. Only values other than 1 are listed (``odd``).
+    """
     def pack(batches):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             idx, lengths = _flat(batch, idx_col)
-            vals = (np.ones(idx.shape[0]) if val_col is None
-                    else _flat(batch, val_col)[0].astype(np.float64))
             y = np.asarray(batch.column(label_col).to_numpy(zero_copy_only=False), dtype=np.float64)
-            yield pa.RecordBatch.from_pydict({
-                "n": pa.array([batch.num_rows], pa.int64()),
-                "labels": pa.array([y.tobytes()], pa.binary()),
-                "lengths": pa.array([lengths.astype(np.int64).tobytes()], pa.binary()),
-                "indices": pa.array([idx.astype(np.int64).tobytes()], pa.binary()),
-                "vals": pa.array([vals.tobytes()], pa.binary())})
+            order = np.argsort(-lengths, kind="stable")
+            rank = np.empty(len(order), np.int64)
+            rank[order] = np.arange(len(order))
+            rows = np.repeat(rank, lengths)
+            place = np.arange(len(idx)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            by_place = np.lexsort((rows, place))
+            features, entries = np.unique(idx[by_place].astype(np.int64), return_inverse=True)
+            odd, values = np.zeros(0, np.int64), np.zeros(0)
+            if val_col is not None:
+                values = _flat(batch, val_col)[0].astype(np.float64)[by_place]
+                odd = np.flatnonzero(values != 1.0)
+                values = values[odd]
+            parts = {"labels": y[order], "features": features,
+                     "entries": entries.astype(np.uint16 if len(features) <= 2 ** 16 else np.uint32),
+                     "widths": np.bincount(place).astype(np.int64), "odd": odd, "odd_rows": rows[by_place][odd], "odd_values": values}
+            yield pa.RecordBatch.from_pydict({name: pa.array([part.tobytes()], pa.binary()) for name, part in parts.items()})
     return pack
 
 
-def _chunk_gradient(W, B, dim, chunk):
-    """Summed log-loss gradients of every model over one packed chunk of rows."""
-    n, labels, lengths, indices, vals = chunk
-    y = np.frombuffer(labels, dtype=np.float64)
-    lengths = np.frombuffer(lengths, dtype=np.int64)
-    idx = np.frombuffer(indices, dtype=np.int64)
-    vals = np.frombuffer(vals, dtype=np.float64)
-    K = W.shape[0]
-    rows = np.repeat(np.arange(n), lengths)
-    M = np.empty((K, n))
-    for k in range(K):
-        M[k] = np.bincount(rows, weights=W[k, idx] * vals, minlength=n) + B[k]
+def _add_gradient(W, B, chunk, total):
+    """Add the log-loss gradients of every model over one packed chunk of rows to ``total``; returns the number of rows.
+
+    ``W`` has a row for each index and a column for each model; the last column of ``total`` is the intercept's.
+    """
+    y, features = np.frombuffer(chunk[0]), np.frombuffer(chunk[1], np.int64)
+    entries = np.frombuffer(chunk[2], np.uint16 if len(features) <= 2 ** 16 else np.uint32).astype(np.int64)
+    widths, odd, odd_rows = (np.frombuffer(part, np.int64) for part in chunk[3:6])
+    odd_values = np.frombuffer(chunk[6])
+    own = W[features]
+    M = np.tile(B, (len(y), 1))
+    start = 0
+    for width in widths:
+        M[:width] += own.take(entries[start:start + width], axis=0)
+        start += width
+    for k in range(len(B) if len(odd) else 0):
+        M[:, k] += np.bincount(odd_rows, own[entries[odd], k] * (odd_values - 1.0), len(y))
     with np.errstate(over="ignore"):
-        R = 1.0 / (1.0 + np.exp(-M)) - y
-    g = np.empty((K, dim + 1))
-    for k in range(K):
-        g[k, :dim] = np.bincount(idx, weights=R[k, rows] * vals, minlength=dim)
-        g[k, dim] = R[k].sum()
-    return n, g
+        R = np.ascontiguousarray((1.0 / (1.0 + np.exp(-M)) - y[:, None]).T)
+    excess = np.empty(len(entries))
+    for k in range(len(B) if len(entries) else 0):
+        np.concatenate([R[k, :width] for width in widths], out=excess)
+        excess[odd] *= odd_values
+        total[k, features] += np.bincount(entries, excess, len(features))
+    total[:, -1] += R.sum(axis=1)
+    return len(y)
 
 
-def _seq(bc, dim):
+def _seq(bc):
     def add(acc, chunk):
         W, B = bc.value
-        n, g = _chunk_gradient(W, B, dim, chunk)
-        return (acc[0] + n, g if acc[1] is None else acc[1] + g)
+        total = np.zeros((len(B), len(W) + 1)) if acc[1] is None else acc[1]
+        return acc[0] + _add_gradient(W, B, chunk, total), total
     return add
 
 
@@ -111,13 +133,14 @@ def _comb(a, b):
         return b
     if b[1] is None:
         return a
-    return (a[0] + b[0], a[1] + b[1])
+    a[1][...] += b[1]
+    return (a[0] + b[0], a[1])
 
 
 def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
                  iterations: int, label_col: str = "label", indices_col: str = "indices",
                  values_col: str | None = None, initial_intercept: float = 1.0,
-                 depth: int = 2, rows_per_task: int = 250_000) -> list[LogisticModel]:
+                 depth: int = 2, rows_per_task: int = 25_000) -> list[LogisticModel]:
     """Fit one model per ``(step, reg)`` cell; all cells advance in the same data pass.
 
     Model: margin ``w.x + b``, probability ``1 / (1 + exp(-margin))``. Start ``w = 0`` and
@@ -127,8 +150,9 @@ def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
     The rows are packed once (a DataFrame ``mapInArrow``) into flat NumPy buffers per chunk
     and cached; each iteration is then one ``treeAggregate`` over the cached chunks, which adds
     the per-task gradients in a tree of the given ``depth`` before they reach the driver, the
-    way full-batch trainers aggregate. At most one task per ``rows_per_task`` rows is used,
-    since every iteration is a job and tiny tasks cost more in scheduling than in arithmetic.
+    way full-batch trainers aggregate; few and small ones go there directly. At most one task per
+    ``rows_per_task`` rows and per core is used, since every iteration is a job and tiny tasks
+    cost more in scheduling than in arithmetic.
     """
     spark = df.sparkSession
     sc = spark.sparkContext
@@ -141,12 +165,14 @@ def fit_logistic(df: DataFrame, dim: int, cells: Sequence[tuple[float, float]],
     W = np.zeros((K, dim))
     B = np.full(K, float(initial_intercept))
     try:
-        n_rows = chunks.map(lambda c: c[0]).sum()
-        wanted = max(1, -(-int(n_rows) // rows_per_task))
+        n_rows = chunks.map(lambda c: len(c[0]) // 8).sum()
+        wanted = max(1, min(-(-int(n_rows) // rows_per_task), sc.defaultParallelism))
         data = chunks.coalesce(wanted) if wanted < chunks.getNumPartitions() else chunks
+        if data.getNumPartitions() * K * dim <= DIRECT_SUMS:
+            depth = 1
         for t in range(1, iterations + 1):
-            bc = sc.broadcast((W, B))
-            n, G = data.treeAggregate((0, None), _seq(bc, dim), _comb, depth=depth)
+            bc = sc.broadcast((np.ascontiguousarray(W.T), B))
+            n, G = data.treeAggregate((0, None), _seq(bc), _comb, depth=depth)
             bc.unpersist()
             if n == 0 or G is None:
                 break
