@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tessera.functions.hashing import md5_mod
 from tessera.functions.metrics import log_loss
 from tessera.operators import clicks as ops
-from tessera.operators.logistic import fit_logistic, score_logistic
+from tessera.operators.logistic import PACKED_SCHEMA, _pack_fn, fit_logistic, score_logistic
 from tessera.sources.clicks import parse_click_lines
 
 ANIMALS = [["mouse", "black"], ["cat", "tabby", "mouse"], ["bear", "black", "salmon"]]
@@ -111,6 +111,14 @@ def test_logistic_matches_direct_loop(spark):
             assert r["probabilities"][k] == pytest.approx(1 / (1 + math.exp(-margin)))
 
 
+def test_logistic_rows_are_packed_in_few_bytes(spark):
+    rows = spark.range(2_000).selectExpr("double(id % 2) AS label", "transform(sequence(0, 19), i -> int(i * 1000 + id % 50)) AS indices",
+                                         "transform(sequence(0, 19), i -> if(i = 3 AND id % 10 = 0, 2D, 1D)) AS values")
+    packed = rows.coalesce(1).mapInArrow(_pack_fn("label", "indices", "values"), PACKED_SCHEMA)
+    sizes = packed.selectExpr(*[f"length({c})" for c in packed.columns]).collect()
+    assert sum(map(sum, sizes)) < 4 * 2_000 * 20  # every iteration reads them again
+
+
 def test_roc_matches_definition(spark):
     rng = np.random.default_rng(2)
     scores = np.round(rng.random(300), 2)
