@@ -19,6 +19,9 @@ from tessera.session import checkpoint
 
 RATING_KEY = ("user_id", "item_id")
 
+# Items that are compared with a user's ratings at once.
+ITEMS_PER_LIST = 20_000
+
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
     """One row per (user, item): the latest ``rated_at``, ties to the larger ``line_id``.
@@ -106,11 +109,17 @@ def unrated_items(current: DataFrame, titles: DataFrame, users: DataFrame | None
     """Every (user, titled item) the user has not rated; ``users`` defaults to all raters.
 
     The result is a user x item grid minus the ratings, so its size is the product by
-    definition; rated pairs are removed with an anti join.
+    definition. Each user's rated items are taken out of lists of items, so the grid is never shuffled.
     """
     users = users if users is not None else current.select("user_id").distinct()
-    grid = users.select("user_id").crossJoin(titles.select("item_id"))
-    return grid.join(current.select(*RATING_KEY), list(RATING_KEY), "left_anti")
+    rated = current.where("item_id IS NOT NULL").groupBy("user_id").agg(F.collect_set("item_id").alias("rated"))
+    # Taking out makes a list distinct, so an item that is listed twice goes to two lists.
+    items = titles.groupBy("item_id").count().select("item_id", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
+    place = F.pmod(F.xxhash64("item_id"), F.lit(max(1, titles.count() // ITEMS_PER_LIST)))
+    lists = checkpoint(items.groupBy(place.alias("place"), "copy").agg(F.collect_list(F.struct("item_id")).alias("_i"))
+                       .select(F.col("_i.item_id").alias("items")), "item-lists")
+    left = F.array_except("items", F.coalesce("rated", F.array().cast("array<int>")))
+    return users.select("user_id").join(rated, "user_id", "left").crossJoin(lists).select("user_id", F.explode(left).alias("item_id"))
 
 
 def similar_items(current: DataFrame, titles: DataFrame, min_ratings: int = 75, k: int = 20,
@@ -177,7 +186,7 @@ def rank_search(split: DataFrame, ranks: Sequence[int] = (4, 8, 12), **fit_args)
         train.unpersist()
     finite = [e for _, e in scores if e is not None]
     best = min(finite) if finite else None
-    chosen = next((r for r, e in scores if e == best), None)
+    chosen = next((r for r, e in scores if e is not None and e == best), None)
     spark = split.sparkSession
     table = spark.createDataFrame([(r, e, r == chosen) for r, e in scores],
                                   "rank int, validation_rmse double, best boolean")

@@ -178,6 +178,16 @@ def test_pairs_of_items_are_not_shuffled(spark, small_dir, capsys):
     assert "CartesianProduct" in shown and "SortMergeJoin" not in shown.split("CartesianProduct")[0] and "hashpartitioning(one" not in shown
 
 
+def test_unrated_items_keep_repeats_and_never_shuffle_the_grid(spark, capsys):
+    current = spark.createDataFrame([(1, 10, 3.0), (2, 11, 4.0), (2, None, 4.0)], "user_id int, item_id int, rating double")
+    titles = spark.createDataFrame([(10, "a"), (11, "b"), (11, "b"), (None, "c")], "item_id int, title string")
+    left = ops.unrated_items(current, titles)
+    assert sorted(left.collect(), key=str) == sorted([(1, 11), (1, 11), (1, None), (2, 10), (2, None)], key=str)
+    capsys.readouterr()
+    left.explain()
+    assert "LeftAnti" not in capsys.readouterr().out
+
+
 def test_similar_items_match_sql(spark, medium_dir):
     assert_matches(plan.similar_items(spark, medium_dir), duck(medium_dir), plan.SIMILAR_ITEMS_SQL)
 
