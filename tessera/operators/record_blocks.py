@@ -1,8 +1,7 @@
 """Pairs of records from two catalogs that share tokens, for catalogs in which most pairs do.
 
 Each catalog is cut into blocks of records. Every block of one meets every block of the other in a
-task, which finishes their pairs. Each record is shuffled once, in its block, and read by every task
-that needs the block: neither pairs nor copies of records are stored.
+task, which finishes their pairs: what is shuffled are packed copies of the blocks, never pairs.
 """
 
 from __future__ import annotations
@@ -15,9 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RECORDS_PER_BLOCK = 3_000
+RECORDS_PER_BLOCK = 6_000
 STEP = 1_000_000  # pairs and shared tokens that a task holds at once
-MOST_PARTS = 60  # of either catalog; as many tasks as the product
+MAX_TASKS = 4_000
 
 
 def _rows(lists: pa.ListArray) -> np.ndarray:
@@ -67,18 +66,19 @@ def _meet(records: DataFrame, per_block: int, compare: Callable, column: str) ->
     # Catalogs of a few blocks are cut finer, to keep more than a few tasks busy.
     blocks = {name: max(1, -(-n // per_block), min(6, n // 300)) for name, n in sizes.items()}
 
-    def packed(name: str) -> DataFrame:
-        """One row for each block of a catalog: its records in Arrow's own format."""
+    def packed(name: str, other: str) -> DataFrame:
+        """Each block of a catalog, compressed in Arrow's own format, once for every block of the other one."""
 
         def pack(rows: pa.Table) -> pa.Table:
             sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema) as writer:
+            with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
                 writer.write_table(rows)
-            return pa.table({"part": rows.column("part")[:1], name: pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+            return pa.table({f"_{name}": rows.column(f"_{name}")[:1], name: pa.array([sink.getvalue().to_pybytes()], pa.binary())})
 
-        placed = records.where(F.col("catalog") == name).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(blocks[name])).cast("int"))
-        return (placed.groupBy("part").applyInArrow(pack, f"part int, {name} binary")
-                .repartitionById(min(blocks[name], MOST_PARTS), F.col("part")).select(name))
+        placed = records.where(F.col("catalog") == name).withColumn(f"_{name}", F.pmod(F.xxhash64("id"), F.lit(blocks[name])).cast("int"))
+        return (placed.groupBy(f"_{name}").applyInArrow(pack, f"_{name} int, {name} binary")
+                .withColumn(f"_{other}", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+                .repartition(min(2 * blocks["left"] * blocks["right"], MAX_TASKS), "_left", "_right"))
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,8 +86,8 @@ def _meet(records: DataFrame, per_block: int, compare: Callable, column: str) ->
                 yield from compare(*(pa.ipc.open_stream(side.as_buffer()).read_all().combine_chunks() for side in (left, right)))
 
     kind = records.schema["id"].dataType.simpleString()
-    # The hint lets each task read its two blocks where they were written.
-    return (packed("left").crossJoin(packed("right").hint("shuffle_replicate_nl"))
+    # Few bytes make much work here, so the number of tasks follows the blocks.
+    return (packed("left", "right").join(packed("right", "left"), ["_left", "_right"]).select("left", "right")
             .mapInArrow(both, f"left_id {kind}, right_id {kind}, {column}"))
 
 

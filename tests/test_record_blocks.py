@@ -18,18 +18,18 @@ def test_pairs_are_not_shuffled(spark, small_dir, capsys, name):
     assert "FlatMapGroupsInArrow" in plan and "hashpartitioning(left_id" not in plan
 
 
-def test_records_are_shuffled_once_for_any_number_of_blocks(spark, capsys):
+def test_blocks_are_packed_before_they_are_copied(spark, capsys):
     records = spark.createDataFrame([(side, f"{side}{i}", ["a", f"t{i % 7}"], [0.5, 0.5]) for side in ("left", "right") for i in range(40)],
                                     "catalog string, id string, tokens array<string>, weights array<double>")
     pairs = dot_products(records, per_block=5)
     plan = _plan(pairs, capsys)
-    assert "CartesianProduct" in plan and "Generate" not in plan  # no copies of records for the other side's blocks
+    assert plan.index("Generate") < plan.index("FlatMapGroupsInArrow")  # the later step is listed first
     assert pairs.count() == pairs.select("left_id", "right_id").distinct().count() == 1600
 
 
-def test_similarity_summary_stores_neither_pairs_nor_copies_of_records(spark, small_dir, capsys):
+def test_similarity_summary_copies_packed_blocks(spark, small_dir, capsys):
     plan = _plan(linkage.gold_similarity_summary(spark, small_dir), capsys)
-    assert "CartesianProduct" in plan and "hashpartitioning(_left" not in plan
+    assert plan.index("Generate") < plan.index("FlatMapGroupsInArrow")
 
 
 @pytest.mark.parametrize("name", ["gold_pair_scores", "gold_similarity_summary", "catalog_linkage_evaluation"])
