@@ -1,5 +1,7 @@
 """Jobs over all pairs that share a token finish each pair where its records meet."""
 
+import re
+
 import pytest
 
 from tessera.operators.record_blocks import dot_products
@@ -33,9 +35,25 @@ def test_similarity_summary_copies_packed_blocks(spark, small_dir, capsys):
 
 
 @pytest.mark.parametrize("name", ["gold_pair_scores", "gold_similarity_summary", "catalog_linkage_evaluation"])
-def test_known_matches_are_sent_to_the_pairs(spark, small_dir, capsys, monkeypatch, name):
+def test_pairs_do_not_move_to_meet_known_matches(spark, small_dir, capsys, monkeypatch, name):
     written = []
     monkeypatch.setattr(linkage, "checkpoint", lambda df, name="stage", store=linkage.checkpoint: (written.append(df.columns), store(df, name))[1])
-    plan = _plan(getattr(linkage, name)(spark, small_dir), capsys)
+    # Known matches of large catalogs exceed the size up to which a table is sent to all tasks.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(getattr(linkage, name)(spark, small_dir), capsys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert ["left_id", "right_id", "similarity"] not in written
-    assert ("LeftAnti" if name == "catalog_linkage_evaluation" else "LeftSemi") + ", BuildRight" in plan
+    assert "FlatMapGroupsInArrow" in plan and not re.search(r"\[left_id#\d+, right_id#\d+\], (LeftSemi|LeftAnti)", plan)
+
+
+def test_known_pairs_are_marked_in_every_block(spark):
+    records = spark.createDataFrame(
+        [("left", f"l{i}", ["a", f"t{i % 3}"], [0.5, 0.5], ["r7", f"r{i}", "gone"]) for i in range(20)]
+        + [("right", f"r{i}", ["a", f"t{i % 3}"], [0.5, 0.5], []) for i in range(20)],
+        "catalog string, id string, tokens array<string>, weights array<double>, matches array<string>")
+    pairs = dot_products(records, per_block=6).collect()
+    assert len(pairs) == 400
+    assert {(r["left_id"], r["right_id"]) for r in pairs if r["known"]} == {(f"l{i}", r) for i in range(20) for r in ("r7", f"r{i}")}
