@@ -21,14 +21,15 @@ def md5_mod(text: Column, buckets: int) -> Column:
     """Full 128-bit MD5 of ``text`` (UTF-8) read big-endian, modulo ``buckets``.
 
     The digest is folded in four 32-bit chunks, ``acc = (acc * 2^32 + chunk) mod m``,
-    which is exact for any ``m < 2^31`` and stays within 64-bit integers.
+    which is exact for any ``m < 2^31`` and stays within 64-bit integers. When ``m`` divides 2^32,
+    only the last chunk counts.
     """
     if not 0 < buckets < 2 ** 31:
         raise ValueError("buckets must lie in [1, 2^31)")
     digest = F.md5(text)
     m = F.lit(buckets).cast("bigint")
     acc = F.lit(0).cast("bigint")
-    for k in range(4):
+    for k in range(3 if 2 ** 32 % buckets == 0 else 0, 4):
         chunk = F.conv(F.substring(digest, 1 + 8 * k, 8), 16, 10).cast("bigint")
         acc = F.pmod(F.pmod(acc * F.lit(2 ** 32).cast("bigint"), m) + F.pmod(chunk, m), m)
     return acc.cast("int")

@@ -80,9 +80,9 @@ def hash_features(rows: DataFrame, buckets: int = HASH_BUCKETS, keep=("line_id",
     once, different strings in one bucket add up. Pure column expressions per row."""
     strings = F.array_distinct(F.transform("features", lambda f: F.concat(f["value"], f["feature_id"].cast("string"))))
     hashed = rows.select(*keep, F.transform(strings, lambda s: md5_mod(s, buckets)).alias("_b"))
-    indices = F.array_sort(F.array_distinct("_b"))
+    indices = F.sort_array(F.array_distinct("_b"))
     return hashed.select(*keep, indices.alias("indices"),
-                         F.transform(indices, lambda i: F.size(F.filter("_b", lambda b: b == i)).cast("double")).alias("values"))
+                         F.transform(indices, lambda i: (F.size("_b") - F.size(F.array_remove("_b", i))).cast("double")).alias("values"))
 
 
 def feature_sparsity(one_hot_train: DataFrame, hashed_train: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:

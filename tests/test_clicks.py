@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import numpy as np
@@ -43,6 +44,15 @@ def test_hash_goldens(spark):
     assert got == [int(hashlib.md5(w.encode()).hexdigest(), 16) % 1000003 for w in words]
 
 
+def test_md5_buckets_read_only_the_digits_they_need(spark):
+    texts = ["", "a", "04ae0", "é7"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for buckets, reads in ((1, 1), (2 ** 15, 1), (2 ** 30, 1), (3 * 2 ** 10, 4)):
+        column = md5_mod(F.col("s"), buckets)
+        assert str(column).count("conv(") == reads
+        assert [r[0] for r in df.select(column).collect()] == [int(hashlib.md5(t.encode()).hexdigest(), 16) % buckets for t in texts]
+
+
 def test_equal_strings_count_once(spark):
     feats = [""] * 12
     feats[1] = "11"
