@@ -108,9 +108,10 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray, values:
     return Words(np.diff(np.searchsorted(starts, offsets)), hashes, first_bytes, lengths, starts)
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = 4 * SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into runs of rows with about ``most`` bytes of text, each with its bytes and
-    offsets; a longer text stands alone. Nulls are empty texts."""
+    offsets; a longer text stands alone. Nulls are empty texts. What is computed from a run takes up to
+    thirty times its bytes, in every task at once, so runs are short."""
     texts = batch.column(column)
     if texts.null_count:
         texts = texts.fill_null("")

@@ -5,15 +5,18 @@ All texts, addresses and numbers here are made up for the tests.
 
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import (archive_audit, bpe, license_scan, line_rules, mixing, ngram_join, personal_data,
                          quality_sampling, token_files, vector_tree)
+from tessera.llm.hashing import text_slices
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -335,3 +338,15 @@ def test_toxic_texts_go_in_every_language(spark, data_root):
     lambda d: quality_sampling.quality_sample(d, d.selectExpr("doc_id", "1 as quality"))])
 def test_empty_tables_give_no_rows(docs, run):
     assert run(docs.limit(0)).count() == 0
+
+
+def test_memory_for_words_does_not_follow_the_size_of_a_batch():
+    batch = pa.record_batch({"text": [f"some plain words of text number {i} " * 100 for i in range(3_000)]})  # made up, 10 MB
+    quality_sampling._grams(*next(text_slices(batch.slice(0, 1)))[1:])
+    tracemalloc.start()
+    try:
+        for _, data, offsets in text_slices(batch):
+            quality_sampling._grams(data, offsets)
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
